@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import gaps, ingest, outliers, sequence, throughput, timings
+from runlens.session import work_dir
+from runlens.sources import measurements, storage
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -240,3 +242,34 @@ def attach_file_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.attach_file_times(ingest.with_dirname(raw), times).select(
         "filename", "ImageNumber", "dirname", "wall_clock_time", "wall_clock_timestamp"
     )
+
+
+def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows from the measurement members of the stored archive listing (``csv_archives``, in
+    the shape of a ``binaryFile`` read)."""
+    return measurements.parse_archive_frame(table(spark, tables_dir, "csv_archives"))
+
+
+# Storage ---------------------------------------------------------------------------------------
+
+def save_runs_table(spark: SparkSession, tables_dir: str, name: str = "execution_data") -> DataFrame:
+    """Store the run table as catalog table ``name`` (files in a fresh folder below the shared
+    checkpoint folder), replacing an earlier table of that name."""
+    return storage.save_table(_runs(spark, tables_dir), name, path=work_dir(spark, name))
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the run table as CSV (a fresh folder below the checkpoint folder) and read it back."""
+    return storage.export_csv(_runs(spark, tables_dir), work_dir(spark, "execution_data_csv"))
+
+
+def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the run table as Parquet split by batch and read it back."""
+    return storage.export_parquet(_runs(spark, tables_dir), work_dir(spark, "execution_data_parquet"), ["batch"])
+
+
+def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the run table from the first location that exists: a freshly built
+    ``execution_data.parquet`` if present, else the stored ``site_runs.parquet``."""
+    base = tables_dir.rstrip("/")
+    return storage.read_runs(spark, f"{base}/execution_data.parquet", f"{base}/site_runs.parquet")

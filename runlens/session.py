@@ -13,19 +13,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it with the context if needed.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``). Jobs that
-    cut lineage write there, so it must be a folder every executor can reach, never a machine-local
-    one. Nothing here invents a location: an unset folder is an error the caller has to fix.
+    cut lineage write there, so it must be a folder every executor can reach. Only when neither is
+    set does it fall back to ``_checkpoints`` below the session's warehouse folder, which holds
+    managed tables and so is shared storage on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors "
-            "(for example an HDFS or object-store path) before running ordered reports or builds"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
