@@ -1,0 +1,114 @@
+"""Every stored-table report against its reference SQL, run on DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from runlens.operators import gaps, ingest, outliers, sequence, throughput, timings
+from runlens.plans import reports
+from tests.helpers import assert_same, duck
+
+CASES = {
+    "load_summary": throughput.LOAD_SUMMARY_SQL,
+    "run_summary": throughput.RUN_SUMMARY_SQL,
+    "run_summary_by_batch": throughput.RUN_SUMMARY_BY_BATCH_SQL,
+    "hourly_throughput": throughput.HOURLY_THROUGHPUT_SQL,
+    "daily_throughput": throughput.DAILY_THROUGHPUT_SQL,
+    "with_sequence": sequence.WITH_SEQUENCE_SQL,
+    "with_gaps": sequence.WITH_GAPS_SQL,
+    "with_running_rate": sequence.WITH_RUNNING_RATE_SQL,
+    "with_buckets": sequence.WITH_BUCKETS_SQL,
+    "timeline": sequence.TIMELINE_SQL,
+    "bucket_throughput": sequence.BUCKET_THROUGHPUT_SQL,
+    "gap_stats": gaps.GAP_STATS_SQL,
+    "classify_gaps": gaps.CLASSIFY_GAPS_SQL,
+    "stall_summary_by_batch": gaps.STALL_SUMMARY_BY_BATCH_SQL,
+    "with_total_time": timings.WITH_TOTAL_TIME_SQL,
+    "total_time_strict": timings.TOTAL_TIME_STRICT_SQL,
+    "with_elapsed": timings.WITH_ELAPSED_SQL,
+    "run_preview": timings.RUN_PREVIEW_SQL,
+    "slowest_runs": timings.SLOWEST_RUNS_SQL,
+    "dataset_overview": timings.DATASET_OVERVIEW_SQL,
+    "module_catalog": timings.MODULE_CATALOG_SQL,
+    "raw_module_catalog": timings.RAW_MODULE_CATALOG_SQL,
+    "module_stats": timings.MODULE_STATS_SQL,
+    "module_stats_by_batch": timings.MODULE_STATS_BY_BATCH_SQL,
+    "module_timings_long": timings.MODULE_TIMINGS_LONG_SQL,
+    "hourly_module_time": timings.HOURLY_MODULE_TIME_SQL,
+    "timing_by_group": timings.TIMING_BY_GROUP_SQL,
+    "above_line": outliers.ABOVE_LINE_SQL,
+    "with_residual": outliers.WITH_RESIDUAL_SQL,
+    "within_band": outliers.WITHIN_BAND_SQL,
+    "mark_region": outliers.MARK_REGION_SQL,
+    "outlier_share": outliers.OUTLIER_SHARE_SQL,
+    "residual_stats": outliers.RESIDUAL_STATS_SQL,
+    "band_share": outliers.BAND_SHARE_SQL,
+    "constant_offset_check": outliers.CONSTANT_OFFSET_CHECK_SQL,
+    "scatter_density": outliers.SCATTER_DENSITY_SQL,
+    "band_scatter_density": outliers.BAND_SCATTER_DENSITY_SQL,
+    "outlier_share_by_plate": outliers.OUTLIER_SHARE_BY_PLATE_SQL,
+    "first_image_rows": ingest.FIRST_IMAGE_ROWS_SQL,
+    "parse_run_path": ingest.PARSE_RUN_PATH_SQL,
+    "parse_run_path_lenient": ingest.PARSE_RUN_PATH_LENIENT_SQL,
+    "select_timing_columns": ingest.SELECT_TIMING_COLUMNS_SQL,
+    "parse_file_times": ingest.PARSE_FILE_TIMES_SQL,
+    "attach_file_times": ingest.ATTACH_FILE_TIMES_SQL,
+}
+
+
+def _folders(data_dir):
+    out = [os.path.join(data_dir, "sf0.001")]
+    odd = os.path.join(data_dir, "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_reference_sql(spark, data_dir, name):
+    for folder in _folders(data_dir):
+        result = getattr(reports, name)(spark, folder)
+        assert_same(result, duck(folder, CASES[name]))
+
+
+def test_approximate_quantiles_within_rank_error(spark, tables_small):
+    """Each approximate quantile is a value whose rank lies within 1% of q * n."""
+    totals = [r[0] for r in reports.with_total_time(spark, tables_small).select("total_execution_time").collect()]
+    n = len(totals)
+    row = reports.approx_total_quantiles(spark, tables_small).first()
+    assert row["total_images"] == n
+    for q, value in ((0.05, row["p05_total"]), (0.5, row["median_total"]), (0.95, row["p95_total"])):
+        below = sum(t < value for t in totals)
+        at_most = sum(t <= value for t in totals)
+        assert below - 0.01 * n <= q * n <= at_most + 0.01 * n
+
+
+def test_approximate_gap_p95_within_rank_error(spark, tables_small):
+    exact = duck(
+        tables_small,
+        "SELECT gap FROM (SELECT epoch(wall_clock_time) - epoch(lag(wall_clock_time) OVER "
+        "(ORDER BY wall_clock_time ASC NULLS LAST, dirname)) AS gap FROM site_runs) WHERE gap > 0",
+    )["gap"].tolist()
+    n = len(exact)
+    row = reports.approx_gap_p95(spark, tables_small).first()
+    assert row["positive_gaps"] == n
+    below = sum(g < row["p95_gap"] for g in exact)
+    at_most = sum(g <= row["p95_gap"] for g in exact)
+    assert below - 0.01 * n <= 0.95 * n <= at_most + 0.01 * n
+
+
+def test_approximate_module_stats_exact_parts(spark, tables_small):
+    exact = {r["module_name"]: r for r in reports.module_stats(spark, tables_small).collect()}
+    for row in reports.approx_module_stats(spark, tables_small).collect():
+        ref = exact[row["module_name"]]
+        assert row["runs_recorded"] == ref["runs_recorded"]
+        assert row["max_seconds"] == ref["max_seconds"]
+        assert abs(row["total_seconds"] - ref["total_seconds"]) < 1e-6
+
+
+def test_approximate_timing_by_group_counts(spark, tables_small):
+    got = {(r["batch"], r["plate"]): r["images"] for r in reports.approx_timing_by_group(spark, tables_small).collect()}
+    ref = duck(tables_small, "SELECT batch, plate, count(*) AS n FROM site_runs GROUP BY 1, 2")
+    assert got == {(b, p): n for b, p, n in ref.itertuples(index=False)}
