@@ -185,8 +185,17 @@ def read_measurements(
     types: Mapping[str, T.DataType | str] | None = None,
 ) -> DataFrame:
     """Read every measurement file matching ``pattern`` below ``root`` (one directory level per
-    ``*``; deeper files and other names are not read) into the wide raw table."""
-    return parse_measurement_texts(read_text_files(spark, root, pattern), types)
+    ``*``; deeper files and other names are not read) into the wide raw table.
+
+    Header discovery, type inference and parsing each pass over the texts. Opening many small
+    files is the expensive part, so the texts are read once and checkpointed to the shared
+    checkpoint folder (a few large files), and the passes read that.
+    """
+    from runlens.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    texts = read_text_files(spark, root, pattern).checkpoint(eager=True)
+    return parse_measurement_texts(texts, types)
 
 
 # Members named ``<directory>/Image.csv``, optionally with a leading ``./``.

@@ -46,7 +46,9 @@ def test_no_python_udf_in_reports(spark, tables_small, name):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, tables_small):
-    plan = physical_plan(reports.gap_stats(spark, tables_small))
+    plan = physical_plan(reports.hourly_throughput(spark, tables_small))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    assert "ExecutionTime_" not in scan.split("ReadSchema")[-1]
-    assert "IsNotNull(wall_clock_time)" in scan
+    assert "ReadSchema: struct<wall_clock_time:timestamp>" in scan
+    raw_plan = physical_plan(reports.first_image_rows(spark, tables_small))
+    raw_scan = next(line for line in raw_plan.splitlines() if "FileScan parquet" in line)
+    assert "EqualTo(ImageNumber,1)" in raw_scan
