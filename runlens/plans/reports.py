@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import gaps, ingest, outliers, sequence, throughput, timings
+from runlens.operators import gaps, ingest, outliers, quality, sequence, throughput, timings
 from runlens.session import work_dir
 from runlens.sources import measurements, storage
 
@@ -273,3 +273,17 @@ def read_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``execution_data.parquet`` if present, else the stored ``site_runs.parquet``."""
     base = tables_dir.rstrip("/")
     return storage.read_runs(spark, f"{base}/execution_data.parquet", f"{base}/site_runs.parquet")
+
+
+# Run-table checks --------------------------------------------------------------------------------
+
+def outage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.outage_periods(_runs(spark, tables_dir))
+
+
+def late_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_sites(_runs(spark, tables_dir))
+
+
+def repeated_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_sites(_runs(spark, tables_dir))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from runlens.operators import gaps, ingest, outliers, sequence, throughput, timings
+from runlens.operators import gaps, ingest, outliers, quality, sequence, throughput, timings
 from runlens.plans import reports
 from tests.helpers import assert_same, duck
 
@@ -55,6 +55,9 @@ CASES = {
     "select_timing_columns": ingest.SELECT_TIMING_COLUMNS_SQL,
     "parse_file_times": ingest.PARSE_FILE_TIMES_SQL,
     "attach_file_times": ingest.ATTACH_FILE_TIMES_SQL,
+    "outage_periods": quality.OUTAGE_PERIODS_SQL,
+    "late_sites": quality.LATE_SITES_SQL,
+    "repeated_sites": quality.REPEATED_SITES_SQL,
 }
 
 
