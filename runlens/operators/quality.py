@@ -66,11 +66,15 @@ def repeated_sites(runs: DataFrame) -> DataFrame:
     completion time and timings). One version means exact repeats; more means re-runs or
     conflicting manifest lines."""
     version = F.struct(F.col("wall_clock_timestamp"), *[quoted(c) for c in timing_columns(runs)])
-    return (
-        runs.groupBy("dirname")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(version).alias("versions"))
-        .where(F.col("copies") > 1)
+    # Count copies first (a small partial aggregation); only the repeated directories' rows are
+    # then shuffled to count their distinct versions.
+    copies = runs.groupBy("dirname").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    versions = (
+        runs.join(copies.select("dirname"), "dirname", "left_semi")
+        .groupBy("dirname")
+        .agg(F.count_distinct(version).alias("versions"))
     )
+    return copies.join(versions, "dirname").select("dirname", "copies", "versions")
 
 
 # Reference SQL over a ``site_runs`` DuckDB view; tests run them.

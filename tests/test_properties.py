@@ -74,3 +74,23 @@ def test_band_is_subset_of_outliers(spark, table, partitions):
     residuals = outliers.with_residual(outliers.above_line(df))
     band = {r["dirname"] for r in outliers.within_band(residuals).collect()}
     assert band <= {r["dirname"] for r in residuals.collect()}
+
+
+@FEW
+@given(table=TABLE, partitions=st.integers(1, 7), buckets=st.integers(1, 9))
+def test_bucket_throughput_equals_ntile(spark, table, partitions, buckets):
+    df, frame = make(spark, table, partitions)
+    got = sequence.bucket_throughput(df, buckets).select(
+        "bucket_number", "images_in_bucket", "duration_minutes", "images_per_hour"
+    ).toPandas()
+    expected = duck_frames(
+        f"""
+        WITH b AS (SELECT ts, ntile({buckets}) OVER (ORDER BY ts ASC NULLS LAST, dirname) AS k FROM t),
+        s AS (SELECT k, count(*) AS n, (max(ts) - min(ts)) / 60.0 AS minutes FROM b GROUP BY k)
+        SELECT CAST(k AS INTEGER) AS bucket_number, n AS images_in_bucket, round(minutes, 2) AS duration_minutes,
+               round(n / (minutes / 60.0), 2) AS images_per_hour
+        FROM s WHERE minutes > 0
+        """,
+        t=frame,
+    )
+    assert rows(got) == rows(expected)
