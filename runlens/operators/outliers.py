@@ -158,7 +158,7 @@ def scatter_density(
     ).agg(F.count(F.lit(1)).alias("sites"))
 
 
-# Reference SQL over a ``site_runs`` DuckDB view; tests run them.
+# Equivalent SQL over a ``site_runs`` DuckDB view; tests run them.
 _POSITIONED = """
 positioned AS (
     SELECT *, list_reduce(list_value(0.0, *COLUMNS('^ExecutionTime_')),

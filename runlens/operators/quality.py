@@ -77,7 +77,7 @@ def repeated_sites(runs: DataFrame) -> DataFrame:
     return copies.join(versions, "dirname").select("dirname", "copies", "versions")
 
 
-# Reference SQL over a ``site_runs`` DuckDB view; tests run them.
+# Equivalent SQL over a ``site_runs`` DuckDB view; tests run them.
 OUTAGE_PERIODS_SQL = """
 WITH g AS (
     SELECT wall_clock_time,

@@ -91,7 +91,7 @@ def daily_throughput(runs: DataFrame) -> DataFrame:
     return _throughput_by(runs, day_of(F.col(TIME)), "day", "day_start", "day_end", "images_processed")
 
 
-# Reference SQL over a ``site_runs`` view; tests run them on DuckDB.
+# Equivalent SQL over a ``site_runs`` view; tests run them on DuckDB.
 LOAD_SUMMARY_SQL = """
 SELECT count(*) AS total_records, min(wall_clock_time) AS first_processed, max(wall_clock_time) AS last_processed,
        round((epoch(max(wall_clock_time)) - epoch(min(wall_clock_time))) / 3600.0, 2) AS total_hours

@@ -257,7 +257,7 @@ def zero_filled(column: str) -> Column:
     return F.coalesce(F.nanvl(quoted(column), F.lit(0.0)), F.lit(0.0))
 
 
-# Reference SQL over DuckDB views named after the tables; tests run them. ``COLUMNS`` expands the
+# Equivalent SQL over DuckDB views named after the tables; tests run them. ``COLUMNS`` expands the
 # module columns by their prefix, so the statements hold for any number of modules.
 _ZERO_TOTAL = (
     "list_reduce(list_value(0.0, *COLUMNS('^ExecutionTime_')), "

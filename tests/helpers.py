@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL on DuckDB and compare result multisets with Spark's."""
+"""Comparison helpers: run equivalent SQL on DuckDB and compare result multisets with Spark's."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every stored-table report against its reference SQL, run on DuckDB over the same Parquet tables."""
+"""Every stored-table report against its equivalent SQL, run on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def _folders(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, data_dir, name):
+def test_report_matches_equivalent_sql(spark, data_dir, name):
     for folder in _folders(data_dir):
         result = getattr(reports, name)(spark, folder)
         assert_same(result, duck(folder, CASES[name]))
