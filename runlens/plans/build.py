@@ -5,14 +5,14 @@ keeps the first image of each file, types the manifest, joins the two on the sit
 stores three tables (filtered raw rows, typed manifest, run table), prints a load summary and
 exports CSV and Parquet. The only wide step is the join; header discovery is a small first job.
 
-``resume_build_runs`` stages the raw rows and the typed manifest as Parquet with Spark's
-``_SUCCESS`` marker and reuses a stage only when the marker is present: a stage left half-written
-by an interrupted run is rebuilt with an overwrite, never appended to.
+``resume_build_runs`` stages the raw rows and the typed manifest as Parquet attempts, each in its
+own folder, and reuses a stage only when an attempt carries Spark's ``_SUCCESS`` marker: an attempt
+left half-written by an interrupted run is ignored, never appended to, and a fresh attempt is made.
+Nothing is deleted; the run table is published by switching a catalog table to the new folder.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +22,7 @@ from runlens.functions.columns import MODULE_PREFIX
 from runlens.operators import gaps, ingest, throughput
 from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements, storage
+from runlens.sources.files import finished_attempts, new_attempt, path_exists
 
 # Columns the run table needs from the raw rows, with their types; everything else is inferred.
 RAW_TYPES = {"ImageNumber": "bigint"}
@@ -44,19 +45,6 @@ class BuildOutputs:
         return f"{self.tables_folder.rstrip('/')}/{name}" if self.tables_folder else None
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file, folder or glob exists on the path's Hadoop file system."""
-    fs, hpath = _hadoop_fs(spark, path)
-    statuses = fs.globStatus(hpath)
-    return statuses is not None and len(statuses) > 0
-
-
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Fail, naming the path, if any input is missing."""
     for path in paths:
@@ -147,35 +135,38 @@ def stall_report_from_files(
     return gaps.classify_gaps(runs)
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+def complete_attempt(spark: SparkSession, stage: str) -> str | None:
+    """The folder of a finished attempt of ``stage`` (one holding ``_SUCCESS``), if any."""
+    done = finished_attempts(spark, f"{stage.rstrip('/')}/attempt-*")
+    return done[-1] if done else None
+
 
+def _stage(spark: SparkSession, stage: str, build) -> DataFrame:
+    """Reuse a finished attempt of ``stage``, else write a new attempt in a fresh folder.
 
-def _stage(spark: SparkSession, folder: str, build) -> DataFrame:
-    """Reuse the Parquet stage at ``folder`` if it is marked complete, else (re)build it."""
-    if not _complete(spark, folder):
+    An attempt cut off by a crash has no ``_SUCCESS`` marker and is never read or appended to; it
+    is left in place, and the new attempt gets its own folder.
+    """
+    done = complete_attempt(spark, stage)
+    if done is None:
+        done = new_attempt(stage)
         with storage.parquet_micros(spark):
-            build().write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def _replace_folder(spark: SparkSession, staged: str, final: str) -> None:
-    """Publish a fully written folder under ``final``: the old folder is moved aside first and
-    deleted only after the rename succeeded, so readers see either the old or the new table."""
-    fs, final_path = _hadoop_fs(spark, final)
-    _, staged_path = _hadoop_fs(spark, staged)
-    jvm = spark.sparkContext._jvm
-    old = None
-    if fs.exists(final_path):
-        old = jvm.org.apache.hadoop.fs.Path(f"{final.rstrip('/')}.old-{uuid.uuid4().hex}")
-        if not fs.rename(final_path, old):
-            raise OSError(f"could not move aside {final}")
-    if not fs.rename(staged_path, final_path):
-        if old is not None:
-            fs.rename(old, final_path)
-        raise OSError(f"could not publish {staged} as {final}")
-    if old is not None:
-        fs.delete(old, True)
+            build().write.parquet(done)
+    return spark.read.parquet(done)
+
+
+def publish_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Point catalog table ``name`` at the Parquet data in ``folder``.
+
+    Readers of the table see the old data or the new, never a mix: the switch is one catalog
+    update (``ALTER TABLE ... SET LOCATION``) after the new folder is fully written.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    return spark.table(name)
 
 
 def resume_build_runs(
@@ -183,11 +174,14 @@ def resume_build_runs(
     measurements_root: str,
     manifest_path: str,
     work_folder: str,
+    runs_table: str = "execution_data",
     pattern: str = "extracted_data/*/Image.csv",
 ) -> DataFrame:
-    """Rerunnable ingest: stages ``raw`` (first-image rows) and ``times`` under ``work_folder``,
-    reusing each only if marked complete, then writes the run table to a fresh folder and
-    publishes it as ``<work_folder>/runs`` by rename. Returns the published run table."""
+    """Rerunnable ingest. Stages the first-image raw rows (``<work_folder>/raw``) and the typed
+    manifest (``<work_folder>/times``), reusing a stage only if one of its attempts finished, then
+    writes the run table to a fresh ``<work_folder>/runs/attempt-<id>`` folder and switches
+    catalog table ``runs_table`` to it. Earlier attempts stay on disk for the operator to remove.
+    """
     require_inputs(spark, f"{measurements_root.rstrip('/')}/{pattern}", manifest_path)
     base = work_folder.rstrip("/")
     raw = _stage(
@@ -198,11 +192,10 @@ def resume_build_runs(
     times = _stage(
         spark, f"{base}/times", lambda: ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
     )
-    staged = f"{base}/runs.staging-{uuid.uuid4().hex}"
+    target = new_attempt(f"{base}/runs")
     with storage.parquet_micros(spark):
-        ingest.build_run_rows(raw, times).write.mode("overwrite").parquet(staged)
-    _replace_folder(spark, staged, f"{base}/runs")
-    return spark.read.parquet(f"{base}/runs")
+        ingest.build_run_rows(raw, times).write.parquet(target)
+    return publish_table(spark, runs_table, target)
 
 
 __all__ = [

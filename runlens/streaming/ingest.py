@@ -2,15 +2,17 @@
 
 ``start_run_ingest`` watches a measurement folder. Each micro-batch parses the files that arrived
 (values bound by header name, as in the batch reader), keeps first-image rows, joins them to the
-manifest read at that moment and writes the batch's run rows to ``<table>/epoch=<batch id>`` with
-an overwrite. The file source records which files each batch took in the checkpoint, and a batch
-replayed after a crash overwrites its own folder, so every file lands exactly once across stops
-and restarts. Batches may carry different module columns; ``read_streamed_runs`` merges their
-Parquet schemas, so a module a batch lacked reads as NULL.
+manifest read at that moment and writes the batch's run rows to a fresh attempt folder below
+``<table>/epoch=<batch id>``. The file source records which files each batch took in the
+checkpoint; a batch replayed after a crash writes a second attempt of the same epoch, and
+``read_streamed_runs`` reads exactly one finished attempt per epoch, so every file lands exactly
+once across stops and restarts. Batches may carry different module columns; their Parquet schemas
+are merged, so a module a batch lacked reads as NULL.
 
 ``start_hourly_throughput`` keeps the per-hour-of-day counts and first and last completion in the
 streaming state store (24 hours plus the untimed group, so state stays tiny however long the run)
-and rewrites the report after every batch. No watermark is set because no late row may be dropped.
+and writes the complete report after every batch; ``read_hourly_report`` reads the latest one. No
+watermark is set because no late row may be dropped.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from runlens.functions.columns import hour_of_day, round2, safe_ratio
 from runlens.operators import ingest
 from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements
+from runlens.sources.files import finished_attempts, new_attempt, one_attempt_per_epoch
 
 RAW_TYPES = {"ImageNumber": "bigint"}
 
@@ -36,7 +39,7 @@ def _ingest_batch(spark: SparkSession, manifest_path: str, table_path: str, dept
             raw = measurements.parse_measurement_texts(texts, RAW_TYPES)
             times = ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
             rows = ingest.build_run_rows(raw, times)
-            rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/epoch={batch_id}")
+            rows.write.parquet(new_attempt(f"{table_path.rstrip('/')}/epoch={batch_id}"))
         finally:
             texts.unpersist()
 
@@ -73,8 +76,12 @@ def start_run_ingest(
 
 
 def read_streamed_runs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The run table appended by ``start_run_ingest``: all batches, schemas merged."""
-    rows = spark.read.option("mergeSchema", True).parquet(table_path).drop("epoch")
+    """The run table appended by ``start_run_ingest``: one finished attempt of every batch,
+    schemas merged."""
+    chosen = one_attempt_per_epoch(finished_attempts(spark, f"{table_path.rstrip('/')}/epoch=*/attempt-*"))
+    if not chosen:
+        raise FileNotFoundError(f"no finished batch below {table_path}")
+    rows = spark.read.option("mergeSchema", True).parquet(*[chosen[k] for k in sorted(chosen)])
     timing = sorted(c for c in rows.columns if c not in ingest.RUN_KEYS + ingest.TIME_COLUMNS)
     return rows.select(*ingest.RUN_KEYS, *ingest.TIME_COLUMNS, *timing)
 
@@ -114,7 +121,7 @@ def start_hourly_throughput(
     report = hourly_report(hourly_state(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report_path)
+        batch.write.parquet(new_attempt(f"{report_path.rstrip('/')}/epoch={batch_id}"))
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -123,3 +130,11 @@ def start_hourly_throughput(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_hourly_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The latest complete hourly report written by ``start_hourly_throughput``."""
+    chosen = one_attempt_per_epoch(finished_attempts(spark, f"{report_path.rstrip('/')}/epoch=*/attempt-*"))
+    if not chosen:
+        raise FileNotFoundError(f"no finished report below {report_path}")
+    return spark.read.parquet(chosen[max(chosen)])

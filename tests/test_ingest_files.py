@@ -225,15 +225,18 @@ def test_build_execution_tables_stores_and_exports(spark, tree, scratch):
 def test_resume_discards_incomplete_stage(spark, tree, scratch):
     root, manifest = tree
     work = os.path.join(scratch, "work")
-    spark.range(3).write.parquet(os.path.join(work, "raw"))
-    os.remove(os.path.join(work, "raw", "_SUCCESS"))
-    runs = build.resume_build_runs(spark, root, manifest, work)
+    cut_off = os.path.join(work, "raw", "attempt-cut-off")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(cut_off)
+    runs = build.resume_build_runs(spark, root, manifest, work, runs_table="t_resumed")
     expected = build.run_rows(measurements.read_measurements(spark, root), manifest_source.read_file_times(spark, manifest))
     assert sorted(map(str, runs.collect())) == sorted(map(str, expected.collect()))
-    assert os.path.exists(os.path.join(work, "raw", "_SUCCESS"))
+    finished = build.complete_attempt(spark, os.path.join(work, "raw"))
+    assert finished is not None and "attempt-cut-off" not in finished
     first_count = runs.count()
-    again = build.resume_build_runs(spark, root, manifest, work)
+    again = build.resume_build_runs(spark, root, manifest, work, runs_table="t_resumed")
     assert again.count() == first_count
+    assert build.complete_attempt(spark, os.path.join(work, "raw")) == finished
+    assert len(os.listdir(os.path.join(work, "runs"))) == 2
 
 
 def test_stall_report_from_files(spark, tree, scratch):

@@ -72,5 +72,18 @@ def test_stream_hourly_report_equals_batch(spark, scratch):
     for part in (rows.where("site <= 4"), rows.where("site > 4")):
         part.write.mode("append").parquet(source)
         streaming.start_hourly_throughput(spark, source, rows.schema, report, checkpoint).awaitTermination()
-    got = spark.read.parquet(report)
+    got = streaming.read_hourly_report(spark, report)
     assert same_rows(got.orderBy("hour_of_day"), throughput.hourly_throughput(rows))
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from runlens.sources.files import new_attempt
+
+    rows = eight_sites(spark)
+    table = os.path.join(scratch, "runs")
+    rows.write.parquet(new_attempt(os.path.join(table, "epoch=0")))
+    rows.write.parquet(new_attempt(os.path.join(table, "epoch=0")))  # the same batch, replayed
+    rows.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        new_attempt(os.path.join(table, "epoch=1"))
+    )  # cut off before it finished
+    assert streaming.read_streamed_runs(spark, table).count() == 8
