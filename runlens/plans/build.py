@@ -71,7 +71,7 @@ def build_execution_tables(
     the load summary; export the manifest and run table as CSV and the run table as Parquet.
     """
     outputs = outputs or BuildOutputs()
-    require_inputs(spark, f"{measurements_root.rstrip('/')}/{pattern}", manifest_path)
+    require_inputs(spark, measurements_root, manifest_path)
     raw = ingest.first_image_rows(measurements.read_measurements(spark, measurements_root, pattern, RAW_TYPES))
     raw = storage.save_table(raw, outputs.raw_table, outputs.location(outputs.raw_table))
     times = storage.save_table(
@@ -128,7 +128,7 @@ def stall_report_from_files(
     pattern: str = "extracted_data/*/Image.csv",
 ) -> DataFrame:
     """Build and store the run table from files, then label every positive completion gap."""
-    require_inputs(spark, f"{measurements_root.rstrip('/')}/{pattern}", manifest_path)
+    require_inputs(spark, measurements_root, manifest_path)
     raw = measurements.read_measurements(spark, measurements_root, pattern, RAW_TYPES)
     runs = run_rows(raw, manifest_source.read_file_times(spark, manifest_path))
     runs = storage.save_table(runs, runs_table, table_location)
@@ -182,7 +182,7 @@ def resume_build_runs(
     writes the run table to a fresh ``<work_folder>/runs/attempt-<id>`` folder and switches
     catalog table ``runs_table`` to it. Earlier attempts stay on disk for the operator to remove.
     """
-    require_inputs(spark, f"{measurements_root.rstrip('/')}/{pattern}", manifest_path)
+    require_inputs(spark, measurements_root, manifest_path)
     base = work_folder.rstrip("/")
     raw = _stage(
         spark,

@@ -165,17 +165,41 @@ def parse_measurement_texts(
     return cells.select(*out, F.col("path").alias("filename"))
 
 
+def _pattern_regex(pattern: str) -> str:
+    """Regex for a relative path matching ``pattern``, where ``*`` is one path component's text."""
+    parts = [p for p in pattern.split("/") if p]
+    return "^" + "/".join("[^/]+" if p == "*" else re.escape(p).replace(r"\*", "[^/]*") for p in parts) + "$"
+
+
 def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Whole files matching ``<root>/<pattern>`` as ``path, body``, with ``path`` relative to root.
 
-    Every ``*`` in the pattern matches exactly one path component, so the relative path is the
-    file's last ``depth`` components. File URIs percent-encode spaces and ``%`` but not ``+``.
+    The folder before the first wildcard is listed recursively by Spark's file index, which lists
+    many directories in parallel on the executors (a glob would be expanded one directory at a
+    time on the driver), keeping only files with the pattern's file name. Paths are then matched
+    against the whole pattern, so a ``*`` stands for exactly one folder level. File URIs
+    percent-encode spaces and ``%`` but not ``+``.
     """
-    depth = len([p for p in pattern.split("/") if p])
-    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-    parts = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/")
-    relative = F.array_join(F.slice(parts, -depth, depth), "/")
-    return files.select(relative.alias("path"), F.col("value").alias("body"))
+    parts = [p for p in pattern.split("/") if p]
+    fixed = []
+    for part in parts[:-1]:
+        if any(ch in part for ch in "*?[{"):
+            break
+        fixed.append(part)
+    base = "/".join([root.rstrip("/")] + fixed)
+    from runlens.sources.files import hadoop_fs
+
+    fs, hroot = hadoop_fs(spark, root)
+    qualified = str(fs.makeQualified(hroot).toString()).rstrip("/")
+    reader = spark.read.option("recursiveFileLookup", True)
+    if not any(ch in parts[-1] for ch in "*?[{"):
+        reader = reader.option("pathGlobFilter", parts[-1])
+    files = reader.text(base, wholetext=True)
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.substring(decoded, len(qualified) + 2, 1 << 30)
+    return files.select(relative.alias("path"), F.col("value").alias("body")).where(
+        decoded.startswith(qualified + "/") & relative.rlike(_pattern_regex(pattern))
+    )
 
 
 def read_measurements(

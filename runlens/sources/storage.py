@@ -53,7 +53,7 @@ def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return back.select(*df.columns)
 
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

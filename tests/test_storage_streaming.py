@@ -87,3 +87,10 @@ def test_replayed_batch_is_read_once(spark, scratch):
         new_attempt(os.path.join(table, "epoch=1"))
     )  # cut off before it finished
     assert streaming.read_streamed_runs(spark, table).count() == 8
+
+
+def test_csv_times_carry_an_offset(spark, scratch):
+    out = os.path.join(scratch, "csv_offset")
+    storage.export_csv(eight_sites(spark).where("site = 1"), out)
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
+    assert "2024-01-01 00:00:00+00:00" in text
