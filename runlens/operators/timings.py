@@ -252,6 +252,52 @@ def approx_total_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def slowest_module_per_site(runs: DataFrame) -> DataFrame:
+    """For every row, the module with the most seconds (ties: the first in column order), its
+    seconds and its share of the row's zero-filled total (NULL for a zero total). Rows without any
+    recorded module time get NULL module and seconds.
+
+    ``greatest`` over (seconds, -position, name) structs picks the winner inside each row, in
+    generated code, with no explode or shuffle.
+    """
+    cols = timing_columns(runs)
+    candidates = [
+        F.struct(
+            F.nanvl(quoted(c), F.lit(None).cast("double")).alias("seconds"),
+            F.lit(-i).alias("order"),
+            F.lit(module_name(c)).alias("module_name"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    recorded = [F.when(quoted(c).isNotNull() & ~F.isnan(quoted(c)), candidates[i]) for i, c in enumerate(cols)]
+    best = F.greatest(*recorded) if len(recorded) > 1 else recorded[0]
+    total = total_time(cols)
+    return runs.select(
+        "dirname",
+        "site",
+        TIME,
+        best["module_name"].alias("module_name"),
+        best["seconds"].alias("module_seconds"),
+        F.try_divide(best["seconds"], F.when(total != 0, total)).alias("share_of_site_total"),
+    )
+
+
+def module_share_by_batch(runs: DataFrame) -> DataFrame:
+    """Per batch and module: seconds spent and that module's share of the batch's execution time
+    (all modules' recorded seconds). One aggregation over the wide table, then one row per batch
+    and module; the share's denominator is a window over one batch's handful of module rows."""
+    cols = timing_columns(runs)
+    metrics = {"total_seconds": F.sum}
+    rows = _module_rows(_aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
+    batch_total = F.sum("total_seconds").over(Window.partitionBy("batch"))
+    return rows.where(F.col("total_seconds").isNotNull()).select(
+        "batch",
+        "module_name",
+        "total_seconds",
+        (F.col("total_seconds") / batch_total).alias("share_of_batch"),
+    )
+
+
 def zero_filled(column: str) -> Column:
     """A module column with NULL and NaN as 0."""
     return F.coalesce(F.nanvl(quoted(column), F.lit(0.0)), F.lit(0.0))
@@ -364,3 +410,39 @@ SELECT batch, plate, well, count(*) AS images, avg(total) AS mean_total, quantil
        min(total) AS min_total, max(total) AS max_total
 FROM t GROUP BY batch, plate, well
 """
+
+SLOWEST_MODULE_PER_SITE_SQL = """
+WITH long AS (
+    SELECT * FROM (
+        SELECT dirname, site, wall_clock_time, wall_clock_timestamp, row_number() OVER () AS rid,
+               COLUMNS('^ExecutionTime_') FROM site_runs
+    ) UNPIVOT (seconds FOR column_name IN (COLUMNS('^ExecutionTime_')))
+),
+ranked AS (
+    SELECT rid, replace(column_name, 'ExecutionTime_', '') AS module_name, seconds,
+           row_number() OVER (PARTITION BY rid ORDER BY seconds DESC, column_name) AS k
+    FROM long WHERE NOT isnan(seconds)
+),
+totals AS (
+    SELECT row_number() OVER () AS rid, dirname, site, wall_clock_time,
+           list_reduce(list_value(0.0, *COLUMNS('^ExecutionTime_')),
+                       lambda a, x: a + coalesce(CASE WHEN isnan(x) THEN 0.0 ELSE x END, 0.0)) AS total
+    FROM site_runs
+)
+SELECT t.dirname, t.site, t.wall_clock_time, r.module_name, r.seconds AS module_seconds,
+       r.seconds / nullif(t.total, 0) AS share_of_site_total
+FROM totals t LEFT JOIN ranked r ON r.rid = t.rid AND r.k = 1
+"""
+
+MODULE_SHARE_BY_BATCH_SQL = """
+WITH long AS (
+    UNPIVOT (SELECT batch, COLUMNS('^ExecutionTime_') FROM site_runs)
+    ON COLUMNS('^ExecutionTime_') INTO NAME column_name VALUE seconds
+),
+s AS (
+    SELECT batch, replace(column_name, 'ExecutionTime_', '') AS module_name, sum(seconds) AS total_seconds
+    FROM long GROUP BY batch, column_name
+)
+SELECT batch, module_name, total_seconds, total_seconds / sum(total_seconds) OVER (PARTITION BY batch) AS share_of_batch
+FROM s
+"""

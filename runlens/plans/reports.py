@@ -152,6 +152,14 @@ def approx_module_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timings.approx_module_stats(_runs(spark, tables_dir))
 
 
+def slowest_module_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.slowest_module_per_site(_runs(spark, tables_dir))
+
+
+def module_share_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timings.module_share_by_batch(_runs(spark, tables_dir))
+
+
 def raw_module_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timings.module_catalog(table(spark, tables_dir, "image_rows"))
 

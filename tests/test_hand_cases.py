@@ -163,3 +163,18 @@ def test_hours_are_utc_whatever_the_session_zone(spark, eight):
 
 def test_base_is_midnight():
     assert BASE % 86400 == 0
+
+
+def test_slowest_module_per_site(eight, spark):
+    rows = {r["site"]: r for r in timings.slowest_module_per_site(eight).collect()}
+    assert (rows[1]["module_name"], rows[1]["module_seconds"], rows[1]["share_of_site_total"]) == ("02Align", 200.0, 0.5)
+    assert rows[5]["module_name"] is None and rows[5]["share_of_site_total"] is None
+    assert rows[7]["module_name"] == "01Load"  # a three-way tie goes to the first module
+    nan_row = runs_frame(spark, [run_row(1, 0, (float("nan"), 2.0, 1.0))])
+    assert timings.slowest_module_per_site(nan_row).first()["module_name"] == "02Align"
+
+
+def test_module_share_by_batch(eight):
+    shares = {r["module_name"]: r["share_of_batch"] for r in timings.module_share_by_batch(eight).collect()}
+    assert shares["02Align"] == pytest.approx(1727 / (326 + 1727 + 138))
+    assert sum(shares.values()) == pytest.approx(1.0)

@@ -58,6 +58,8 @@ CASES = {
     "outage_periods": quality.OUTAGE_PERIODS_SQL,
     "late_sites": quality.LATE_SITES_SQL,
     "repeated_sites": quality.REPEATED_SITES_SQL,
+    "slowest_module_per_site": timings.SLOWEST_MODULE_PER_SITE_SQL,
+    "module_share_by_batch": timings.MODULE_SHARE_BY_BATCH_SQL,
 }
 
 
