@@ -252,3 +252,22 @@ def test_first_image_rows_keeps_repeats(spark, tree):
     counts = first.groupBy("filename").count().collect()
     assert {r["filename"].split("/")[1]: r["count"] for r in counts}["20240101-Exp2-run 2+fix-P2-B02-3"] == 2
     assert first.where(F.col("filename").contains("A02-4")).count() == 0
+
+
+def test_manifest_copies_multiply_rows(spark):
+    """A directory listed many times (made-up lines) repeats its raw rows once per line."""
+    raw = spark.createDataFrame(
+        [("extracted_data/20240101-B-x-P1-W1-1/Image.csv", 1)] * 2 + [("extracted_data/20240101-B-x-P1-W1-2/Image.csv", 1)],
+        "filename string, ImageNumber bigint",
+    )
+    lines = [("./20240101-B-x-P1-W1-1/Image.csv", "1", "100", "101")] * 500 + [
+        ("./20240101-B-x-P1-W1-1/Image.csv", "1", "200", "201")
+    ]
+    manifest = spark.createDataFrame(lines, manifest_source.MANIFEST_SCHEMA)
+    joined = ingest.attach_file_times(ingest.with_dirname(raw), ingest.parse_file_times(manifest))
+    counts = {(r["dirname"], r["wall_clock_timestamp"]): r["count"] for r in joined.groupBy("dirname", "wall_clock_timestamp").count().collect()}
+    assert counts == {
+        ("20240101-B-x-P1-W1-1", 100): 1000,
+        ("20240101-B-x-P1-W1-1", 200): 2,
+        ("20240101-B-x-P1-W1-2", None): 1,
+    }
