@@ -5,7 +5,8 @@ measurements before or after the modules, modules missing. Spark's CSV reader bi
 position, which would silently put one module's seconds under another's name. So each file is
 read whole, as one text row, and every value is bound to the column its own header names:
 
-1. A small first job collects the distinct header lines (one per pipeline version, not per file).
+1. A small first pass aggregates every header field and data value by column name, giving the
+   union of columns and their types; only one row per distinct column name reaches the driver.
 2. Each data line is split with ``from_csv`` (quoting handled by Spark) and every output column
    takes the value at the position its name has in that file's header; absent columns are NULL.
 
@@ -17,7 +18,6 @@ archive at a time, and never writes them to disk.
 
 from __future__ import annotations
 
-import csv
 import io
 import re
 import tarfile
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import MODULE_PREFIX, quoted
+from runlens.functions.columns import MODULE_PREFIX
 
 TEXT_SCHEMA = "path string, body string"
 _LONG = T.LongType()
@@ -40,129 +40,122 @@ def _split_lines(body):
     return F.split(body, r"\r?\n")
 
 
-def header_names(header_line: str) -> list[str]:
-    """Column names of one CSV header line (quoted names allowed)."""
-    row = next(csv.reader([header_line]), [])
-    return [name.strip() for name in row]
-
-
-def column_order(headers: Sequence[Sequence[str]], prefix: str = MODULE_PREFIX) -> list[str]:
-    """Union of header names in a stable order: ``ImageNumber``, then ``Metadata_`` columns in the
-    order headers list them, then module timings by name, then all other columns by name."""
-    seen: dict[str, tuple[int, int]] = {}
-    for header in headers:
-        for pos, name in enumerate(header):
-            if name and name not in seen:
-                seen[name] = (pos, len(seen))
+def column_order(positions: Mapping[str, int], prefix: str = MODULE_PREFIX) -> list[str]:
+    """Union of header names in a stable order: ``ImageNumber``, then ``Metadata_`` columns by their
+    position in the headers, then module timings by name, then all other columns by name."""
 
     def rank(name: str):
         if name == "ImageNumber":
             return (0, 0, "")
         if name.startswith("Metadata_"):
-            return (1, seen[name][0], name)
+            return (1, positions[name], name)
         if name.startswith(prefix):
             return (2, 0, name)
         return (3, 0, name)
 
-    return sorted(seen, key=rank)
-
-
-def infer_types(
-    texts: DataFrame, columns: Sequence[str], prefix: str = MODULE_PREFIX, width: int | None = None
-) -> dict[str, T.DataType]:
-    """Type each column from its values in one aggregation: integers are bigint, numbers (``NaN``
-    included) double, anything else string. Module timings are always double."""
-    cells = _cells(texts, columns, width)
-    checks = []
-    for i, c in enumerate(columns):
-        v = F.col(f"_v{i}")
-        checks.append(F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias(f"i{i}"))
-        checks.append(F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"d{i}"))
-    flags = cells.agg(*checks).first()
-    types: dict[str, T.DataType] = {}
-    for i, c in enumerate(columns):
-        if c.startswith(prefix):
-            types[c] = _DOUBLE
-        elif flags[f"i{i}"] in (True, None):
-            types[c] = _LONG
-        elif flags[f"d{i}"]:
-            types[c] = _DOUBLE
-        else:
-            types[c] = _STRING
-    return types
+    return sorted(positions, key=rank)
 
 
-def distinct_headers(texts: DataFrame) -> list[list[str]]:
-    """The distinct header lines of the files, parsed; a small aggregate collected to the driver."""
-    lines = texts.select(_split_lines(F.col("body"))[0].alias("h")).distinct().collect()
-    return sorted((header_names(r["h"]) for r in lines if r["h"] is not None), key=lambda h: ",".join(h))
+def _as_array(line, width: int):
+    """The fields of one CSV line as an array of ``width`` strings (quoting handled by Spark)."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
-def _cells(texts: DataFrame, columns: Sequence[str], width: int | None = None) -> DataFrame:
-    """One row per data line with ``_v{i}``: the text bound to ``columns[i]`` by header name.
-
-    ``width`` is the widest header's field count (default: the number of columns).
-    """
-    width = max(1, width or len(columns))
-    line_schema = ", ".join(f"c{i} STRING" for i in range(width))
-    options = {"mode": "PERMISSIVE"}
-
-    def as_array(line):
-        parsed = F.from_csv(line, line_schema, options)
-        return F.array(*[parsed[f"c{i}"] for i in range(width)])
-
+def _data_lines(texts: DataFrame, width: int) -> DataFrame:
+    """One row per non-empty data line: ``path``, the file's ``_header`` and the line's ``_values``."""
     lines = _split_lines(F.col("body"))
     per_file = texts.select(
         F.col("path"),
-        as_array(lines[0]).alias("_header"),
+        _as_array(lines[0], width).alias("_header"),
         F.slice(lines, 2, F.greatest(F.size(lines) - F.lit(1), F.lit(1))).alias("_lines"),
     )
     rows = per_file.select("path", "_header", F.explode("_lines").alias("_line")).where(
         F.length(F.trim(F.col("_line"))) > 0
     )
-    values = as_array(F.col("_line"))
-    rows = rows.select("path", "_header", values.alias("_values"))
-    return rows.select(
-        "path",
-        *[
-            F.get(F.col("_values"), (F.array_position(F.col("_header"), F.lit(c)) - F.lit(1)).cast("int")).alias(f"_v{i}")
-            for i, c in enumerate(columns)
-        ],
+    return rows.select("path", "_header", _as_array(F.col("_line"), width).alias("_values"))
+
+
+def header_width(texts: DataFrame) -> int:
+    """An upper bound on the fields of any header line (commas + 1), from one aggregate row."""
+    width = texts.agg(F.max(F.size(F.split(_split_lines(F.col("body"))[0], ",")))).first()[0]
+    return max(1, int(width or 1))
+
+
+def discover_columns(texts: DataFrame, width: int, prefix: str = MODULE_PREFIX) -> dict[str, tuple]:
+    """Every header name with its first position and inferred type, in one aggregation.
+
+    Each header field and each data value becomes a (name, position, value) cell; cells are
+    aggregated per name (partial aggregation, so the shuffle carries one row per name and task)
+    and only one row per distinct column name reaches the driver, however many files or header
+    variants there are. A column whose values are all integers (or empty) is bigint, all numbers
+    (``NaN`` included) double, otherwise string; module timings are always double.
+    """
+    lines = _split_lines(F.col("body"))
+    headers = texts.select(F.posexplode(_as_array(lines[0], width)).alias("_pos", "_name")).select(
+        "_name", "_pos", F.lit(None).cast("string").alias("_value")
+    )
+    values = _data_lines(texts, width).select(
+        F.posexplode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_pos", "_cell")
+    ).select(F.col("_cell.n").alias("_name"), "_pos", F.col("_cell.v").alias("_value"))
+    v = F.col("_value")
+    found = (
+        headers.unionByName(values)
+        .where(F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0))
+        .groupBy("_name")
+        .agg(
+            F.min("_pos").alias("_first"),
+            F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
+            F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
+        )
+        .collect()
     )
+    out = {}
+    for row in found:
+        name = row["_name"]
+        if name.startswith(prefix):
+            dtype = _DOUBLE
+        elif row["_int"] in (True, None):
+            dtype = _LONG
+        elif row["_num"]:
+            dtype = _DOUBLE
+        else:
+            dtype = _STRING
+        out[name] = (row["_first"], dtype)
+    return out
 
 
 def parse_measurement_texts(
     texts: DataFrame,
     types: Mapping[str, T.DataType | str] | None = None,
     prefix: str = MODULE_PREFIX,
-    headers: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
     """Parse whole CSV files (``path, body``; header line first) into one row per data line.
 
     Output columns are the union of all header names (see ``column_order``) plus ``filename``
     (the file's ``path``). A column a file lacks is NULL, an empty field is NULL and ``NaN`` is NaN.
-    ``types`` fixes column types; columns not in it are inferred (``infer_types``), module timings
-    as double. Repeated data lines stay repeated.
+    ``types`` fixes column types; the others are inferred (``discover_columns``). Repeated data
+    lines stay repeated. Two small jobs run first (header width, then columns and types); the
+    returned DataFrame is lazy.
     """
-    if headers is None:
-        headers = distinct_headers(texts)
-    columns = [c for c in column_order(headers, prefix) if c != "filename"]
+    width = header_width(texts)
+    found = discover_columns(texts, width, prefix)
     given = {k: (T._parse_datatype_string(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
-    missing = [c for c in columns if c not in given and not c.startswith(prefix)]
-    width = max([len(h) for h in headers] + [1])
-    inferred = infer_types(texts, missing, prefix, width) if missing else {}
-    cells = _cells(texts, columns, width)
+    columns = [c for c in column_order({n: p for n, (p, _) in found.items()}, prefix) if c != "filename"]
+    rows = _data_lines(texts, width)
     out = []
-    for i, c in enumerate(columns):
-        dtype = given.get(c) or (_DOUBLE if c.startswith(prefix) else inferred.get(c, _STRING))
-        v = F.col(f"_v{i}")
+    for c in columns:
+        dtype = given.get(c) or found[c][1]
+        position = (F.array_position(F.col("_header"), F.lit(c)) - F.lit(1)).cast("int")
+        v = F.get(F.col("_values"), position)
         if isinstance(dtype, T.StringType):
             out.append(v.alias(c))
         elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
             out.append(F.trim(v).try_cast(dtype).alias(c))
         else:
             out.append(v.try_cast(dtype).alias(c))
-    return cells.select(*out, F.col("path").alias("filename"))
+    return rows.select(*out, F.col("path").alias("filename"))
 
 
 def _pattern_regex(pattern: str) -> str:
