@@ -15,6 +15,8 @@ The completion order is (wall_clock_time ascending, NULL last, dirname ascending
    broadcast back: the position is offset + index within the partition.
 
 Only ``previous_time`` needs a window, partitioned by range partition, so it is balanced too.
+That exchange is itself a range repartition on the partition index, which keeps the output in
+completion order for reports that are returned sorted.
 """
 
 from __future__ import annotations
@@ -36,12 +38,15 @@ def completion_order(
     previous: bool = False,
     time_col: str = TIME,
     tie_col: str = "dirname",
+    sort_output: bool = False,
 ) -> DataFrame:
     """Project ``columns`` and add each row's 1-based ``sequence_number`` in completion order.
 
     Also adds ``run_start`` (earliest non-NULL time of the table) and ``run_rows`` (row count). With
     ``previous=True`` adds ``previous_time``: the time of the preceding row, NULL on the first row.
-    The result is not sorted; order it for display only.
+    With ``sort_output=True`` the rows come in completion order: the range partitions are kept in
+    order (range-partitioned on their index for the ``previous_time`` window), so the final sort
+    needs no further exchange.
     """
     checkpoint_dir(runs.sparkSession)
     cols = list(dict.fromkeys([*columns, time_col, tie_col]))
@@ -78,12 +83,18 @@ def completion_order(
     out = ordered.join(F.broadcast(parts), "_part").withColumn(
         "sequence_number", F.col("_offset") + F.col("_local") + F.lit(1)
     )
+    if previous or sort_output:
+        # Range partitions of the sort stay whole and in order, so the window needs no other
+        # exchange and the output is already in completion order.
+        out = out.repartitionByRange(F.col("_part"))
     if previous:
         within = Window.partitionBy("_part").orderBy("_local")
         out = out.withColumn(
             "previous_time",
             F.when(F.col("_local") == 0, F.col("_carry")).otherwise(F.lag(time_col).over(within)),
         )
+    if sort_output:
+        out = out.sortWithinPartitions("_part", "_local")
     return out.drop("_rid", "_part", "_local", "_offset", "_carry")
 
 
