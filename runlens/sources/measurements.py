@@ -57,10 +57,20 @@ def column_order(positions: Mapping[str, int], prefix: str = MODULE_PREFIX) -> l
 
 
 def _as_array(line, width: int):
-    """The fields of one CSV line as an array of ``width`` strings (quoting handled by Spark)."""
+    """The fields of one CSV line as an array of strings (read them through ``_field``).
+
+    A line without a quote character is split on commas, which is exactly how a CSV parser reads
+    it; only quoted lines go through ``from_csv`` (``width`` fields), which handles quoting.
+    """
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    quoted = F.array(*[parsed[f"c{i}"] for i in range(width)])
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ","))
+
+
+def _field(value):
+    """A parsed field with the empty string read as NULL."""
+    return F.nullif(value, F.lit(""))
 
 
 def _data_lines(texts: DataFrame, width: int) -> DataFrame:
@@ -98,7 +108,7 @@ def discover_columns(texts: DataFrame, width: int, prefix: str = MODULE_PREFIX)
     )
     values = _data_lines(texts, width).select(
         F.posexplode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_pos", "_cell")
-    ).select(F.col("_cell.n").alias("_name"), "_pos", F.col("_cell.v").alias("_value"))
+    ).select(F.col("_cell.n").alias("_name"), "_pos", _field(F.col("_cell.v")).alias("_value"))
     v = F.col("_value")
     found = (
         headers.unionByName(values)
@@ -148,7 +158,7 @@ def parse_measurement_texts(
     for c in columns:
         dtype = given.get(c) or found[c][1]
         position = (F.array_position(F.col("_header"), F.lit(c)) - F.lit(1)).cast("int")
-        v = F.get(F.col("_values"), position)
+        v = _field(F.get(F.col("_values"), position))
         if isinstance(dtype, T.StringType):
             out.append(v.alias(c))
         elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
