@@ -4,8 +4,9 @@ Plotting total execution time against seconds since the run's first completion s
 was held up, points above the line ``total = slope * elapsed + intercept``. If such outliers share a
 constant offset (total - elapsed = c), they were all waiting since the start of the run. These
 functions select the outliers, describe the offset and count grid cells in place of the scatter
-plots. The run's earliest time is one aggregated row, broadcast to every row, and is computed before
-any filter.
+plots. The run's earliest time and the outliers' mean offset are scalar subqueries: each runs once
+as a partial aggregate and reaches every task as a value, so no join is planned. The earliest time is
+taken before any filter.
 """
 
 from __future__ import annotations
@@ -42,19 +43,18 @@ def with_residual(outliers: DataFrame, slope: float = 1.0) -> DataFrame:
     return outliers.withColumn("time_difference", F.col(TOTAL) - F.lit(slope) * F.col(ELAPSED))
 
 
-def _band_test(half_width: float):
-    d, m = F.col("time_difference"), F.col("_mean_difference")
-    return (d > m - F.lit(half_width)) & (d < m + F.lit(half_width))
+def _band_test(mean, half_width: float):
+    d = F.col("time_difference")
+    return (d > mean - F.lit(half_width)) & (d < mean + F.lit(half_width))
 
 
-def _with_mean_difference(residuals: DataFrame) -> DataFrame:
-    mean = residuals.agg(F.avg("time_difference").alias("_mean_difference"))
-    return residuals.crossJoin(F.broadcast(mean))
+def _mean_difference(residuals: DataFrame):
+    return residuals.agg(F.avg("time_difference")).scalar()
 
 
 def within_band(residuals: DataFrame, half_width: float = 50.0) -> DataFrame:
     """Outliers whose residual lies strictly within ``half_width`` of the outliers' mean residual."""
-    return _with_mean_difference(residuals).where(_band_test(half_width)).drop("_mean_difference")
+    return residuals.where(_band_test(_mean_difference(residuals), half_width))
 
 
 def mark_region(
@@ -100,8 +100,10 @@ def residual_stats(residuals: DataFrame) -> DataFrame:
 def band_share(residuals: DataFrame, half_width: float = 50.0) -> DataFrame:
     """How many outliers lie in the band around the mean residual, and their percentage."""
     return (
-        _with_mean_difference(residuals)
-        .agg(F.count_if(_band_test(half_width)).alias("in_band"), F.count(F.lit(1)).alias("outliers"))
+        residuals.agg(
+            F.count_if(_band_test(_mean_difference(residuals), half_width)).alias("in_band"),
+            F.count(F.lit(1)).alias("outliers"),
+        )
         .withColumn("band_percent", safe_ratio(F.lit(100.0) * F.col("in_band"), F.col("outliers")))
     )
 
@@ -111,25 +113,23 @@ def constant_offset_check(
 ) -> DataFrame:
     """The whole outlier analysis in one row: share of outliers, residual statistics and band share.
 
-    Two aggregations over the positioned rows: one for the residuals' statistics, then one for the
-    band count against the broadcast mean.
+    Two aggregations over the positioned rows: the outliers' mean offset as a scalar subquery, then
+    one pass for every count and statistic, with the band tested against that mean.
     """
     rows = with_residual(with_position(runs), slope).withColumn("_outlier", _is_outlier(slope, intercept))
-    d = F.when(F.col("_outlier"), F.col("time_difference"))
+    outlier = F.col("_outlier")
+    d = F.when(outlier, F.col("time_difference"))
+    mean = _mean_difference(rows.where(outlier))
     stats = rows.agg(
         F.count(F.lit(1)).alias("total_images"),
-        F.count_if(F.col("_outlier")).alias("outliers"),
+        F.count_if(outlier).alias("outliers"),
         F.avg(d).alias("mean_difference"),
         F.stddev_samp(d).alias("stddev_difference"),
         F.min(d).alias("min_difference"),
         F.max(d).alias("max_difference"),
+        F.count_if(outlier & _band_test(mean, half_width)).alias("in_band"),
     )
-    band = (
-        rows.where(F.col("_outlier"))
-        .crossJoin(F.broadcast(stats.select(F.col("mean_difference").alias("_mean_difference"))))
-        .agg(F.count_if(_band_test(half_width)).alias("in_band"))
-    )
-    return stats.crossJoin(band).select(
+    return stats.select(
         "total_images",
         "outliers",
         safe_ratio(F.lit(100.0) * F.col("outliers"), F.col("total_images")).alias("outlier_percent"),

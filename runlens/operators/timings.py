@@ -35,14 +35,11 @@ def with_total_time(runs: DataFrame, nulls: str = "zero", name: str = "total_exe
 def with_elapsed(runs: DataFrame) -> DataFrame:
     """Add ``seconds_from_start``: epoch seconds minus the table's smallest (NULL when untimed).
 
-    The minimum is one aggregated row, broadcast to every row.
+    The minimum is a scalar subquery: Spark runs it once (a partial aggregate per task over the one
+    pruned column) and hands the value to every task, so no join or broadcast of rows is planned.
     """
-    start = runs.agg(F.min(STAMP).alias("_run_start"))
-    return (
-        runs.crossJoin(F.broadcast(start))
-        .withColumn("seconds_from_start", (F.col(STAMP) - F.col("_run_start")).cast("long"))
-        .drop("_run_start")
-    )
+    start = runs.agg(F.min(STAMP)).scalar()
+    return runs.withColumn("seconds_from_start", (F.col(STAMP) - start).cast("long"))
 
 
 def total_time_report(runs: DataFrame) -> DataFrame:

@@ -52,3 +52,18 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tables_small):
     raw_plan = physical_plan(reports.first_image_rows(spark, tables_small))
     raw_scan = next(line for line in raw_plan.splitlines() if "FileScan parquet" in line)
     assert "EqualTo(ImageNumber,1)" in raw_scan
+
+
+ONE_ROW_STATISTICS = [
+    "with_elapsed", "run_preview", "above_line", "with_residual", "within_band", "mark_region",
+    "outlier_share", "band_share", "constant_offset_check", "band_scatter_density", "classify_gaps",
+    "scatter_density", "outlier_share_by_plate",
+]
+
+
+@pytest.mark.parametrize("name", ONE_ROW_STATISTICS)
+def test_run_wide_values_are_scalar_subqueries_not_joins(spark, tables_small, name):
+    # A run-wide minimum or mean reaches the rows as a subquery value: no row pairs are formed.
+    plan = physical_plan(getattr(reports, name)(spark, tables_small))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "Subquery" in plan
