@@ -86,6 +86,28 @@ def outlier_share_by_plate(runs: DataFrame, slope: float = 1.0, intercept: float
     )
 
 
+def hourly_outlier_share(
+    runs: DataFrame, slope: float = 1.0, intercept: float = 400.0, hour_seconds: int = 3600
+) -> DataFrame:
+    """Per hour of the run since its earliest completion: sites, outliers and their percentage.
+
+    Hours count from the run's first completion (``hour_of_run`` 0 is its first hour), so a
+    backlog shows as the hour in which the share of held-up sites starts to climb. Untimed rows
+    form the NULL hour, so every row is counted once.
+    """
+    hour = F.floor(F.col(ELAPSED) / F.lit(hour_seconds)).cast("long")
+    return (
+        with_position(runs)
+        .groupBy(hour.alias("hour_of_run"))
+        .agg(
+            F.count(F.lit(1)).alias("images"),
+            F.count_if(_is_outlier(slope, intercept)).alias("outliers"),
+        )
+        .withColumn("outlier_percent", safe_ratio(F.lit(100.0) * F.col("outliers"), F.col("images")))
+        .orderBy(F.col("hour_of_run").asc_nulls_last())
+    )
+
+
 def residual_stats(residuals: DataFrame) -> DataFrame:
     """Mean, sample deviation, minimum, maximum and range of the outliers' residuals."""
     d = F.col("time_difference")
@@ -253,3 +275,11 @@ SELECT plate, count(*) AS images, count(*) FILTER (WHERE total > elapsed + 400)
        100.0 * count(*) FILTER (WHERE total > elapsed + 400) / count(*) AS outlier_percent
 FROM positioned GROUP BY plate
 """
+
+HOURLY_OUTLIER_SHARE_SQL = f"""
+WITH {_POSITIONED}
+SELECT CAST(floor(elapsed / 3600) AS BIGINT) AS hour_of_run, count(*) AS images,
+       count(*) FILTER (WHERE total > elapsed + 400) AS outliers,
+       100.0 * count(*) FILTER (WHERE total > elapsed + 400) / count(*) AS outlier_percent
+FROM positioned GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -64,6 +64,10 @@ def approx_gap_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.approx_gap_p95(_runs(spark, tables_dir))
 
 
+def stall_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.stall_context(_runs(spark, tables_dir))
+
+
 def stall_summary_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.stall_summary_by_batch(_runs(spark, tables_dir))
 
@@ -201,6 +205,10 @@ def outlier_share_by_plate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.outlier_share_by_plate(_runs(spark, tables_dir))
 
 
+def hourly_outlier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outliers.hourly_outlier_share(_runs(spark, tables_dir))
+
+
 def residual_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.residual_stats(_residuals(spark, tables_dir))
 

@@ -178,3 +178,34 @@ def test_module_share_by_batch(eight):
     shares = {r["module_name"]: r["share_of_batch"] for r in timings.module_share_by_batch(eight).collect()}
     assert shares["02Align"] == pytest.approx(1727 / (326 + 1727 + 138))
     assert sum(shares.values()) == pytest.approx(1.0)
+
+
+def test_hourly_outlier_share(eight):
+    rows = [tuple(r) for r in outliers.hourly_outlier_share(eight).collect()]
+    assert rows == [(0, 5, 3, 60.0), (1, 1, 0, 0.0), (24, 1, 0, 0.0), (None, 1, 0, 0.0)]
+
+
+def test_stall_context_edges_count_plates_on_both_sides(spark):
+    # Five quick completions, a 5000-second stall, then three sites from two plates at once.
+    made_up = [
+        run_row(1, 0, (1.0, 1.0, 1.0)),
+        run_row(2, 10, (1.0, 1.0, 1.0)),
+        run_row(3, 20, (1.0, 1.0, 1.0)),
+        run_row(4, 30, (1.0, 1.0, 1.0)),
+        run_row(5, 40, (1.0, 1.0, 1.0)),
+        run_row(6, 40, (1.0, 1.0, 1.0), plate="P3"),
+        run_row(7, 5040, (1.0, 1.0, 1.0)),
+        run_row(8, 5040, (1.0, 1.0, 1.0)),
+        run_row(9, 5040, (1.0, 1.0, 1.0), plate="P2"),
+        run_row(10, 5050, (1.0, 1.0, 1.0), plate="P2"),
+        run_row(11, None, (1.0, 1.0, 1.0), plate="P2"),
+    ]
+    rows = gaps.stall_context(runs_frame(spark, made_up, partitions=3)).collect()
+    assert {r["stall_seconds"] for r in rows} == {5000}
+    assert {r["stall_start"].timestamp() - BASE for r in rows} == {40}
+    assert [(r["side"], r["plate"], r["images"]) for r in rows] == [
+        ("before", "P1", 1),
+        ("before", "P3", 1),
+        ("after", "P1", 2),
+        ("after", "P2", 1),
+    ]

@@ -60,6 +60,8 @@ CASES = {
     "repeated_sites": quality.REPEATED_SITES_SQL,
     "slowest_module_per_site": timings.SLOWEST_MODULE_PER_SITE_SQL,
     "module_share_by_batch": timings.MODULE_SHARE_BY_BATCH_SQL,
+    "stall_context": gaps.STALL_CONTEXT_SQL,
+    "hourly_outlier_share": outliers.HOURLY_OUTLIER_SHARE_SQL,
 }
 
 
