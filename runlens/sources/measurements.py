@@ -93,46 +93,63 @@ def header_width(texts: DataFrame) -> int:
     return max(1, int(width or 1))
 
 
-def discover_columns(texts: DataFrame, width: int, prefix: str = MODULE_PREFIX) -> dict[str, tuple]:
-    """Every header name with its first position and inferred type, in one aggregation.
-
-    Each header field and each data value becomes a (name, position, value) cell; cells are
-    aggregated per name (partial aggregation, so the shuffle carries one row per name and task)
-    and only one row per distinct column name reaches the driver, however many files or header
-    variants there are. A column whose values are all integers (or empty) is bigint, all numbers
-    (``NaN`` included) double, otherwise string; module timings are always double.
+def discover_columns(
+    texts: DataFrame, width: int, prefix: str = MODULE_PREFIX, fixed: Sequence[str] = ()
+) -> dict[str, tuple]:
+    """Every header name with its first position and inferred type.
+
+    Names come from the header lines alone: one row per file, aggregated per name, so only one row
+    per distinct column name reaches the driver however many files or header variants there are.
+    Types are inferred only for columns that need it (not module timings, which are always
+    double, and not the ``fixed`` names whose types the caller gives); when none is left, no data
+    value is read. Otherwise each data value of those columns becomes a (name, value) cell and the
+    cells are aggregated per name (partial aggregation, so the shuffle carries one row per name and
+    task). A column whose values are all integers (or empty) is bigint, all numbers (``NaN``
+    included) double, otherwise string.
     """
     lines = _split_lines(F.col("body"))
-    headers = texts.select(F.posexplode(_as_array(lines[0], width)).alias("_pos", "_name")).select(
-        "_name", "_pos", F.lit(None).cast("string").alias("_value")
-    )
-    values = _data_lines(texts, width).select(
-        F.posexplode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_pos", "_cell")
-    ).select(F.col("_cell.n").alias("_name"), "_pos", _field(F.col("_cell.v")).alias("_value"))
-    v = F.col("_value")
-    found = (
-        headers.unionByName(values)
-        .where(F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0))
+    named = F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0)
+    header_rows = (
+        texts.select(F.posexplode(_as_array(lines[0], width)).alias("_pos", "_name"))
+        .where(named)
         .groupBy("_name")
-        .agg(
-            F.min("_pos").alias("_first"),
-            F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
-            F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
-        )
+        .agg(F.min("_pos").alias("_first"))
         .collect()
     )
+    positions = {row["_name"]: row["_first"] for row in header_rows}
+    skip = set(fixed)
+    infer = sorted(n for n in positions if not n.startswith(prefix) and n not in skip)
+    kinds: dict[str, tuple] = {}
+    if infer:
+        v = F.col("_value")
+        cells = _data_lines(texts, width).select(
+            F.explode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_cell")
+        ).select(F.col("_cell.n").alias("_name"), _field(F.col("_cell.v")).alias("_value"))
+        for row in (
+            cells.where(F.col("_name").isin(infer))
+            .groupBy("_name")
+            .agg(
+                F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
+                F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
+            )
+            .collect()
+        ):
+            kinds[row["_name"]] = (row["_int"], row["_num"])
     out = {}
-    for row in found:
-        name = row["_name"]
+    for name, first in positions.items():
         if name.startswith(prefix):
             dtype = _DOUBLE
-        elif row["_int"] in (True, None):
-            dtype = _LONG
-        elif row["_num"]:
-            dtype = _DOUBLE
+        elif name in skip:
+            dtype = None
         else:
-            dtype = _STRING
-        out[name] = (row["_first"], dtype)
+            is_int, is_num = kinds.get(name, (None, None))
+            if is_int in (True, None):
+                dtype = _LONG
+            elif is_num:
+                dtype = _DOUBLE
+            else:
+                dtype = _STRING
+        out[name] = (first, dtype)
     return out
 
 
@@ -145,13 +162,13 @@ def parse_measurement_texts(
 
     Output columns are the union of all header names (see ``column_order``) plus ``filename``
     (the file's ``path``). A column a file lacks is NULL, an empty field is NULL and ``NaN`` is NaN.
-    ``types`` fixes column types; the others are inferred (``discover_columns``). Repeated data
-    lines stay repeated. Two small jobs run first (header width, then columns and types); the
-    returned DataFrame is lazy.
+    ``types`` fixes column types; the others are inferred (``discover_columns``), and columns with
+    given types cost no inference pass. Repeated data lines stay repeated. Small jobs run first
+    (header width, header names, then types where needed); the returned DataFrame is lazy.
     """
     width = header_width(texts)
-    found = discover_columns(texts, width, prefix)
     given = {k: (T._parse_datatype_string(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
+    found = discover_columns(texts, width, prefix, fixed=list(given))
     columns = [c for c in column_order({n: p for n, (p, _) in found.items()}, prefix) if c != "filename"]
     rows = _data_lines(texts, width)
     out = []

@@ -271,3 +271,23 @@ def test_manifest_copies_multiply_rows(spark):
         ("20240101-B-x-P1-W1-1", 200): 2,
         ("20240101-B-x-P1-W1-2", None): 1,
     }
+
+
+def test_given_types_skip_inference(spark):
+    # Made-up file texts: one column mixes numbers and text, one is always empty.
+    texts = spark.createDataFrame(
+        [
+            ("a/Image.csv", "ImageNumber,Tag,Empty,ExecutionTime_01Load\n1,7,,2.5\n2,x9,,1\n"),
+            ("b/Image.csv", "ExecutionTime_01Load,ImageNumber,Tag\n4,1,12\n"),
+        ],
+        measurements.TEXT_SCHEMA,
+    )
+    inferred = measurements.parse_measurement_texts(texts)
+    assert dict(inferred.dtypes) == {
+        "ImageNumber": "bigint", "ExecutionTime_01Load": "double", "Empty": "bigint", "Tag": "string",
+        "filename": "string",
+    }
+    given = measurements.parse_measurement_texts(texts, {"Tag": "string", "ImageNumber": "int", "Empty": "string"})
+    assert dict(given.dtypes)["ImageNumber"] == "int" and dict(given.dtypes)["Empty"] == "string"
+    rows = sorted(tuple(r) for r in given.select("filename", "ImageNumber", "Tag", "ExecutionTime_01Load").collect())
+    assert rows == [("a/Image.csv", 1, "7", 2.5), ("a/Image.csv", 2, "x9", 1.0), ("b/Image.csv", 1, "12", 4.0)]
