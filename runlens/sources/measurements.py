@@ -87,69 +87,72 @@ def _data_lines(texts: DataFrame, width: int) -> DataFrame:
     return rows.select("path", "_header", _as_array(F.col("_line"), width).alias("_values"))
 
 
+def _first_line(body):
+    """The header line of a file text, without splitting the rest of the text."""
+    return F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "")
+
+
 def header_width(texts: DataFrame) -> int:
     """An upper bound on the fields of any header line (commas + 1), from one aggregate row."""
-    width = texts.agg(F.max(F.size(F.split(_split_lines(F.col("body"))[0], ",")))).first()[0]
+    width = texts.agg(F.max(F.size(F.split(_first_line(F.col("body")), ",")))).first()[0]
     return max(1, int(width or 1))
 
 
 def discover_columns(
     texts: DataFrame, width: int, prefix: str = MODULE_PREFIX, fixed: Sequence[str] = ()
 ) -> dict[str, tuple]:
-    """Every header name with its first position and inferred type.
-
-    Names come from the header lines alone: one row per file, aggregated per name, so only one row
-    per distinct column name reaches the driver however many files or header variants there are.
-    Types are inferred only for columns that need it (not module timings, which are always
-    double, and not the ``fixed`` names whose types the caller gives); when none is left, no data
-    value is read. Otherwise each data value of those columns becomes a (name, value) cell and the
-    cells are aggregated per name (partial aggregation, so the shuffle carries one row per name and
-    task). A column whose values are all integers (or empty) is bigint, all numbers (``NaN``
-    included) double, otherwise string.
+    """Every header name with its first position and inferred type, in one aggregation.
+
+    Each header field becomes a (name, position) cell, and each data value of a column whose type
+    must be inferred a (name, position, value) cell: module timings are always double and the
+    ``fixed`` names have types the caller gives, so their values are dropped before the shuffle.
+    Cells are aggregated per name (partial aggregation, so the shuffle carries one row per name and
+    task) and only one row per distinct column name reaches the driver, however many files or
+    header variants there are. A column whose values are all integers (or empty) is bigint, all
+    numbers (``NaN`` included) double, otherwise string.
     """
-    lines = _split_lines(F.col("body"))
-    named = F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0)
-    header_rows = (
-        texts.select(F.posexplode(_as_array(lines[0], width)).alias("_pos", "_name"))
-        .where(named)
+    headers = texts.select(F.posexplode(_as_array(_first_line(F.col("body")), width)).alias("_pos", "_name")).select(
+        "_name", "_pos", F.lit(None).cast("string").alias("_value")
+    )
+    name = F.col("_cell.n")
+    inferred = ~name.startswith(prefix)
+    if fixed:
+        inferred = inferred & ~name.isin(list(fixed))
+    values = (
+        _data_lines(texts, width)
+        .select(
+            F.posexplode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_pos", "_cell")
+        )
+        .where(inferred)
+        .select(name.alias("_name"), "_pos", _field(F.col("_cell.v")).alias("_value"))
+    )
+    v = F.col("_value")
+    found = (
+        headers.unionByName(values)
+        .where(F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0))
         .groupBy("_name")
-        .agg(F.min("_pos").alias("_first"))
+        .agg(
+            F.min("_pos").alias("_first"),
+            F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
+            F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
+        )
         .collect()
     )
-    positions = {row["_name"]: row["_first"] for row in header_rows}
     skip = set(fixed)
-    infer = sorted(n for n in positions if not n.startswith(prefix) and n not in skip)
-    kinds: dict[str, tuple] = {}
-    if infer:
-        v = F.col("_value")
-        cells = _data_lines(texts, width).select(
-            F.explode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_cell")
-        ).select(F.col("_cell.n").alias("_name"), _field(F.col("_cell.v")).alias("_value"))
-        for row in (
-            cells.where(F.col("_name").isin(infer))
-            .groupBy("_name")
-            .agg(
-                F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
-                F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
-            )
-            .collect()
-        ):
-            kinds[row["_name"]] = (row["_int"], row["_num"])
     out = {}
-    for name, first in positions.items():
+    for row in found:
+        name = row["_name"]
         if name.startswith(prefix):
             dtype = _DOUBLE
         elif name in skip:
             dtype = None
+        elif row["_int"] in (True, None):
+            dtype = _LONG
+        elif row["_num"]:
+            dtype = _DOUBLE
         else:
-            is_int, is_num = kinds.get(name, (None, None))
-            if is_int in (True, None):
-                dtype = _LONG
-            elif is_num:
-                dtype = _DOUBLE
-            else:
-                dtype = _STRING
-        out[name] = (first, dtype)
+            dtype = _STRING
+        out[name] = (row["_first"], dtype)
     return out
 
 
@@ -163,8 +166,8 @@ def parse_measurement_texts(
     Output columns are the union of all header names (see ``column_order``) plus ``filename``
     (the file's ``path``). A column a file lacks is NULL, an empty field is NULL and ``NaN`` is NaN.
     ``types`` fixes column types; the others are inferred (``discover_columns``), and columns with
-    given types cost no inference pass. Repeated data lines stay repeated. Small jobs run first
-    (header width, header names, then types where needed); the returned DataFrame is lazy.
+    given types are not inferred. Repeated data lines stay repeated. Two small jobs run first
+    (header width, then columns and types); the returned DataFrame is lazy.
     """
     width = header_width(texts)
     given = {k: (T._parse_datatype_string(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
@@ -286,7 +289,9 @@ def read_archive(
     """Read the measurement CSV members of ``.tar.gz`` archives into the wide raw table.
 
     The unpacked texts are checkpointed once to the shared checkpoint folder, so header discovery
-    and parsing read them back instead of decompressing every archive twice.
+    and parsing read them back instead of decompressing every archive twice. Before that they are
+    hash-partitioned by member path: one archive is one unpacking task, but its members are then
+    parsed by many tasks, so a large archive does not hold up the parse.
     """
     archives = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
     return parse_archive_frame(archives, types, prefix)
@@ -299,5 +304,5 @@ def parse_archive_frame(
     from runlens.session import checkpoint_dir
 
     checkpoint_dir(archives.sparkSession)
-    texts = archive_texts(archives, prefix=prefix).checkpoint(eager=True)
+    texts = archive_texts(archives, prefix=prefix).repartition("path").checkpoint(eager=True)
     return parse_measurement_texts(texts, types)
