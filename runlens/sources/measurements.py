@@ -288,10 +288,10 @@ def read_archive(
 ) -> DataFrame:
     """Read the measurement CSV members of ``.tar.gz`` archives into the wide raw table.
 
-    The unpacked texts are checkpointed once to the shared checkpoint folder, so header discovery
-    and parsing read them back instead of decompressing every archive twice. Before that they are
-    hash-partitioned by member path: one archive is one unpacking task, but its members are then
-    parsed by many tasks, so a large archive does not hold up the parse.
+    The unpacked texts are written once as Parquet to a fresh folder below the shared checkpoint
+    folder, so header discovery and parsing read them back instead of decompressing every archive
+    twice. One archive is one unpacking task, but the read-back splits its texts by size like any
+    Parquet file, so a large archive is parsed by many tasks without a shuffle.
     """
     archives = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
     return parse_archive_frame(archives, types, prefix)
@@ -301,8 +301,9 @@ def parse_archive_frame(
     archives: DataFrame, types: Mapping[str, T.DataType | str] | None = None, prefix: str = "extracted_data/"
 ) -> DataFrame:
     """``read_archive`` for archives already listed as a ``binaryFile``-shaped DataFrame."""
-    from runlens.session import checkpoint_dir
+    from runlens.session import work_dir
 
-    checkpoint_dir(archives.sparkSession)
-    texts = archive_texts(archives, prefix=prefix).repartition("path").checkpoint(eager=True)
-    return parse_measurement_texts(texts, types)
+    spark = archives.sparkSession
+    folder = work_dir(spark, "archive-texts")
+    archive_texts(archives, prefix=prefix).write.parquet(folder)
+    return parse_measurement_texts(spark.read.parquet(folder), types)
