@@ -170,7 +170,7 @@ def parse_measurement_texts(
     (header width, then columns and types); the returned DataFrame is lazy.
     """
     width = header_width(texts)
-    given = {k: (T._parse_datatype_string(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
+    given = {k: (T.DataType.fromDDL(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
     found = discover_columns(texts, width, prefix, fixed=list(given))
     columns = [c for c in column_order({n: p for n, (p, _) in found.items()}, prefix) if c != "filename"]
     rows = _data_lines(texts, width)
