@@ -65,6 +65,14 @@ def run_summary_by_batch(runs: DataFrame) -> DataFrame:
     return run_summary(runs, by=["batch"])
 
 
+def plate_progress(runs: DataFrame) -> DataFrame:
+    """``run_summary`` for every batch and plate, earliest start first. A plate whose span is long
+    for its image count ran slowly; one that ends far after the others holds re-run sites."""
+    return run_summary(runs, by=["batch", "plate"]).orderBy(
+        F.col("start_time").asc_nulls_last(), "batch", "plate"
+    )
+
+
 def _throughput_by(runs: DataFrame, key, key_name: str, first: str, last: str, count_name: str) -> DataFrame:
     span = _span_seconds(first, last)
     return (
@@ -111,6 +119,8 @@ RUN_SUMMARY_SQL = f"SELECT {_SUMMARY_COLUMNS} FROM site_runs"
 
 RUN_SUMMARY_BY_BATCH_SQL = f"SELECT batch, {_SUMMARY_COLUMNS} FROM site_runs GROUP BY batch"
 
+PLATE_PROGRESS_SQL = f"SELECT batch, plate, {_SUMMARY_COLUMNS} FROM site_runs GROUP BY batch, plate"
+
 HOURLY_THROUGHPUT_SQL = """
 SELECT CAST((CAST(epoch(wall_clock_time) AS BIGINT) % 86400) // 3600 AS INTEGER) AS hour_of_day,
        count(*) AS images_processed, min(wall_clock_time) AS hour_start, max(wall_clock_time) AS hour_end,

@@ -86,6 +86,10 @@ def run_summary_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throughput.run_summary_by_batch(_runs(spark, tables_dir))
 
 
+def plate_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return throughput.plate_progress(_runs(spark, tables_dir))
+
+
 def hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throughput.hourly_throughput(_runs(spark, tables_dir))
 

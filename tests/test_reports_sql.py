@@ -62,6 +62,7 @@ CASES = {
     "module_share_by_batch": timings.MODULE_SHARE_BY_BATCH_SQL,
     "stall_context": gaps.STALL_CONTEXT_SQL,
     "hourly_outlier_share": outliers.HOURLY_OUTLIER_SHARE_SQL,
+    "plate_progress": throughput.PLATE_PROGRESS_SQL,
 }
 
 
