@@ -5,8 +5,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from runlens.llm import exact_dedup, mixing, packing, simhash, toxicity
+from pyspark.sql import functions as F
+
+from runlens.llm import (
+    code_search,
+    exact_dedup,
+    html_text,
+    mixing,
+    packing,
+    passage_dedup,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+
+#: Which sites' pages are taken: a host with its subdomains, and the beginning of a path.
+URL_RULES = (
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -28,6 +48,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"), threshold=0.3)
 
 
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and greedy word pieces of every document, to budget training before tokenizing."""
+    return token_counts.count_tokens(_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(_table(spark, tables, "documents"))
@@ -44,3 +69,24 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
     found = simhash.near_duplicates(_table(spark, tables, "documents"), shingle_words=3, max_bits=3)
     return found.drop("text_hash")
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the character models."""
+    return url_filter.judge_urls(_table(spark, tables, "pages"), URL_RULES)
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(_table(spark, tables, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors, by the signs of their components, of every hundredth vector."""
+    codes = code_search.sign_codes(_table(spark, tables, "embeddings"), "vec_id", "embedding")
+    return code_search.nearest_codes(codes, F.col("id") % 100 == 0, k=10)
+
+
+def unrepeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 13-word runs that earlier ones hold."""
+    return passage_dedup.remove_repeated_passages(_table(spark, tables, "documents"), window=13).drop("kept_text")

@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int =
     roots = connected_components(near_fingerprints(prints, max_bits)).withColumnRenamed("node", "bits")
     grouped = prints.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     firsts = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(firsts, "root").select("bits", "component_id")
+    # Written first, so that the join below may split a fingerprint that very many rows share.
+    named = settled(grouped.join(firsts, "root").select("bits", "component_id"))
     return rows.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
