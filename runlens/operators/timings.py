@@ -18,6 +18,7 @@ from runlens.functions.columns import (
     hour_of_day,
     module_name,
     quoted,
+    safe_ratio,
     timing_columns,
     total_time,
 )
@@ -148,7 +149,7 @@ def module_stats(runs: DataFrame) -> DataFrame:
         F.col("_quantiles")[0].alias("median_seconds"),
         F.col("_quantiles")[1].alias("p95_seconds"),
         "max_seconds",
-        (F.col("total_seconds") / F.sum("total_seconds").over(Window.partitionBy())).alias("share_of_total"),
+        safe_ratio(F.col("total_seconds"), F.sum("total_seconds").over(Window.partitionBy())).alias("share_of_total"),
     ).orderBy(F.col("total_seconds").desc_nulls_last(), "module_name")
 
 
@@ -291,15 +292,10 @@ def module_share_by_batch(runs: DataFrame) -> DataFrame:
         "batch",
         "module_name",
         "total_seconds",
-        (F.col("total_seconds") / batch_total).alias("share_of_batch"),
+        safe_ratio(F.col("total_seconds"), batch_total).alias("share_of_batch"),
     )
 
 
-def zero_filled(column: str) -> Column:
-    """A module column with NULL and NaN as 0."""
-    return F.coalesce(F.nanvl(quoted(column), F.lit(0.0)), F.lit(0.0))
-
-
 # Equivalent SQL over DuckDB views named after the tables; tests run them. ``COLUMNS`` expands the
 # module columns by their prefix, so the statements hold for any number of modules.
 _ZERO_TOTAL = (

@@ -6,9 +6,9 @@ stores three tables (filtered raw rows, typed manifest, run table), prints a loa
 exports CSV and Parquet. The only wide step is the join; header discovery is a small first job.
 
 ``resume_build_runs`` stages the raw rows and the typed manifest as Parquet attempts, each in its
-own folder, and reuses a stage only when an attempt carries Spark's ``_SUCCESS`` marker: an attempt
-left half-written by an interrupted run is ignored, never appended to, and a fresh attempt is made.
-Nothing is deleted; the run table is published by switching a catalog table to the new folder.
+own folder, and reuses a stage only when the inputs are the same files as then and an attempt carries
+Spark's ``_SUCCESS`` marker. An attempt left half-written by an interrupted run is ignored, never
+appended to. Nothing is deleted; the run table is published as a view of the new folder.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.functions.columns import MODULE_PREFIX
 from runlens.operators import gaps, ingest, throughput
@@ -24,9 +25,6 @@ from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements, storage
 from runlens.sources.files import finished_attempts, new_attempt, path_exists
 
-# Columns the run table needs from the raw rows, with their types; everything else is inferred.
-RAW_TYPES = {"ImageNumber": "bigint"}
-
 
 @dataclass
 class BuildOutputs:
@@ -72,7 +70,7 @@ def build_execution_tables(
     """
     outputs = outputs or BuildOutputs()
     require_inputs(spark, measurements_root, manifest_path)
-    raw = ingest.first_image_rows(measurements.read_measurements(spark, measurements_root, pattern, RAW_TYPES))
+    raw = ingest.first_image_rows(measurements.read_measurements(spark, measurements_root, pattern))
     raw = storage.save_table(raw, outputs.raw_table, outputs.location(outputs.raw_table))
     times = storage.save_table(
         ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path)),
@@ -107,18 +105,11 @@ def build_runs_from_archives(
     unpacked to disk). Stores (at ``table_location`` if given) and returns the run table."""
     paths = [archive_paths] if isinstance(archive_paths, str) else list(archive_paths)
     require_inputs(spark, *paths, manifest_path)
-    raw = measurements.read_archive(spark, paths, RAW_TYPES)
+    raw = measurements.read_archive(spark, paths, keep=ingest.needed_for_runs)
     runs = run_rows(raw, manifest_source.read_file_times(spark, manifest_path))
     return storage.save_table(runs, runs_table, table_location)
 
 
-def runs_from_archive_frame(archives: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The run table from archives already listed as a ``binaryFile``-shaped DataFrame and a text
-    manifest DataFrame."""
-    raw = measurements.parse_archive_frame(archives, RAW_TYPES)
-    return run_rows(raw, manifest)
-
-
 def stall_report_from_files(
     spark: SparkSession,
     measurements_root: str,
@@ -129,7 +120,7 @@ def stall_report_from_files(
 ) -> DataFrame:
     """Build and store the run table from files, then label every positive completion gap."""
     require_inputs(spark, measurements_root, manifest_path)
-    raw = measurements.read_measurements(spark, measurements_root, pattern, RAW_TYPES)
+    raw = measurements.read_measurements(spark, measurements_root, pattern, keep=ingest.needed_for_runs)
     runs = run_rows(raw, manifest_source.read_file_times(spark, manifest_path))
     runs = storage.save_table(runs, runs_table, table_location)
     return gaps.classify_gaps(runs)
@@ -156,19 +147,35 @@ def _stage(spark: SparkSession, stage: str, build) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet data in ``folder``.
+    """Make ``name`` a view of the Parquet data in ``folder``.
 
-    Readers of the table see the old data or the new, never a mix: the switch is one catalog
-    update (``ALTER TABLE ... SET LOCATION``) after the new folder is fully written.
+    Location and columns change in one catalog update, after the folder is fully written, so readers
+    see the old data or the new. A stored table of that name is not replaced: the update fails.
     """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
     return spark.table(name)
 
 
+def input_version(spark: SparkSession, folder: str, name: str = "*") -> str:
+    """A short name for the present state of all files called ``name`` below ``folder``: it changes
+    with any path, size or modification time. Only the listing is read."""
+    files = (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup=True, pathGlobFilter=name)
+        .load(folder)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("state"))
+    )
+    n, states = files.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor("state"), F.lit(0))).first()
+    return f"{n}-{states & (1 << 64) - 1:016x}"
+
+
+def stage_folders(spark: SparkSession, measurements_root: str, manifest_path: str, work_folder: str, pattern: str) -> tuple[str, str]:
+    """Where ``resume_build_runs`` keeps the raw rows and the manifest of the present inputs."""
+    base = work_folder.rstrip("/")
+    raw = input_version(spark, measurements_root, pattern.rsplit("/", 1)[-1])
+    return f"{base}/raw/{raw}", f"{base}/times/{input_version(spark, manifest_path)}"
+
+
 def resume_build_runs(
     spark: SparkSession,
     measurements_root: str,
@@ -177,22 +184,26 @@ def resume_build_runs(
     runs_table: str = "execution_data",
     pattern: str = "extracted_data/*/Image.csv",
 ) -> DataFrame:
-    """Rerunnable ingest. Stages the first-image raw rows (``<work_folder>/raw``) and the typed
-    manifest (``<work_folder>/times``), reusing a stage only if one of its attempts finished, then
-    writes the run table to a fresh ``<work_folder>/runs/attempt-<id>`` folder and switches
-    catalog table ``runs_table`` to it. Earlier attempts stay on disk for the operator to remove.
+    """Rerunnable ingest, equal to ``build_execution_tables`` on the same inputs.
+
+    Stages the first-image raw rows and the typed manifest below ``work_folder``, in folders named
+    for the state of their input files, and reuses a stage only if one of its attempts finished. Then
+    writes the run table to a fresh folder and points ``runs_table`` to it. Earlier attempts stay on
+    disk for the operator to remove.
     """
     require_inputs(spark, measurements_root, manifest_path)
-    base = work_folder.rstrip("/")
+    raw_folder, times_folder = stage_folders(spark, measurements_root, manifest_path, work_folder, pattern)
     raw = _stage(
         spark,
-        f"{base}/raw",
-        lambda: ingest.first_image_rows(measurements.read_measurements(spark, measurements_root, pattern, RAW_TYPES)),
+        raw_folder,
+        lambda: ingest.first_image_rows(
+            measurements.read_measurements(spark, measurements_root, pattern, keep=ingest.needed_for_runs)
+        ),
     )
     times = _stage(
-        spark, f"{base}/times", lambda: ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
+        spark, times_folder, lambda: ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
     )
-    target = new_attempt(f"{base}/runs")
+    target = new_attempt(f"{work_folder.rstrip('/')}/runs")
     with storage.parquet_micros(spark):
         ingest.build_run_rows(raw, times).write.parquet(target)
     return publish_table(spark, runs_table, target)
@@ -205,6 +216,5 @@ __all__ = [
     "build_runs_from_archives",
     "resume_build_runs",
     "run_rows",
-    "runs_from_archive_frame",
     "stall_report_from_files",
 ]

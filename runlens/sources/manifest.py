@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.sources.files import hadoop_fs
+
 MANIFEST_SCHEMA = "filepath string, birth_time string, mod_time string, change_time string"
 
 
 def read_file_times(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless manifest: one line per file, four text fields kept as written.
 
-    A line with another number of fields fails the job (``FAILFAST``) instead of being dropped.
+    A line with another number of fields fails the job, also where a query needs only some of the
+    fields: each field is taken from the whole parsed line.
     """
-    return (
-        spark.read.schema(MANIFEST_SCHEMA)
-        .option("header", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    # Missing fields are NULL and empty ones are not, as no field is read as NULL.
+    line = F.from_csv("value", f"{MANIFEST_SCHEMA}, further string", {"nullValue": "\0", **keep})
+    is_whole = F.col("line.change_time").isNotNull() & F.col("line.further").isNull()
+    error = F.raise_error(F.concat(F.lit("manifest line with another number of fields than four: "), F.col("value")))
+    names = [field.split()[0] for field in MANIFEST_SCHEMA.split(", ")]
+    parsed = lines.select("value", line.alias("line"))
+    return parsed.select(*[F.when(is_whole, F.nullif(f"line.{n}", F.lit(""))).otherwise(error).alias(n) for n in names])
 
 
 def scan_file_times(spark: SparkSession, root: str, name: str = "Image.csv") -> DataFrame:
@@ -37,8 +41,11 @@ def scan_file_times(spark: SparkSession, root: str, name: str = "Image.csv") ->
         .load(root)
         .select("path", "modificationTime")
     )
-    base = root.rstrip("/")
-    relative = F.regexp_extract(F.col("path"), r"^(?:file:)?/*" + _escape_root(base) + r"/(.*)$", 1)
+    fs, folder = hadoop_fs(spark, root)
+    # Both sides as the file system names them, so that relative and unqualified roots match.
+    base = str(fs.getFileStatus(folder).getPath().toUri().getPath()).rstrip("/")
+    full = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.substring(full, len(base) + 2, 1 << 30)
     return listing.select(
         F.concat(F.lit("./"), relative).alias("filepath"),
         F.lit(None).cast("string").alias("birth_time"),
@@ -46,9 +53,3 @@ def scan_file_times(spark: SparkSession, root: str, name: str = "Image.csv") ->
         F.lit(None).cast("string").alias("change_time"),
     )
 
-
-def _escape_root(root: str) -> str:
-    import re
-
-    stripped = re.sub(r"^(?:file:)?/*", "", root)
-    return re.escape(stripped)

@@ -2,28 +2,26 @@
 
 Files written by different pipeline versions carry different headers: modules in another order,
 measurements before or after the modules, modules missing. Spark's CSV reader binds values by
-position, which would silently put one module's seconds under another's name. So each file is
-read whole, as one text row, and every value is bound to the column its own header names:
-
-1. A small first pass aggregates every header field and data value by column name, giving the
-   union of columns and their types; only one row per distinct column name reaches the driver.
-2. Each data line is split with ``from_csv`` (quoting handled by Spark) and every output column
-   takes the value at the position its name has in that file's header; absent columns are NULL.
-
-Both steps are built-in expressions, so parsing runs in the JVM with no Python per row. Per-site
-files are small, which is what whole-file reading suits. Archives are the exception: gzip and tar
-need Python, so ``archive_texts`` unpacks members in memory inside ``mapInPandas`` tasks, one
-archive at a time, and never writes them to disk.
+position, which would silently put one module's seconds under another's name. So each file is read
+whole, as one text row, and parsed once with Python's CSV reader, which knows doubled quotes and
+line breaks inside quotes. Every value goes to the column its own header names, in Arrow columns. A
+first small pass over the header records gives the union of columns.
+
+Per-site files are small, which is what whole-file reading suits. ``archive_texts`` unpacks archive
+members in memory, a bounded number at a time, and never writes them to disk.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
+import sys
 import tarfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +29,18 @@ from pyspark.sql import types as T
 from runlens.functions.columns import MODULE_PREFIX
 
 TEXT_SCHEMA = "path string, body string"
-_LONG = T.LongType()
-_DOUBLE = T.DoubleType()
-_STRING = T.StringType()
+#: Columns that hold whole numbers or text, by the beginning of their name; all others are double.
+INTEGER_NAMES = ("ImageNumber", "Metadata_Site", "Count_")
+TEXT_NAMES = ("Metadata_", "FileName_", "PathName_", "URL_")
+#: Characters of archive members that a task holds before passing them on.
+CHUNK_CHARACTERS = 1 << 24
 
 
-def _split_lines(body):
-    return F.split(body, r"\r?\n")
+def column_type(name: str) -> str:
+    """The type of a measurement column, from its name alone, so that it never depends on the data."""
+    if name.startswith(INTEGER_NAMES):
+        return "bigint"
+    return "string" if name.startswith(TEXT_NAMES) else "double"
 
 
 def column_order(positions: Mapping[str, int], prefix: str = MODULE_PREFIX) -> list[str]:
@@ -56,136 +59,78 @@ def column_order(positions: Mapping[str, int], prefix: str = MODULE_PREFIX) -> l
     return sorted(positions, key=rank)
 
 
-def _as_array(line, width: int):
-    """The fields of one CSV line as an array of strings (read them through ``_field``).
-
-    A line without a quote character is split on commas, which is exactly how a CSV parser reads
-    it; only quoted lines go through ``from_csv`` (``width`` fields), which handles quoting.
-    """
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    quoted = F.array(*[parsed[f"c{i}"] for i in range(width)])
-    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ","))
+def _records(body: str) -> Iterator[list[str]]:
+    """The records of a CSV text, header first, without blank lines."""
+    csv.field_size_limit(sys.maxsize)
+    for record in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline=""), strict=True):
+        if len(record) > 1 or record and record[0].strip():
+            yield record
 
 
-def _field(value):
-    """A parsed field with the empty string read as NULL."""
-    return F.nullif(value, F.lit(""))
+def header_names(texts: DataFrame) -> dict[str, int]:
+    """Every header name with its first position. One row per name and task is aggregated."""
 
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first: dict[str, int] = {}
+        for batch in batches:
+            for body in batch["body"]:
+                for i, name in enumerate(next(_records(body or ""), [])):
+                    first[name] = min(i, first.get(name, i))
+        if first:
+            yield pd.DataFrame({"name": list(first), "position": list(first.values())})
 
-def _data_lines(texts: DataFrame, width: int) -> DataFrame:
-    """One row per non-empty data line: ``path``, the file's ``_header`` and the line's ``_values``."""
-    lines = _split_lines(F.col("body"))
-    per_file = texts.select(
-        F.col("path"),
-        _as_array(lines[0], width).alias("_header"),
-        F.slice(lines, 2, F.greatest(F.size(lines) - F.lit(1), F.lit(1))).alias("_lines"),
-    )
-    rows = per_file.select("path", "_header", F.explode("_lines").alias("_line")).where(
-        F.length(F.trim(F.col("_line"))) > 0
-    )
-    return rows.select("path", "_header", _as_array(F.col("_line"), width).alias("_values"))
+    found = texts.select("body").mapInPandas(names, "name string, position int")
+    return {r.name: r.position for r in found.groupBy("name").agg(F.min("position").alias("position")).collect() if r.name.strip()}
 
 
-def _first_line(body):
-    """The header line of a file text, without splitting the rest of the text."""
-    return F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "")
-
-
-def header_width(texts: DataFrame) -> int:
-    """An upper bound on the fields of any header line (commas + 1), from one aggregate row."""
-    width = texts.agg(F.max(F.size(F.split(_first_line(F.col("body")), ",")))).first()[0]
-    return max(1, int(width or 1))
-
-
-def discover_columns(
-    texts: DataFrame, width: int, prefix: str = MODULE_PREFIX, fixed: Sequence[str] = ()
-) -> dict[str, tuple]:
-    """Every header name with its first position and inferred type, in one aggregation.
-
-    Each header field becomes a (name, position) cell, and each data value of a column whose type
-    must be inferred a (name, position, value) cell: module timings are always double and the
-    ``fixed`` names have types the caller gives, so their values are dropped before the shuffle.
-    Cells are aggregated per name (partial aggregation, so the shuffle carries one row per name and
-    task) and only one row per distinct column name reaches the driver, however many files or
-    header variants there are. A column whose values are all integers (or empty) is bigint, all
-    numbers (``NaN`` included) double, otherwise string.
-    """
-    headers = texts.select(F.posexplode(_as_array(_first_line(F.col("body")), width)).alias("_pos", "_name")).select(
-        "_name", "_pos", F.lit(None).cast("string").alias("_value")
-    )
-    name = F.col("_cell.n")
-    inferred = ~name.startswith(prefix)
-    if fixed:
-        inferred = inferred & ~name.isin(list(fixed))
-    values = (
-        _data_lines(texts, width)
-        .select(
-            F.posexplode(F.arrays_zip(F.col("_header").alias("n"), F.col("_values").alias("v"))).alias("_pos", "_cell")
-        )
-        .where(inferred)
-        .select(name.alias("_name"), "_pos", _field(F.col("_cell.v")).alias("_value"))
-    )
-    v = F.col("_value")
-    found = (
-        headers.unionByName(values)
-        .where(F.col("_name").isNotNull() & (F.length(F.trim("_name")) > 0))
-        .groupBy("_name")
-        .agg(
-            F.min("_pos").alias("_first"),
-            F.bool_and(v.isNull() | v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias("_int"),
-            F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("_num"),
-        )
-        .collect()
-    )
-    skip = set(fixed)
-    out = {}
-    for row in found:
-        name = row["_name"]
-        if name.startswith(prefix):
-            dtype = _DOUBLE
-        elif name in skip:
-            dtype = None
-        elif row["_int"] in (True, None):
-            dtype = _LONG
-        elif row["_num"]:
-            dtype = _DOUBLE
-        else:
-            dtype = _STRING
-        out[name] = (row["_first"], dtype)
-    return out
+def _converted(values: list[str | None], kind: str, name: str, path: str) -> list:
+    convert = {"bigint": int, "double": float}.get(kind, str)
+    try:
+        return [convert(v) if v else None for v in values]
+    except ValueError as error:
+        raise ValueError(f"column {name} of {path}: {error}; pass its type if it isn't {kind}") from error
 
 
 def parse_measurement_texts(
     texts: DataFrame,
     types: Mapping[str, T.DataType | str] | None = None,
     prefix: str = MODULE_PREFIX,
+    keep: Callable[[str], bool] | None = None,
 ) -> DataFrame:
-    """Parse whole CSV files (``path, body``; header line first) into one row per data line.
+    """Parse whole CSV files (``path, body``; header first) into one row per data record.
 
-    Output columns are the union of all header names (see ``column_order``) plus ``filename``
-    (the file's ``path``). A column a file lacks is NULL, an empty field is NULL and ``NaN`` is NaN.
-    ``types`` fixes column types; the others are inferred (``discover_columns``), and columns with
-    given types are not inferred. Repeated data lines stay repeated. Two small jobs run first
-    (header width, then columns and types); the returned DataFrame is lazy.
+    Output columns are the union of all header names (see ``column_order``), or those for which
+    ``keep`` holds, plus ``filename`` (the file's ``path``). A column a file lacks is NULL, an empty
+    field is NULL and ``NaN`` is NaN. Types follow from names (``column_type``) unless ``types`` gives
+    them. A value that its type can't hold fails the job, as does a record longer than its header.
+    Repeated records stay repeated. One small job over the headers runs first; the rest is lazy.
     """
-    width = header_width(texts)
-    given = {k: (T.DataType.fromDDL(v) if isinstance(v, str) else v) for k, v in (types or {}).items()}
-    found = discover_columns(texts, width, prefix, fixed=list(given))
-    columns = [c for c in column_order({n: p for n, (p, _) in found.items()}, prefix) if c != "filename"]
-    rows = _data_lines(texts, width)
-    out = []
-    for c in columns:
-        dtype = given.get(c) or found[c][1]
-        position = (F.array_position(F.col("_header"), F.lit(c)) - F.lit(1)).cast("int")
-        v = _field(F.get(F.col("_values"), position))
-        if isinstance(dtype, T.StringType):
-            out.append(v.alias(c))
-        elif isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-            out.append(F.trim(v).try_cast(dtype).alias(c))
-        else:
-            out.append(v.try_cast(dtype).alias(c))
-    return rows.select(*out, F.col("path").alias("filename"))
+    given = {k: (T.DataType.fromDDL(v) if isinstance(v, str) else v).simpleString() for k, v in (types or {}).items()}
+    columns = [c for c in column_order(header_names(texts), prefix) if c != "filename" and (keep is None or keep(c))]
+    wanted = {c: given.get(c, column_type(c)) for c in columns}
+    read_as = {c: kind if kind in ("bigint", "double") else "string" for c, kind in wanted.items()}
+    arrow = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+    layout = pa.schema([(c, arrow[kind]) for c, kind in read_as.items()] + [("filename", pa.string())])
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values: dict[str, list] = {name: [] for name in layout.names}
+            for path, body in zip(batch["path"].to_pylist(), batch["body"].to_pylist()):
+                header, *records = list(_records(body or "")) or [[]]
+                if any(len(record) > len(header) for record in records):
+                    raise ValueError(f"{path} has a record with more fields than its header")
+                place = {name: i for i, name in reversed(list(enumerate(header)))}
+                for name, kind in read_as.items():
+                    i = place.get(name, len(header))
+                    own = [record[i] if i < len(record) else None for record in records]
+                    values[name] += _converted(own, kind, name, path)
+                values["filename"] += [path] * len(records)
+            yield pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) for f in layout], schema=layout)
+
+    schema = T.StructType([T.StructField(c, T.DataType.fromDDL(kind)) for c, kind in read_as.items()]).add("filename", "string")
+    rows = texts.select("path", "body").mapInArrow(parsed, schema)
+    casts = {c: rows[f"`{c}`"].cast(kind) for c, kind in wanted.items() if kind != read_as[c]}
+    return rows.withColumns(casts) if casts else rows
 
 
 def _pattern_regex(pattern: str) -> str:
@@ -230,19 +175,20 @@ def read_measurements(
     root: str,
     pattern: str = "extracted_data/*/Image.csv",
     types: Mapping[str, T.DataType | str] | None = None,
+    keep: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """Read every measurement file matching ``pattern`` below ``root`` (one directory level per
     ``*``; deeper files and other names are not read) into the wide raw table.
 
-    Header discovery, type inference and parsing each pass over the texts. Opening many small
-    files is the expensive part, so the texts are read once and checkpointed to the shared
-    checkpoint folder (a few large files), and the passes read that.
+    ``keep`` picks columns by name; the others are never converted. Opening many small files is the
+    expensive part, so the texts are read once and checkpointed to the shared checkpoint folder (a
+    few large files), and the header pass and the parser read that.
     """
     from runlens.session import checkpoint_dir
 
     checkpoint_dir(spark)
     texts = read_text_files(spark, root, pattern).checkpoint(eager=True)
-    return parse_measurement_texts(texts, types)
+    return parse_measurement_texts(texts, types, keep=keep)
 
 
 # Members named ``<directory>/Image.csv``, optionally with a leading ``./``.
@@ -253,7 +199,7 @@ def _members(batches: Iterator[pd.DataFrame], pattern: str, prefix: str) -> Iter
     wanted = re.compile(pattern)
     for batch in batches:
         for content in batch["content"]:
-            out_paths, out_bodies = [], []
+            out_paths, out_bodies, held = [], [], 0
             with tarfile.open(fileobj=io.BytesIO(bytes(content)), mode="r:*") as archive:
                 for member in archive:
                     match = wanted.match(member.name)
@@ -264,6 +210,10 @@ def _members(batches: Iterator[pd.DataFrame], pattern: str, prefix: str) -> Iter
                         continue
                     out_paths.append(prefix + match.group(1))
                     out_bodies.append(data.read().decode("utf-8"))
+                    held += len(out_bodies[-1])
+                    if held >= CHUNK_CHARACTERS:
+                        yield pd.DataFrame({"path": out_paths, "body": out_bodies})
+                        out_paths, out_bodies, held = [], [], 0
             if out_paths:
                 yield pd.DataFrame({"path": out_paths, "body": out_bodies})
 
@@ -285,6 +235,7 @@ def read_archive(
     paths: str | Sequence[str],
     types: Mapping[str, T.DataType | str] | None = None,
     prefix: str = "extracted_data/",
+    keep: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """Read the measurement CSV members of ``.tar.gz`` archives into the wide raw table.
 
@@ -294,11 +245,14 @@ def read_archive(
     Parquet file, so a large archive is parsed by many tasks without a shuffle.
     """
     archives = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
-    return parse_archive_frame(archives, types, prefix)
+    return parse_archive_frame(archives, types, prefix, keep)
 
 
 def parse_archive_frame(
-    archives: DataFrame, types: Mapping[str, T.DataType | str] | None = None, prefix: str = "extracted_data/"
+    archives: DataFrame,
+    types: Mapping[str, T.DataType | str] | None = None,
+    prefix: str = "extracted_data/",
+    keep: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """``read_archive`` for archives already listed as a ``binaryFile``-shaped DataFrame."""
     from runlens.session import work_dir
@@ -306,4 +260,4 @@ def parse_archive_frame(
     spark = archives.sparkSession
     folder = work_dir(spark, "archive-texts")
     archive_texts(archives, prefix=prefix).write.parquet(folder)
-    return parse_measurement_texts(spark.read.parquet(folder), types)
+    return parse_measurement_texts(spark.read.parquet(folder), types, keep=keep)

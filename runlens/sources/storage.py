@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
@@ -43,8 +45,12 @@ def parquet_micros(spark: SparkSession):
 
 def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, replacing earlier output, optionally one folder per
-    value of ``partition_by``; return the written data read back with ``df``'s columns and types."""
-    writer = df.write.mode("overwrite")
+    value of ``partition_by``; return the written data read back with ``df``'s columns and types.
+
+    A folder name can't tell empty text from NULL, so empty text in a partition column fails."""
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, StringType)]
+    refused = {c: F.when(df[c] == "", F.raise_error(F.lit(f"empty text in partition column {c}"))).otherwise(df[c]) for c in texts}
+    writer = (df.withColumns(refused) if refused else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with parquet_micros(df.sparkSession):
@@ -54,18 +60,19 @@ def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
+#: Spaces around text are part of it.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as comma-separated text with a header line per file, replacing earlier output.
 
-    NULL is an empty field, timestamps are ``yyyy-MM-dd HH:mm:ss`` plus a UTC offset and doubles
+    NULL is an empty field and empty text is ``""``, timestamps are ``yyyy-MM-dd HH:mm:ss`` plus a UTC offset and doubles
     are written in their shortest round-trip form. Returns the files read back with ``df``'s schema.
     """
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .options(header=True, timestampFormat=CSV_TIMESTAMP_FORMAT, escape='"', **_KEEP_SPACES)
         .csv(path)
     )
     return read_csv_export(df.sparkSession, path, df.schema)
@@ -78,7 +85,8 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
+        .options(mode="FAILFAST", escape='"', multiLine=True, **_KEEP_SPACES)
+        .option("nullValue", "\0")  # what an empty field is read as, so that "" stays empty text
         .csv(path)
     )
 

@@ -1,10 +1,10 @@
 """Incremental ingest and a continuously updated hourly report, on Structured Streaming.
 
 ``start_run_ingest`` watches a measurement folder. Each micro-batch parses the files that arrived
-(values bound by header name, as in the batch reader), keeps first-image rows, joins them to the
-manifest read at that moment and writes the batch's run rows to a fresh attempt folder below
-``<table>/epoch=<batch id>``. The file source records which files each batch took in the
-checkpoint; a batch replayed after a crash writes a second attempt of the same epoch, and
+(values bound by header name, as in the batch reader), keeps first-image rows and writes them to a
+fresh attempt folder below ``<table>/epoch=<batch id>``. Completion times are joined when the table
+is read: a file may arrive before its manifest line. The file source records which files each batch
+took in the checkpoint; a batch replayed after a crash writes a second attempt of the same epoch, and
 ``read_streamed_runs`` reads exactly one finished attempt per epoch, so every file lands exactly
 once across stops and restarts. Batches may carry different module columns; their Parquet schemas
 are merged, so a module a batch lacked reads as NULL.
@@ -27,19 +27,20 @@ from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements
 from runlens.sources.files import finished_attempts, new_attempt, one_attempt_per_epoch
 
-RAW_TYPES = {"ImageNumber": "bigint"}
+#: The file source forgets, and then skips, files this much older than the newest one. Copies may
+#: keep their old times, so nothing is ever too old.
+MAX_FILE_AGE = "36500d"
 
 
-def _ingest_batch(spark: SparkSession, manifest_path: str, table_path: str, depth: int):
+def _ingest_batch(table_path: str, depth: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = F.split(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), "/")
-        # Header discovery and parsing both read the batch: keep its texts for the two passes.
+        # The header pass and the parser both read the batch: keep its texts for the two.
         texts = batch.select(F.array_join(F.slice(parts, -depth, depth), "/").alias("path"), "body").persist()
         try:
-            raw = measurements.parse_measurement_texts(texts, RAW_TYPES)
-            times = ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
-            rows = ingest.build_run_rows(raw, times)
-            rows.write.parquet(new_attempt(f"{table_path.rstrip('/')}/epoch={batch_id}"))
+            raw = measurements.parse_measurement_texts(texts, keep=ingest.needed_for_runs)
+            if "ImageNumber" in raw.columns:  # else no file of the batch has a record
+                ingest.site_rows(raw).write.parquet(new_attempt(f"{table_path.rstrip('/')}/epoch={batch_id}"))
         finally:
             texts.unpersist()
 
@@ -49,41 +50,40 @@ def _ingest_batch(spark: SparkSession, manifest_path: str, table_path: str, dept
 def start_run_ingest(
     spark: SparkSession,
     root: str,
-    manifest_path: str,
     table_path: str,
     checkpoint_path: str,
     pattern: str = "extracted_data/*/Image.csv",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start appending run rows for measurement files arriving under ``<root>/<pattern>``.
+    """Start appending the rows of measurement files arriving under ``<root>/<pattern>``.
 
     ``available_now`` processes what is there and stops (a scheduled incremental run); otherwise
     the query keeps watching the folder.
     """
     depth = len([p for p in pattern.split("/") if p])
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{root.rstrip('/')}/{pattern}").select(
         F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")
     )
-    writer = files.writeStream.foreachBatch(_ingest_batch(spark, manifest_path, table_path, depth)).option(
+    writer = files.writeStream.foreachBatch(_ingest_batch(table_path, depth)).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_streamed_runs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The run table appended by ``start_run_ingest``: one finished attempt of every batch,
-    schemas merged."""
+def read_streamed_runs(spark: SparkSession, table_path: str, manifest_path: str) -> DataFrame:
+    """The run table of all sites ingested by ``start_run_ingest`` (one finished attempt of every
+    batch, schemas merged), with the completion times that the manifest holds now."""
     chosen = one_attempt_per_epoch(finished_attempts(spark, f"{table_path.rstrip('/')}/epoch=*/attempt-*"))
     if not chosen:
         raise FileNotFoundError(f"no finished batch below {table_path}")
     rows = spark.read.option("mergeSchema", True).parquet(*[chosen[k] for k in sorted(chosen)])
-    timing = sorted(c for c in rows.columns if c not in ingest.RUN_KEYS + ingest.TIME_COLUMNS)
-    return rows.select(*ingest.RUN_KEYS, *ingest.TIME_COLUMNS, *timing)
+    sites = rows.select(*ingest.RUN_KEYS, *sorted(c for c in rows.columns if c not in ingest.RUN_KEYS))
+    return ingest.timed_rows(sites, ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path)))
 
 
 def hourly_state(runs: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def start_hourly_throughput(
 ) -> StreamingQuery:
     """Keep the hourly throughput report at ``report_path`` current while run rows arrive as
     Parquet files under ``source_path``. State survives restarts through the checkpoint."""
-    stream = spark.readStream.schema(schema).parquet(source_path)
+    stream = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(source_path)
     report = hourly_report(hourly_state(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

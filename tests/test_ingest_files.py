@@ -225,17 +225,18 @@ def test_build_execution_tables_stores_and_exports(spark, tree, scratch):
 def test_resume_discards_incomplete_stage(spark, tree, scratch):
     root, manifest = tree
     work = os.path.join(scratch, "work")
-    cut_off = os.path.join(work, "raw", "attempt-cut-off")
+    stage, _ = build.stage_folders(spark, root, manifest, work, "extracted_data/*/Image.csv")
+    cut_off = os.path.join(stage, "attempt-cut-off")
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(cut_off)
     runs = build.resume_build_runs(spark, root, manifest, work, runs_table="t_resumed")
     expected = build.run_rows(measurements.read_measurements(spark, root), manifest_source.read_file_times(spark, manifest))
     assert sorted(map(str, runs.collect())) == sorted(map(str, expected.collect()))
-    finished = build.complete_attempt(spark, os.path.join(work, "raw"))
+    finished = build.complete_attempt(spark, stage)
     assert finished is not None and "attempt-cut-off" not in finished
     first_count = runs.count()
     again = build.resume_build_runs(spark, root, manifest, work, runs_table="t_resumed")
     assert again.count() == first_count
-    assert build.complete_attempt(spark, os.path.join(work, "raw")) == finished
+    assert build.complete_attempt(spark, stage) == finished
     assert len(os.listdir(os.path.join(work, "runs"))) == 2
 
 
@@ -273,7 +274,7 @@ def test_manifest_copies_multiply_rows(spark):
     }
 
 
-def test_given_types_skip_inference(spark):
+def test_types_follow_names_unless_given(spark):
     # Made-up file texts: one column mixes numbers and text, one is always empty.
     texts = spark.createDataFrame(
         [
@@ -282,11 +283,13 @@ def test_given_types_skip_inference(spark):
         ],
         measurements.TEXT_SCHEMA,
     )
-    inferred = measurements.parse_measurement_texts(texts)
-    assert dict(inferred.dtypes) == {
-        "ImageNumber": "bigint", "ExecutionTime_01Load": "double", "Empty": "bigint", "Tag": "string",
+    named = measurements.parse_measurement_texts(texts)
+    assert dict(named.dtypes) == {
+        "ImageNumber": "bigint", "ExecutionTime_01Load": "double", "Empty": "double", "Tag": "double",
         "filename": "string",
     }
+    with pytest.raises(PySparkException, match="column Tag of a/Image.csv"):
+        named.collect()
     given = measurements.parse_measurement_texts(texts, {"Tag": "string", "ImageNumber": "int", "Empty": "string"})
     assert dict(given.dtypes)["ImageNumber"] == "int" and dict(given.dtypes)["Empty"] == "string"
     rows = sorted(tuple(r) for r in given.select("filename", "ImageNumber", "Tag", "ExecutionTime_01Load").collect())

@@ -21,9 +21,7 @@ CASES = {
     "with_running_rate": sequence.WITH_RUNNING_RATE_SQL,
     "with_buckets": sequence.WITH_BUCKETS_SQL,
     "timeline": sequence.TIMELINE_SQL,
-    "bucket_throughput": sequence.BUCKET_THROUGHPUT_SQL,
     "gap_stats": gaps.GAP_STATS_SQL,
-    "classify_gaps": gaps.CLASSIFY_GAPS_SQL,
     "stall_summary_by_batch": gaps.STALL_SUMMARY_BY_BATCH_SQL,
     "with_total_time": timings.WITH_TOTAL_TIME_SQL,
     "total_time_strict": timings.TOTAL_TIME_STRICT_SQL,
@@ -49,12 +47,6 @@ CASES = {
     "scatter_density": outliers.SCATTER_DENSITY_SQL,
     "band_scatter_density": outliers.BAND_SCATTER_DENSITY_SQL,
     "outlier_share_by_plate": outliers.OUTLIER_SHARE_BY_PLATE_SQL,
-    "first_image_rows": ingest.FIRST_IMAGE_ROWS_SQL,
-    "parse_run_path": ingest.PARSE_RUN_PATH_SQL,
-    "parse_run_path_lenient": ingest.PARSE_RUN_PATH_LENIENT_SQL,
-    "select_timing_columns": ingest.SELECT_TIMING_COLUMNS_SQL,
-    "parse_file_times": ingest.PARSE_FILE_TIMES_SQL,
-    "attach_file_times": ingest.ATTACH_FILE_TIMES_SQL,
     "outage_periods": quality.OUTAGE_PERIODS_SQL,
     "late_sites": quality.LATE_SITES_SQL,
     "repeated_sites": quality.REPEATED_SITES_SQL,

@@ -58,10 +58,10 @@ def test_stream_ingest_exactly_once_across_restarts(spark, scratch):
     table, checkpoint = os.path.join(scratch, "runs"), os.path.join(scratch, "checkpoint")
     for wave in (names[:3], names[3:]):
         write_tree(root, {n: FILES[n] for n in wave})
-        streaming.start_run_ingest(spark, root, manifest, table, checkpoint).awaitTermination()
+        streaming.start_run_ingest(spark, root, table, checkpoint).awaitTermination()
     # A restart with no new file adds nothing.
-    streaming.start_run_ingest(spark, root, manifest, table, checkpoint).awaitTermination()
-    got = streaming.read_streamed_runs(spark, table)
+    streaming.start_run_ingest(spark, root, table, checkpoint).awaitTermination()
+    got = streaming.read_streamed_runs(spark, table, manifest)
     assert got.count() == 6
     assert got.where(F.col("dirname") == "20240101-Exp1-main-P1-A01-1").count() == 2
 
@@ -80,13 +80,15 @@ def test_replayed_batch_is_read_once(spark, scratch):
     from runlens.sources.files import new_attempt
 
     rows = eight_sites(spark)
-    table = os.path.join(scratch, "runs")
+    table, manifest = os.path.join(scratch, "runs"), os.path.join(scratch, "manifest.csv")
+    write_manifest(manifest, MANIFEST)
+    rows = rows.drop("wall_clock_time", "wall_clock_timestamp")
     rows.write.parquet(new_attempt(os.path.join(table, "epoch=0")))
     rows.write.parquet(new_attempt(os.path.join(table, "epoch=0")))  # the same batch, replayed
     rows.limit(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         new_attempt(os.path.join(table, "epoch=1"))
     )  # cut off before it finished
-    assert streaming.read_streamed_runs(spark, table).count() == 8
+    assert streaming.read_streamed_runs(spark, table, manifest).count() == 8
 
 
 def test_csv_times_carry_an_offset(spark, scratch):
