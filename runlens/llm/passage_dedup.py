@@ -14,7 +14,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,7 +44,7 @@ def run_hashes(words: np.ndarray, n: int, prime: np.uint64) -> np.ndarray:
     return _mixed(total)
 
 
-class Windows:
+class WordWindows:
     """The windows of some documents: ``row`` and ``place`` tell where each begins."""
 
     def __init__(self, texts: list[list[bytes]], window: int) -> None:
@@ -98,7 +98,7 @@ def _sketched(window: int) -> Callable:
         seen: list[np.ndarray] = []
         for batch in batches:
             for _, texts in _chunks(batch["text"]):
-                found = Windows(texts, window)
+                found = WordWindows(texts, window)
                 anchors = found.anchors()
                 # Neighbouring windows share one occurrence of their anchor.
                 new = np.ones(len(anchors), bool)
@@ -140,28 +140,51 @@ def repeated_counters(docs: DataFrame, window: int) -> np.ndarray:
     return bits
 
 
-def _suspects(docs: DataFrame, window: int, repeated) -> DataFrame:
-    """Every window that may repeat: ``key``, ``more`` (half of a second key, and its place), document."""
+def _suspects(docs: DataFrame, window: int, repeated, *, is_settled: bool) -> DataFrame:
+    """The windows that may repeat, in two parts.
 
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Where a task's own texts hold a window in several documents, all but the first of them are
+    settled: they lose it. The others are open, so that each task asks about a window for one
+    document only, however many hold it. Settled windows come as ``order_id, text_key, places``. Open
+    ones come as ``key``, ``more`` (half of a second key, and the place), ``order_id, text_key``.
+    """
+
+    def found_in(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         bits = repeated.value
         for batch in batches:
             ids, text_keys = batch["order_id"].to_numpy(), batch["text_key"].to_numpy()
             for start, texts in _chunks(batch["text"]):
-                found = Windows(texts, window)
+                found = WordWindows(texts, window)
                 passed = np.ones(len(found.row), bool)
                 for counter in _counters(found.anchors()):
                     passed &= (bits[counter >> np.uint32(3)] >> (counter & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
                 first, second = found.keys()
                 row = start + found.row[passed]
                 more = (second[passed] & np.uint64(0xFFFFFFFF00000000)) | found.place[passed].astype(np.uint64)
-                yield pd.DataFrame(
-                    {"key": first[passed].view(np.int64), "more": more.view(np.int64), "order_id": ids[row], "text_key": text_keys[row]}
-                )
+                yield first[passed].view(np.int64), more.view(np.int64), ids[row], text_keys[row]
 
-    return docs.mapInPandas(suspects, "key long, more long, order_id long, text_key long").withColumn(
-        "check", F.shiftright("more", 32)
-    )
+    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(found_in(batches))
+        if not parts:
+            return
+        key, more, ids, text_keys = map(np.concatenate, zip(*parts))
+        del parts
+        order = np.lexsort((ids, more >> 32, key))
+        same = np.r_[False, (np.diff(key[order]) == 0) & (np.diff(more[order] >> 32) == 0)]
+        group_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+        settled = np.zeros(len(order), bool)
+        settled[order] = ids[order] > ids[order][group_start]
+        if not is_settled:
+            left = ~settled
+            yield pd.DataFrame({"key": key[left], "more": more[left], "order_id": ids[left], "text_key": text_keys[left]})
+        elif settled.any():
+            place = (more[settled] & 0xFFFFFFFF).astype(np.int32)
+            frame = pd.DataFrame({"order_id": ids[settled], "text_key": text_keys[settled], "places": place})
+            yield frame.groupby(["order_id", "text_key"], as_index=False)["places"].agg(list)
+
+    if is_settled:
+        return docs.mapInPandas(suspects, "order_id long, text_key long, places array<int>")
+    return docs.mapInPandas(suspects, "key long, more long, order_id long, text_key long")
 
 
 def kept_words(words: list[bytes], places: np.ndarray | None, window: int) -> list[bytes]:
@@ -193,20 +216,17 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
         "text",
     )
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_counters(rows, window))
-    suspects = _suspects(rows.drop("doc_id"), window, repeated)
-    firsts = (
-        suspects.groupBy("key", "check")
-        .agg(F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    places = (
-        suspects.join(firsts, ["key", "check"])
+    texts = rows.drop("doc_id")
+    known = _suspects(texts, window, repeated, is_settled=True)
+    same_window = Window.partitionBy("key", F.shiftright("more", 32))  # a row or few from each task
+    later = (
+        _suspects(texts, window, repeated, is_settled=False)
+        .withColumn("first_id", F.min("order_id").over(same_window))
         .where("order_id > first_id")
-        .select("order_id", "text_key", F.col("more").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("place"))
         .groupBy("order_id", "text_key")
-        .agg(F.collect_set("place").alias("places"))  # at most a document's words
+        .agg(F.collect_set(F.col("more").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("places"))
     )
+    places = known.union(later).groupBy("order_id", "text_key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
