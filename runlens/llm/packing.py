@@ -28,7 +28,7 @@ SHARD_PIECES = 8192
 ISLANDS, EPOCHS = 2, 2
 POPULATION, CHILDREN = 4, 12
 #: Encoded words that a worker remembers; it forgets all of them when there are more.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordEncoder:
@@ -65,7 +65,7 @@ class WordEncoder:
         others = [part for part in new if not part.isalpha()]
         # Words of letters are encoded in one text, which is several times faster, and told apart
         # by the tokens that end a word. A few letters break a word when they are normalised.
-        ids = np.array(self._tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
         if len(ends) == len(letters):
             packed = ids.tobytes()
