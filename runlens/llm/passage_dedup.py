@@ -230,17 +230,18 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n_words, kept = [], []
+            n_words, n_removed, texts = [], [], []
             for text, places in zip(batch["text"], batch["places"]):
                 words = (text or "").encode().split()
+                kept = kept_words(words, places, window)
                 n_words.append(len(words))
-                kept.append(kept_words(words, places, window))
-            texts = [b" ".join(x) for x in kept]
+                n_removed.append(len(words) - len(kept))
+                texts.append(b" ".join(kept))
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": n_words,
-                    "n_removed": [n - len(x) for n, x in zip(n_words, kept)],
+                    "n_removed": n_removed,
                     "kept_sha256": [sha256(x).hexdigest() for x in texts],
                     "kept_text": [x.decode() for x in texts],
                 }
