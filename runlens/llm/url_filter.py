@@ -84,11 +84,31 @@ def _smoothed(verdict: str, shorter: Column) -> Column:
     return ((F.col(verdict) + SMOOTHING * shorter) / (F.col(f"{verdict}_after") + SMOOTHING)).alias(f"p_{verdict}")
 
 
+def _longest_runs(addresses: DataFrame) -> DataFrame:
+    """The longest run that ends at each place of an address: ``address, run``."""
+    text, place = F.concat(F.lit(START), F.col("address")), F.col("place")
+    start = F.greatest(place - LONGEST + 1, F.lit(1))
+    return addresses.select("address", text.alias("text"), F.explode(F.sequence(F.lit(2), F.char_length(text))).alias("place")).select(
+        "address", F.substring(F.col("text"), start, place - start + 1).alias("run")
+    )
+
+
 def address_scores(addresses: DataFrame, models: DataFrame) -> DataFrame:
-    """The mean log ratio per character of distinct ``addresses`` (address): ``address, score``."""
-    found = _runs(addresses, "address").join(models, "run")
-    longest = found.groupBy("address", "place").agg(F.max_by("ratio", "length").alias("ratio"))
-    return longest.groupBy("address").agg(F.avg("ratio").alias("score"))
+    """The mean log ratio per character of distinct ``addresses`` (address): ``address, score``.
+
+    Each distinct run is looked up once, by the longest of its endings that the models hold, so an
+    address sends one row per character to the join.
+    """
+    runs = _longest_runs(addresses)
+    size = F.char_length("longest")
+    endings = (
+        runs.select(F.col("run").alias("longest"))
+        .distinct()
+        .select("longest", F.explode(F.sequence(F.lit(1), size)).alias("length"))
+        .select("longest", "length", F.substring(F.col("longest"), size - F.col("length") + 1, F.col("length")).alias("run"))
+    )
+    ratios = endings.join(models, "run").groupBy(F.col("longest").alias("run")).agg(F.max_by("ratio", "length").alias("ratio"))
+    return runs.join(settled(ratios), "run").groupBy("address").agg(F.avg("ratio").alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
