@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import safe_ratio
-from runlens.operators.timings import with_elapsed, with_total_time
+from runlens.functions.columns import safe_ratio, timing_columns
+from runlens.operators.timings import aggregate_modules, module_rows, with_elapsed, with_total_time
 
 TOTAL = "total_execution_time"
 ELAPSED = "seconds_from_start"
@@ -38,6 +38,29 @@ def above_line(runs: DataFrame, slope: float = 1.0, intercept: float = 400.0) ->
     return with_position(runs).where(_is_outlier(slope, intercept))
 
 
+def explain_outliers(runs: DataFrame, slope: float = 1.0, intercept: float = 400.0) -> DataFrame:
+    """Per module, mean seconds and share of all modules' seconds in the rows above the line, against
+    the same in all other rows, untimed ones included. NULL and NaN count as 0 seconds."""
+    cols = timing_columns(runs)
+    if not cols:
+        columns = "outlier_mean_seconds double, other_mean_seconds double, outlier_share double, other_share double"
+        return runs.sparkSession.createDataFrame([], f"module_name string, {columns}")
+    marked = with_position(runs).withColumn("_slow", _is_outlier(slope, intercept))
+
+    def mean_where(test):
+        return lambda c: F.avg(F.when(test, F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))))
+
+    metrics = {"outlier_mean_seconds": mean_where(F.col("_slow")), "other_mean_seconds": mean_where(~F.col("_slow"))}
+    rows = module_rows(aggregate_modules(marked, [], metrics, cols), [], cols, metrics)
+    # All modules' means are over the same rows, so their shares are those of the sums. One row per module.
+    everything = Window.partitionBy()
+    shares = [
+        safe_ratio(F.col(f"{side}_mean_seconds"), F.sum(f"{side}_mean_seconds").over(everything)).alias(f"{side}_share")
+        for side in ("outlier", "other")
+    ]
+    return rows.select("module_name", *metrics, *shares)
+
+
 def with_residual(outliers: DataFrame, slope: float = 1.0) -> DataFrame:
     """Add ``time_difference`` = total - slope * elapsed (the intercept is not subtracted)."""
     return outliers.withColumn("time_difference", F.col(TOTAL) - F.lit(slope) * F.col(ELAPSED))

@@ -77,6 +77,40 @@ def repeated_sites(runs: DataFrame) -> DataFrame:
     return copies.join(versions, "dirname").select("dirname", "copies", "versions")
 
 
+def split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct run rows into those of directories with one version, and the contradicting rest."""
+    counts = versions.groupBy("dirname").agg(F.count(F.lit(1)).alias("versions"), F.any_value(F.struct("*")).alias("row"))
+    clean = counts.where("versions = 1").select("row.*")
+    disputed = counts.where("versions > 1").select(F.col("dirname").alias("_disputed"))
+    return clean, versions.join(disputed, F.col("dirname").eqNullSafe(F.col("_disputed")), "left_semi")
+
+
+def unsound_sites(rows: DataFrame, texts: DataFrame, times: DataFrame) -> DataFrame:
+    """Site directories that do not give exactly one timed run row, with the counts that show why.
+
+    ``rows`` are raw rows (filename, ImageNumber), ``texts`` the paths of measurement files, which may
+    hold no row, and ``times`` the typed manifest. A sound directory has one row with ImageNumber 1
+    and one manifest line. Other files are ignored.
+    """
+
+    def directory(path: str):
+        return F.regexp_extract(path, r"\Aextracted_data/([^/]+)/Image\.csv\z", 1).alias("dirname")
+
+    none = F.lit(0)
+    first = F.coalesce((F.col("ImageNumber") == 1).cast("int"), none)
+    counted = (
+        rows.select(directory("filename"), F.lit(1).alias("data"), first.alias("first"), none.alias("lines"))
+        .union(texts.select(directory("path"), none, none, none))
+        .union(times.select("dirname", none, none, F.lit(1)))
+    )
+    return (
+        counted.where("dirname != ''")
+        .groupBy("dirname")
+        .agg(F.sum("data").alias("data_rows"), F.sum("first").alias("first_images"), F.sum("lines").alias("manifest_lines"))
+        .where("first_images != 1 OR manifest_lines != 1")
+    )
+
+
 # Equivalent SQL over a ``site_runs`` DuckDB view; tests run them.
 OUTAGE_PERIODS_SQL = """
 WITH g AS (

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import day_of, hour_of_day, round2, safe_ratio
+from runlens.functions.columns import day_of, hour_of_day, round2, safe_ratio, timing_columns, total_time
 
 TIME = "wall_clock_time"
 
@@ -99,6 +99,54 @@ def daily_throughput(runs: DataFrame) -> DataFrame:
     return _throughput_by(runs, day_of(F.col(TIME)), "day", "day_start", "day_end", "images_processed")
 
 
+def sites_in_progress(runs: DataFrame) -> DataFrame:
+    """How many sites were being processed at once, per clock hour (UTC) with any in progress.
+
+    A site is in progress for its total execution time, rounded to hundredths of a second, up to its
+    completion (excluded). Untimed rows and totals that are infinite or not above 0 are left out.
+    Starts and ends are first added up per instant. An hour has 360,000 instants, so the running
+    count within an hour is bounded however many sites there are.
+    """
+    tick, hour_ticks = 100, 360_000
+    total = total_time(timing_columns(runs))
+    end = F.col("wall_clock_timestamp") * F.lit(tick)
+    spans = (
+        runs.where(F.col("wall_clock_timestamp").isNotNull() & (total < F.lit(float("inf"))))
+        .select(end.alias("end"), F.round(total * F.lit(float(tick))).cast("long").alias("ticks"))
+        .where("ticks > 0")
+        .select("end", (F.col("end") - F.col("ticks")).alias("start"))
+    )
+
+    def hour_of(instant):
+        return F.floor(instant / F.lit(hour_ticks)).cast("long")
+
+    hourly = spans.select("start", "end", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))).alias("hour"))
+    begins = F.greatest(F.col("start"), F.col("hour") * hour_ticks)
+    ends = F.least(F.col("end"), (F.col("hour") + 1) * hour_ticks)
+    changes = F.array(
+        F.struct(begins.alias("instant"), F.lit(1).alias("change"), F.lit(1).alias("site"), (ends - begins).alias("busy")),
+        F.struct(ends.alias("instant"), F.lit(-1).alias("change"), F.lit(0).alias("site"), F.lit(0).cast("long").alias("busy")),
+    )
+    instants = (
+        hourly.select("hour", F.inline(changes))
+        .groupBy("hour", "instant")
+        .agg(F.sum("change").alias("change"), F.sum("site").alias("sites"), F.sum("busy").alias("busy"))
+    )
+    running = F.sum("change").over(Window.partitionBy("hour").orderBy("instant"))
+    return (
+        instants.withColumn("in_progress", running)
+        .groupBy("hour")
+        .agg(F.sum("sites").alias("sites"), F.sum("busy").alias("busy"), F.max("in_progress").alias("max_in_progress"))
+        .select(
+            F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+            "sites",
+            (F.col("busy") / F.lit(float(tick))).alias("busy_seconds"),
+            (F.col("busy") / F.lit(float(hour_ticks))).alias("mean_in_progress"),
+            "max_in_progress",
+        )
+    )
+
+
 # Equivalent SQL over a ``site_runs`` view; tests run them on DuckDB.
 LOAD_SUMMARY_SQL = """
 SELECT count(*) AS total_records, min(wall_clock_time) AS first_processed, max(wall_clock_time) AS last_processed,

@@ -98,7 +98,7 @@ def dataset_overview(runs: DataFrame) -> DataFrame:
     )
 
 
-def _module_rows(aggregated: DataFrame, keys: Sequence[str], cols: Sequence[str], metrics: dict) -> DataFrame:
+def module_rows(aggregated: DataFrame, keys: Sequence[str], cols: Sequence[str], metrics: dict) -> DataFrame:
     """Turn a wide aggregate (``metric__i`` per module column i) into one row per key and module."""
     entries = [
         F.struct(
@@ -111,7 +111,7 @@ def _module_rows(aggregated: DataFrame, keys: Sequence[str], cols: Sequence[str]
     return aggregated.select(*keys, F.inline(F.array(*entries)))
 
 
-def _aggregate_modules(df: DataFrame, keys: Sequence, metrics: dict, cols: Sequence[str]) -> DataFrame:
+def aggregate_modules(df: DataFrame, keys: Sequence, metrics: dict, cols: Sequence[str]) -> DataFrame:
     exprs = [fn(quoted(c)).alias(f"{m}__{i}") for i, c in enumerate(cols) for m, fn in metrics.items()]
     return df.groupBy(*keys).agg(*exprs) if keys else df.agg(*exprs)
 
@@ -123,7 +123,7 @@ def module_catalog(runs: DataFrame, prefix: str = MODULE_PREFIX) -> DataFrame:
         return runs.sparkSession.createDataFrame([], "column_name string, module_name string, runs_recorded bigint")
     metrics = {"runs_recorded": F.count}
     return (
-        _module_rows(_aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
+        module_rows(aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
         .orderBy("column_name")
     )
 
@@ -139,7 +139,7 @@ def module_stats(runs: DataFrame) -> DataFrame:
         "_quantiles": lambda c: F.percentile(c, F.array(F.lit(0.5), F.lit(0.95))),
         "max_seconds": F.max,
     }
-    rows = _module_rows(_aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
+    rows = module_rows(aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
     # One row per module: the share's denominator is a window over a handful of rows.
     return rows.select(
         "module_name",
@@ -163,7 +163,7 @@ def module_stats_by_batch(runs: DataFrame) -> DataFrame:
         "median_seconds": lambda c: F.percentile(c, F.lit(0.5)),
         "max_seconds": F.max,
     }
-    rows = _module_rows(_aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
+    rows = module_rows(aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
     return rows.where(F.col("runs_recorded") > 0).select(
         "batch", "module_name", "runs_recorded", "total_seconds", "mean_seconds", "median_seconds", "max_seconds"
     )
@@ -179,7 +179,7 @@ def approx_module_stats(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
         "max_seconds": F.max,
         "_quantiles": lambda c: F.percentile_approx(c, F.array(F.lit(0.5), F.lit(0.95)), F.lit(accuracy)),
     }
-    rows = _module_rows(_aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
+    rows = module_rows(aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
     return rows.select(
         "module_name",
         "runs_recorded",
@@ -206,7 +206,7 @@ def hourly_module_time(runs: DataFrame) -> DataFrame:
     cols = timing_columns(runs)
     metrics = {"values": F.count, "total_seconds": F.sum}
     hour = hour_of_day(F.col(TIME)).alias("hour_of_day")
-    rows = _module_rows(_aggregate_modules(runs, [hour], metrics, cols), ["hour_of_day"], cols, metrics)
+    rows = module_rows(aggregate_modules(runs, [hour], metrics, cols), ["hour_of_day"], cols, metrics)
     return rows.where(F.col("values") > 0).select(
         "hour_of_day",
         "module_name",
@@ -286,7 +286,7 @@ def module_share_by_batch(runs: DataFrame) -> DataFrame:
     and module; the share's denominator is a window over one batch's handful of module rows."""
     cols = timing_columns(runs)
     metrics = {"total_seconds": F.sum}
-    rows = _module_rows(_aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
+    rows = module_rows(aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
     batch_total = F.sum("total_seconds").over(Window.partitionBy("batch"))
     return rows.where(F.col("total_seconds").isNotNull()).select(
         "batch",

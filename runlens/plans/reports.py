@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import gaps, ingest, outliers, quality, sequence, throughput, timings
+from runlens.operators import drivers, gaps, ingest, outliers, quality, sequence, throughput, timings
+from runlens.plans import upkeep
 from runlens.session import work_dir
 from runlens.sources import measurements, storage
 
@@ -307,3 +308,38 @@ def late_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_sites(_runs(spark, tables_dir))
+
+
+# What slows sites down ---------------------------------------------------------------------------
+
+def explain_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outliers.explain_outliers(_runs(spark, tables_dir))
+
+
+def module_time_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.module_time_drift(_runs(spark, tables_dir))
+
+
+def timing_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.timing_drivers(table(spark, tables_dir, "image_rows"))
+
+
+def sites_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return throughput.sites_in_progress(_runs(spark, tables_dir))
+
+
+# Upkeep of the run table -------------------------------------------------------------------------
+
+def publish_clean_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.publish_clean_runs(_runs(spark, tables_dir))
+
+
+def merge_archives_into_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the stored archive listing into the run table and return the merged table."""
+    archives, manifest = (table(spark, tables_dir, name) for name in ("csv_archives", "file_times"))
+    return upkeep.merge_archives(_runs(spark, tables_dir), archives, manifest)
+
+
+def audit_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("image_rows", "image_csv", "csv_archives", "file_times")
+    return upkeep.audit_ingest(*[table(spark, tables_dir, name) for name in names])

@@ -13,9 +13,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it with the context if needed.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``). Jobs that
-    cut lineage write there, so it must be a folder every executor can reach. Only when neither is
-    set does it fall back to ``_checkpoints`` below the session's warehouse folder, which holds
-    managed tables and so is shared storage on a cluster.
+    cut lineage write there, so it must be a folder every executor can reach. When neither is set, a
+    local session uses ``_checkpoints`` below its warehouse folder; on a cluster the job fails, as
+    that folder may be on one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
