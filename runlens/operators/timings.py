@@ -22,6 +22,7 @@ from runlens.functions.columns import (
     timing_columns,
     total_time,
 )
+from runlens.operators.quantiles import exact_quantiles, join_on
 
 TIME = "wall_clock_time"
 STAMP = "wall_clock_timestamp"
@@ -87,15 +88,24 @@ def dataset_overview(runs: DataFrame) -> DataFrame:
     maximum of the zero-filled totals over all rows."""
     cols = timing_columns(runs)
     total = total_time(cols)
-    return runs.agg(
+    median = exact_quantiles(runs.select(total.alias("total")), [], "total", [0.5])
+    overview = runs.agg(
         F.count(F.lit(1)).alias("total_images"),
         F.lit(len(cols)).cast("int").alias("module_count"),
         (F.max(STAMP) - F.min(STAMP)).cast("long").alias("max_seconds_from_start"),
         F.avg(total).alias("mean_total"),
-        F.percentile(total, F.lit(0.5)).alias("median_total"),
         F.min(total).alias("min_total"),
         F.max(total).alias("max_total"),
     )
+    return overview.select(
+        "total_images",
+        "module_count",
+        "max_seconds_from_start",
+        "mean_total",
+        median.select(F.col("quantiles")[0]).scalar().alias("median_total"),
+        "min_total",
+        "max_total",
+    )
 
 
 def module_rows(aggregated: DataFrame, keys: Sequence[str], cols: Sequence[str], metrics: dict) -> DataFrame:
@@ -136,18 +146,18 @@ def module_stats(runs: DataFrame) -> DataFrame:
         "runs_recorded": F.count,
         "total_seconds": F.sum,
         "mean_seconds": F.avg,
-        "_quantiles": lambda c: F.percentile(c, F.array(F.lit(0.5), F.lit(0.95))),
         "max_seconds": F.max,
     }
     rows = module_rows(aggregate_modules(runs, [], metrics, cols), [], cols, metrics)
+    rows = rows.join(exact_quantiles(_long_timings(runs, cols), ["module_name"], "seconds", [0.5, 0.95]), "module_name", "left")
     # One row per module: the share's denominator is a window over a handful of rows.
     return rows.select(
         "module_name",
         "runs_recorded",
         "total_seconds",
         "mean_seconds",
-        F.col("_quantiles")[0].alias("median_seconds"),
-        F.col("_quantiles")[1].alias("p95_seconds"),
+        F.col("quantiles")[0].alias("median_seconds"),
+        F.col("quantiles")[1].alias("p95_seconds"),
         "max_seconds",
         safe_ratio(F.col("total_seconds"), F.sum("total_seconds").over(Window.partitionBy())).alias("share_of_total"),
     ).orderBy(F.col("total_seconds").desc_nulls_last(), "module_name")
@@ -160,12 +170,18 @@ def module_stats_by_batch(runs: DataFrame) -> DataFrame:
         "runs_recorded": F.count,
         "total_seconds": F.sum,
         "mean_seconds": F.avg,
-        "median_seconds": lambda c: F.percentile(c, F.lit(0.5)),
         "max_seconds": F.max,
     }
     rows = module_rows(aggregate_modules(runs, ["batch"], metrics, cols), ["batch"], cols, metrics)
-    return rows.where(F.col("runs_recorded") > 0).select(
-        "batch", "module_name", "runs_recorded", "total_seconds", "mean_seconds", "median_seconds", "max_seconds"
+    medians = exact_quantiles(_long_timings(runs, cols, "batch"), ["batch", "module_name"], "seconds", [0.5])
+    return join_on(rows, medians, ["batch", "module_name"]).select(
+        "batch",
+        "module_name",
+        "runs_recorded",
+        "total_seconds",
+        "mean_seconds",
+        F.col("quantiles")[0].alias("median_seconds"),
+        "max_seconds",
     )
 
 
@@ -193,11 +209,14 @@ def approx_module_stats(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
 def module_timings_long(runs: DataFrame) -> DataFrame:
     """One row per run row and module with a recorded (non-NULL) time: the long form for
     per-module reports that cannot be answered from the wide table."""
-    cols = timing_columns(runs)
-    renamed = runs.select("dirname", TIME, *[quoted(c).alias(module_name(c)) for c in cols])
-    return renamed.unpivot(
-        ["dirname", TIME], [module_name(c) for c in cols], "module_name", "seconds"
-    ).where(F.col("seconds").isNotNull())
+    return _long_timings(runs, timing_columns(runs), "dirname", TIME)
+
+
+def _long_timings(runs: DataFrame, cols: Sequence[str], *keys: str) -> DataFrame:
+    """``keys``, module_name and seconds of every recorded module time."""
+    renamed = runs.select(*keys, *[quoted(c).alias(module_name(c)) for c in cols])
+    long = renamed.unpivot(list(keys), [quoted(module_name(c)) for c in cols], "module_name", "seconds")
+    return long.where(F.col("seconds").isNotNull())
 
 
 def hourly_module_time(runs: DataFrame) -> DataFrame:

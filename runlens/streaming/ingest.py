@@ -7,7 +7,8 @@ is read: a file may arrive before its manifest line. The file source records whi
 took in the checkpoint; a batch replayed after a crash writes a second attempt of the same epoch, and
 ``read_streamed_runs`` reads exactly one finished attempt per epoch, so every file lands exactly
 once across stops and restarts. Batches may carry different module columns; their Parquet schemas
-are merged, so a module a batch lacked reads as NULL.
+are merged, so a module a batch lacked reads as NULL. ``compact_streamed_runs`` joins many small
+batches into one.
 
 ``start_hourly_throughput`` keeps the per-hour-of-day counts and first and last completion in the
 streaming state store (24 hours plus the untimed group, so state stays tiny however long the run)
@@ -75,13 +76,37 @@ def start_run_ingest(
     return writer.start()
 
 
-def read_streamed_runs(spark: SparkSession, table_path: str, manifest_path: str) -> DataFrame:
-    """The run table of all sites ingested by ``start_run_ingest`` (one finished attempt of every
-    batch, schemas merged), with the completion times that the manifest holds now."""
-    chosen = one_attempt_per_epoch(finished_attempts(spark, f"{table_path.rstrip('/')}/epoch=*/attempt-*"))
+def _ingested_rows(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
+    """The rows of one finished attempt of every batch, schemas merged, and the last batch's number.
+    Batches up to the newest compacted one are read from there."""
+    table = table_path.rstrip("/")
+    compacted = one_attempt_per_epoch(finished_attempts(spark, f"{table}/compacted/epoch=*/attempt-*"))
+    through = max(compacted, default=-1)
+    later = one_attempt_per_epoch(finished_attempts(spark, f"{table}/epoch=*/attempt-*"))
+    chosen = {epoch: path for epoch, path in later.items() if epoch > through}
+    if compacted:
+        chosen[through] = compacted[through]
     if not chosen:
         raise FileNotFoundError(f"no finished batch below {table_path}")
-    rows = spark.read.option("mergeSchema", True).parquet(*[chosen[k] for k in sorted(chosen)])
+    return spark.read.option("mergeSchema", True).parquet(*[chosen[k] for k in sorted(chosen)]), max(chosen)
+
+
+def compact_streamed_runs(spark: SparkSession, table_path: str) -> int:
+    """Write all batches ingested so far as one, so that readers need not list and merge them all.
+
+    Returns the last batch's number. The stream may go on meanwhile: batches finish in order, and
+    later ones are read beside the compacted one. The folders ``epoch=<n>`` up to that number are then
+    no longer read; they are left for their owner to delete.
+    """
+    rows, through = _ingested_rows(spark, table_path)
+    rows.write.parquet(new_attempt(f"{table_path.rstrip('/')}/compacted/epoch={through}"))
+    return through
+
+
+def read_streamed_runs(spark: SparkSession, table_path: str, manifest_path: str) -> DataFrame:
+    """The run table of all sites ingested by ``start_run_ingest``, each once, with the completion
+    times that the manifest holds now."""
+    rows, _ = _ingested_rows(spark, table_path)
     sites = rows.select(*ingest.RUN_KEYS, *sorted(c for c in rows.columns if c not in ingest.RUN_KEYS))
     return ingest.timed_rows(sites, ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path)))
 

@@ -35,13 +35,13 @@ def make(spark, table, partitions):
 @given(table=TABLE, partitions=st.integers(1, 7))
 def test_sequence_and_gaps_equal_global_windows(spark, table, partitions):
     df, frame = make(spark, table, partitions)
-    got = sequence.with_gaps(df).select("dirname", "gap_seconds").toPandas()
+    got = sequence.with_gaps(df).select("dirname", "gap_seconds")
     expected = duck_frames(
         "SELECT dirname, CAST(ts - lag(ts) OVER (ORDER BY ts ASC NULLS LAST, dirname) AS BIGINT) AS gap_seconds FROM t",
         t=frame,
     )
     assert rows(got) == rows(expected)
-    seq = sequence.with_sequence(df).select("sequence_number", "dirname").toPandas()
+    seq = sequence.with_sequence(df).select("sequence_number", "dirname")
     expected_seq = duck_frames(
         "SELECT row_number() OVER (ORDER BY ts ASC NULLS LAST, dirname) AS sequence_number, dirname FROM t", t=frame
     )
@@ -82,7 +82,7 @@ def test_bucket_throughput_equals_ntile(spark, table, partitions, buckets):
     df, frame = make(spark, table, partitions)
     got = sequence.bucket_throughput(df, buckets).select(
         "bucket_number", "images_in_bucket", "duration_minutes", "images_per_hour"
-    ).toPandas()
+    )
     expected = duck_frames(
         f"""
         WITH b AS (SELECT ts, ntile({buckets}) OVER (ORDER BY ts ASC NULLS LAST, dirname) AS k FROM t),
@@ -102,14 +102,14 @@ def test_stall_context_equals_global_window(spark, table, partitions):
     data = [run_row(site, off, (total, 0.0, None), plate=plate) for site, off, plate, total in table]
     df = runs_frame(spark, data, partitions=partitions)
     frame = pd.DataFrame([(d[5], d[1], d[2], d[7]) for d in data], columns=["dirname", "batch", "plate", "ts"])
-    got = gaps.stall_context(df).select("stall_seconds", "side", "batch", "plate", "images").toPandas()
+    got = gaps.stall_context(df).select("stall_seconds", "side", "batch", "plate", "images")
     expected = duck_frames(
         """
         WITH g AS (SELECT ts, lag(ts) OVER (ORDER BY ts ASC NULLS LAST, dirname) AS prev FROM t),
         p AS (SELECT quantile_cont(ts - prev, 0.95) AS p95 FROM g WHERE ts - prev > 0),
         s AS (SELECT prev, ts, ts - prev AS gap FROM g, p WHERE ts - prev > p95),
         e AS (SELECT gap, 'before' AS side, prev AS at FROM s UNION ALL SELECT gap, 'after', ts FROM s)
-        SELECT e.gap AS stall_seconds, e.side, t.batch, t.plate, count(*) AS images
+        SELECT CAST(e.gap AS BIGINT) AS stall_seconds, e.side, t.batch, t.plate, count(*) AS images
         FROM e JOIN t ON t.ts = e.at GROUP BY ALL
         """,
         t=frame,

@@ -90,7 +90,7 @@ def test_approximate_gap_p95_within_rank_error(spark, tables_small):
         tables_small,
         "SELECT gap FROM (SELECT epoch(wall_clock_time) - epoch(lag(wall_clock_time) OVER "
         "(ORDER BY wall_clock_time ASC NULLS LAST, dirname)) AS gap FROM site_runs) WHERE gap > 0",
-    )["gap"].tolist()
+    )["gap"].to_pylist()
     n = len(exact)
     row = reports.approx_gap_p95(spark, tables_small).first()
     assert row["positive_gaps"] == n
@@ -111,4 +111,4 @@ def test_approximate_module_stats_exact_parts(spark, tables_small):
 def test_approximate_timing_by_group_counts(spark, tables_small):
     got = {(r["batch"], r["plate"]): r["images"] for r in reports.approx_timing_by_group(spark, tables_small).collect()}
     ref = duck(tables_small, "SELECT batch, plate, count(*) AS n FROM site_runs GROUP BY 1, 2")
-    assert got == {(b, p): n for b, p, n in ref.itertuples(index=False)}
+    assert got == {(r["batch"], r["plate"]): r["n"] for r in ref.to_pylist()}

@@ -91,6 +91,23 @@ def test_replayed_batch_is_read_once(spark, scratch):
     assert streaming.read_streamed_runs(spark, table, manifest).count() == 8
 
 
+def test_compacted_batches_are_read_once_beside_later_ones(spark, scratch):
+    root, manifest = os.path.join(scratch, "incoming"), os.path.join(scratch, "manifest.csv")
+    table, checkpoint = os.path.join(scratch, "runs"), os.path.join(scratch, "checkpoint")
+    write_manifest(manifest, MANIFEST)
+    names = sorted(FILES)
+    for wave in (names[:2], names[2:4], names[4:]):
+        write_tree(root, {n: FILES[n] for n in wave})
+        streaming.start_run_ingest(spark, root, table, checkpoint).awaitTermination()
+        before = streaming.read_streamed_runs(spark, table, manifest).collect()
+        if wave != names[4:]:
+            last = streaming.compact_streamed_runs(spark, table)
+            assert os.listdir(os.path.join(table, "compacted", f"epoch={last}"))
+            after = streaming.read_streamed_runs(spark, table, manifest).collect()
+            assert sorted(map(str, after)) == sorted(map(str, before))
+    assert len(before) == 6
+
+
 def test_csv_times_carry_an_offset(spark, scratch):
     out = os.path.join(scratch, "csv_offset")
     storage.export_csv(eight_sites(spark).where("site = 1"), out)
