@@ -26,6 +26,8 @@ ANCHOR = 6
 ROWS, ROW_BITS, SLICE_BITS = 2, 27, 24
 #: Words that are hashed at a time.
 CHUNK_WORDS = 1 << 18
+#: Anchors or windows that a task holds before it passes them on, and texts that it rebuilds at a time.
+HELD, HELD_TEXTS = 1 << 21, 256
 
 _PRIME = np.uint64(0x9E3779B185EBCA87)
 _PRIMES = (np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -85,6 +87,19 @@ def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[list[bytes]]]]:
         yield start, words
 
 
+def _held(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join small parts into ones of about HELD rows, so that a task's memory doesn't grow with it."""
+    some, n = [], 0
+    for part in parts:
+        some.append(part)
+        n += len(part[0])
+        if n >= HELD:
+            yield [np.concatenate(column) for column in zip(*some)]
+            some, n = [], 0
+    if some:
+        yield [np.concatenate(column) for column in zip(*some)]
+
+
 def _counters(anchors: np.ndarray) -> list[np.ndarray]:
     """Each anchor's counter in each row of the sketch, numbered over all rows."""
     shift = np.uint64(64 - ROW_BITS)
@@ -94,8 +109,7 @@ def _counters(anchors: np.ndarray) -> list[np.ndarray]:
 def _sketched(window: int) -> Callable:
     """Sketch a task's texts: the numbers of counters at one, and at two, in each slice."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: list[np.ndarray] = []
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for _, texts in _chunks(batch["text"]):
                 found = WordWindows(texts, window)
@@ -103,8 +117,10 @@ def _sketched(window: int) -> Callable:
                 # Neighbouring windows share one occurrence of their anchor.
                 new = np.ones(len(anchors), bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (found.row[1:] != found.row[:-1])
-                seen += _counters(anchors[new])
-        if seen:
+                yield tuple(_counters(anchors[new]))
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for seen in _held(counted(batches)):
             counters, counts = np.unique(np.concatenate(seen), return_counts=True)
             slices = counters >> np.uint32(SLICE_BITS)
             for part in np.unique(slices):
@@ -143,9 +159,9 @@ def repeated_counters(docs: DataFrame, window: int) -> np.ndarray:
 def _suspects(docs: DataFrame, window: int, repeated, *, is_settled: bool) -> DataFrame:
     """The windows that may repeat, in two parts.
 
-    Where a task's own texts hold a window in several documents, all but the first of them are
-    settled: they lose it. The others are open, so that each task asks about a window for one
-    document only, however many hold it. Settled windows come as ``order_id, text_key, places``. Open
+    Where texts that a task holds at once have a window in common, all but the first of them are
+    settled: they lose it. The others are open, so that few rows ask about a window, however many
+    documents hold it. Settled windows come as ``order_id, text_key, places``. Open
     ones come as ``key``, ``more`` (half of a second key, and the place), ``order_id, text_key``.
     """
 
@@ -164,23 +180,19 @@ def _suspects(docs: DataFrame, window: int, repeated, *, is_settled: bool) -> Da
                 yield first[passed].view(np.int64), more.view(np.int64), ids[row], text_keys[row]
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(found_in(batches))
-        if not parts:
-            return
-        key, more, ids, text_keys = map(np.concatenate, zip(*parts))
-        del parts
-        order = np.lexsort((ids, more >> 32, key))
-        same = np.r_[False, (np.diff(key[order]) == 0) & (np.diff(more[order] >> 32) == 0)]
-        group_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        settled = np.zeros(len(order), bool)
-        settled[order] = ids[order] > ids[order][group_start]
-        if not is_settled:
-            left = ~settled
-            yield pd.DataFrame({"key": key[left], "more": more[left], "order_id": ids[left], "text_key": text_keys[left]})
-        elif settled.any():
-            place = (more[settled] & 0xFFFFFFFF).astype(np.int32)
-            frame = pd.DataFrame({"order_id": ids[settled], "text_key": text_keys[settled], "places": place})
-            yield frame.groupby(["order_id", "text_key"], as_index=False)["places"].agg(list)
+        for key, more, ids, text_keys in _held(found_in(batches)):
+            order = np.lexsort((ids, more >> 32, key))
+            same = np.r_[False, (np.diff(key[order]) == 0) & (np.diff(more[order] >> 32) == 0)][: len(order)]
+            group_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+            settled = np.zeros(len(order), bool)
+            settled[order] = ids[order] > ids[order][group_start]
+            if not is_settled:
+                left = ~settled
+                yield pd.DataFrame({"key": key[left], "more": more[left], "order_id": ids[left], "text_key": text_keys[left]})
+            elif settled.any():
+                place = (more[settled] & 0xFFFFFFFF).astype(np.int32)
+                frame = pd.DataFrame({"order_id": ids[settled], "text_key": text_keys[settled], "places": place})
+                yield frame.groupby(["order_id", "text_key"], as_index=False)["places"].agg(list)
 
     if is_settled:
         return docs.mapInPandas(suspects, "order_id long, text_key long, places array<int>")
@@ -230,22 +242,24 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n_words, n_removed, texts = [], [], []
-            for text, places in zip(batch["text"], batch["places"]):
-                words = (text or "").encode().split()
-                kept = kept_words(words, places, window)
-                n_words.append(len(words))
-                n_removed.append(len(words) - len(kept))
-                texts.append(b" ".join(kept))
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": n_words,
-                    "n_removed": n_removed,
-                    "kept_sha256": [sha256(x).hexdigest() for x in texts],
-                    "kept_text": [x.decode() for x in texts],
-                }
-            )
+            for start in range(0, len(batch), HELD_TEXTS):
+                some = batch.iloc[start : start + HELD_TEXTS]
+                n_words, n_removed, texts = [], [], []
+                for text, places in zip(some["text"], some["places"]):
+                    words = (text or "").encode().split()
+                    kept = kept_words(words, places, window)
+                    n_words.append(len(words))
+                    n_removed.append(len(words) - len(kept))
+                    texts.append(b" ".join(kept))
+                yield pd.DataFrame(
+                    {
+                        "doc_id": some["doc_id"],
+                        "n_words": n_words,
+                        "n_removed": n_removed,
+                        "kept_sha256": [sha256(x).hexdigest() for x in texts],
+                        "kept_text": [x.decode() for x in texts],
+                    }
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (

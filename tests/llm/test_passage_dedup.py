@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import pandas as pd
+
 from runlens.llm import passage_dedup
 from tests.llm.helpers import SCHEMA, documents, same_columns_but_text
 
@@ -51,3 +53,16 @@ def test_short_windows_and_odd_tables(spark):
     check(spark, [(2, "a b c d", "s"), (1, "x b c y", "s"), (3, "c d a b", "s")], 2)
     assert passage_dedup.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     assert passage_dedup.remove_repeated_passages(same_columns_but_text(spark, ["a " * 20, None])).count() == 2
+
+
+def test_sketch_does_not_depend_on_how_much_a_task_holds(monkeypatch):
+    monkeypatch.setattr(passage_dedup, "CHUNK_WORDS", 50)
+    texts = [" ".join(f"w{(i * j) % 37}" for j in range(40)) for i in range(1, 60)]
+
+    def sketch():
+        frames = passage_dedup._sketched(13)(iter([pd.DataFrame({"text": texts})]))
+        return {int(f["slice"][0]): f["bits"][0] for f in passage_dedup._merged(frames)}
+
+    whole = sketch()
+    monkeypatch.setattr(passage_dedup, "HELD", 40)
+    assert sketch() == whole and any(any(bits) for bits in whole.values())
