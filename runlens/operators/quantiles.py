@@ -38,23 +38,21 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, at: Sequ
         .checkpoint()
         .withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition of the sort: bounded by the shuffle partition count.
-    parts = ordered.groupBy("_part").agg(F.sum("_n").alias("_rows")).select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ordered.withColumn("_end", F.sum("_n").over(within)).join(F.broadcast(parts), "_part")
-    ranked = ranked.select(*keys, "_value", "_n", (F.col("_offset") + F.col("_end")).alias("_end"))
-    groups = ranked.groupBy(*keys).agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
-    if keys:
-        placed = join_on(ranked, groups, keys)
-    else:
-        placed = ranked.withColumns({"_start": F.lit(0), "_size": groups.select("_size").scalar()})
-    end = F.col("_end") - F.col("_start")
+    # One row per group and range partition of the sort. Only partitions that hold a wanted rank go on.
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*keys, "_part").agg(F.sum("_n").alias("_rows"))
+    parts = parts.withColumns({"_offset": F.coalesce(F.sum("_rows").over(before), F.lit(0)), "_size": F.sum("_rows").over(group)})
+    positions = [F.lit(float(p)) * (F.col("_size") - 1) for p in at]
+    wanted = [(F.ceil(p) >= F.col("_offset")) & (F.floor(p) < F.col("_offset") + F.col("_rows")) for p in positions]
+    placed = join_on(ordered, parts.where(reduce(lambda a, b: a | b, wanted)), [*keys, "_part"])
+    so_far = Window.partitionBy(*keys, "_part").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = placed.withColumn("_end", F.col("_offset") + F.sum("_n").over(so_far))
+    end = F.col("_end")
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((rank >= end - F.col("_n")) & (rank < end), F.col("_value")))
 
-    positions = [F.lit(float(p)) * (F.col("_size") - 1) for p in at]
     picked = placed.groupBy(*keys).agg(
         *[value_at(F.floor(p)).alias(f"_low_{i}") for i, p in enumerate(positions)],
         *[value_at(F.ceil(p)).alias(f"_high_{i}") for i, p in enumerate(positions)],
