@@ -156,13 +156,17 @@ def repeated_counters(docs: DataFrame, window: int) -> np.ndarray:
     return bits
 
 
-def _suspects(docs: DataFrame, window: int, repeated, *, is_settled: bool) -> DataFrame:
-    """The windows that may repeat, in two parts.
+def _suspects(docs: DataFrame, window: int, repeated) -> DataFrame:
+    """The windows that may repeat: ``key, more, order_id, text_key, run``.
 
     Where texts that a task holds at once have a window in common, all but the first of them are
     settled: they lose it. The others are open, so that few rows ask about a window, however many
-    documents hold it. Settled windows come as ``order_id, text_key, places``. Open
-    ones come as ``key``, ``more`` (half of a second key, and the place), ``order_id, text_key``.
+    documents hold it. Both come from one read: which texts a task holds may differ from read to
+    read, and a window must not be taken for settled by one and for open by the other.
+
+    An open window has its hash in ``key`` and half of a second one in the upper half of ``more``, and
+    ``run`` is 0. Settled ones come as runs of ``run`` windows at neighbouring places, with a key that
+    spreads them. The lower half of ``more`` is the place, or the run's first.
     """
 
     def found_in(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -186,26 +190,32 @@ def _suspects(docs: DataFrame, window: int, repeated, *, is_settled: bool) -> Da
             group_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
             settled = np.zeros(len(order), bool)
             settled[order] = ids[order] > ids[order][group_start]
-            if not is_settled:
-                left = ~settled
-                yield pd.DataFrame({"key": key[left], "more": more[left], "order_id": ids[left], "text_key": text_keys[left]})
-            elif settled.any():
-                place = (more[settled] & 0xFFFFFFFF).astype(np.int32)
-                frame = pd.DataFrame({"order_id": ids[settled], "text_key": text_keys[settled], "places": place})
-                yield frame.groupby(["order_id", "text_key"], as_index=False)["places"].agg(list)
-
-    if is_settled:
-        return docs.mapInPandas(suspects, "order_id long, text_key long, places array<int>")
-    return docs.mapInPandas(suspects, "key long, more long, order_id long, text_key long")
-
-
-def kept_words(words: list[bytes], places: np.ndarray | None, window: int) -> list[bytes]:
-    """The words that no window beginning at ``places`` covers."""
-    if places is None or not len(places):
+            left = ~settled
+            yield pd.DataFrame({"key": key[left], "more": more[left], "order_id": ids[left], "text_key": text_keys[left], "run": 0})
+            if settled.any():
+                place, ids, text_keys = more[settled] & 0xFFFFFFFF, ids[settled], text_keys[settled]
+                new = np.r_[True, (np.diff(place) != 1) | (np.diff(ids) != 0) | (np.diff(text_keys) != 0)]
+                starts = np.flatnonzero(new)
+                run = np.diff(np.r_[starts, len(new)])
+                place, ids, text_keys = place[starts], ids[starts], text_keys[starts]
+                yield pd.DataFrame({"key": ids ^ text_keys, "more": place, "order_id": ids, "text_key": text_keys, "run": run})
+
+    return docs.mapInPandas(suspects, "key long, more long, order_id long, text_key long, run int")
+
+
+def kept_words(words: list[bytes], runs: np.ndarray | None, window: int) -> list[bytes]:
+    """The words that no window of ``runs`` covers.
+
+    A run has its first window's place in the lower half, and in the upper half how many windows
+    begin there and right after it; 0 counts as 1.
+    """
+    if runs is None or not len(runs):
         return words
+    runs = np.asarray(runs, np.int64)
+    places = runs & 0xFFFFFFFF
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, places, 1)
-    np.add.at(change, np.asarray(places) + window, -1)
+    np.add.at(change, places + np.maximum(runs >> 32, 1) - 1 + window, -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
 
 
@@ -219,7 +229,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     doc_id is a whole number; a NULL one counts as larger than all others. NULL, empty and short
     texts lose nothing. Rows that share a doc_id take nothing from each other. Other columns are
-    ignored; an empty table gives an empty result.
+    ignored; an empty table gives an empty result. Write ``docs`` first if it comes out of a shuffle:
+    a task that is repeated after a lost executor must find its rows in the same order.
     """
     rows = docs.select(
         "doc_id",
@@ -228,26 +239,25 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
         "text",
     )
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_counters(rows, window))
-    texts = rows.drop("doc_id")
-    known = _suspects(texts, window, repeated, is_settled=True)
     same_window = Window.partitionBy("key", F.shiftright("more", 32))  # a row or few from each task
-    later = (
-        _suspects(texts, window, repeated, is_settled=False)
-        .withColumn("first_id", F.min("order_id").over(same_window))
-        .where("order_id > first_id")
+    is_open = F.col("run") == 0
+    place = F.col("more").bitwiseAND(F.lit(0xFFFFFFFF))
+    runs = (
+        _suspects(rows.drop("doc_id"), window, repeated)
+        .withColumn("first_id", F.min(F.when(is_open, F.col("order_id"))).over(same_window))
+        .where(~is_open | (F.col("order_id") > F.col("first_id")))
         .groupBy("order_id", "text_key")
-        .agg(F.collect_set(F.col("more").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("places"))
+        .agg(F.collect_set(F.shiftleft(F.col("run").cast("long"), 32).bitwiseOR(place)).alias("runs"))
     )
-    places = known.union(later).groupBy("order_id", "text_key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), HELD_TEXTS):
                 some = batch.iloc[start : start + HELD_TEXTS]
                 n_words, n_removed, texts = [], [], []
-                for text, places in zip(some["text"], some["places"]):
+                for text, runs in zip(some["text"], some["runs"]):
                     words = (text or "").encode().split()
-                    kept = kept_words(words, places, window)
+                    kept = kept_words(words, runs, window)
                     n_words.append(len(words))
                     n_removed.append(len(words) - len(kept))
                     texts.append(b" ".join(kept))
@@ -263,7 +273,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        rows.join(places, ["order_id", "text_key"], "left")
-        .select("doc_id", "text", "places")
+        rows.join(runs, ["order_id", "text_key"], "left")
+        .select("doc_id", "text", "runs")
         .mapInPandas(without, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
     )

@@ -6,6 +6,7 @@ import random
 from hashlib import sha256
 
 import pandas as pd
+from pyspark import TaskContext
 
 from runlens.llm import passage_dedup
 from tests.llm.helpers import SCHEMA, documents, same_columns_but_text
@@ -55,6 +56,22 @@ def test_short_windows_and_odd_tables(spark):
     assert passage_dedup.remove_repeated_passages(same_columns_but_text(spark, ["a " * 20, None])).count() == 2
 
 
+def test_texts_may_be_dealt_anew_at_each_read(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"a{i} {passage} b{i}", "s") for i in range(60)]
+
+    def dealt(batches):
+        for batch in batches:
+            rng = random.Random(TaskContext.get().stageId())
+            places = [rng.randrange(4) for _ in rows]
+            for task in batch["id"]:
+                yield pd.DataFrame([r for r, place in zip(rows, places) if place == task], columns=["doc_id", "text", "source"])
+
+    docs = spark.range(0, 4, 1, 4).mapInPandas(dealt, "doc_id long, text string, source string")
+    got = passage_dedup.remove_repeated_passages(docs, window=13).select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(i, 20 if i else 0) for i in range(60)]
+
+
 def test_sketch_does_not_depend_on_how_much_a_task_holds(monkeypatch):
     monkeypatch.setattr(passage_dedup, "CHUNK_WORDS", 50)
     texts = [" ".join(f"w{(i * j) % 37}" for j in range(40)) for i in range(1, 60)]
