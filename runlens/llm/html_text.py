@@ -8,6 +8,7 @@ takes in all lines of the element that holds it, so short paragraphs of an artic
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -23,11 +24,9 @@ LINES = HOLDERS | frozenset(
     "address blockquote caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li ol p pre "
     "summary details table tbody tfoot th thead tr ul".split()
 )
-#: Elements that never hold main text.
-ASIDES = frozenset(
-    "aside button canvas dialog footer form head header iframe menu nav noscript object option script select "
-    "style svg template textarea title".split()
-)
+#: Elements that never hold main text, and others that don't unless they lie around it.
+SILENT = frozenset("button canvas iframe noscript object option script select style svg template textarea title".split())
+ASIDES = SILENT | frozenset("aside dialog footer form head header menu nav".split())
 #: Words in a class or id, and roles, that mark the same kinds of element.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent "
@@ -35,31 +34,47 @@ ASIDE_NAMES = frozenset(
     "notice notices pagination popup promo promotion recommended related replies respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name, such as ``top-menu``. With any other word, as in
+#: ``no-sidebar`` or ``ad-free``, the name says something else.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons container global google group inline inner item items left links list "
+    "main mobile module outer page panel post posts primary right row secondary section site slot sticky sub title "
+    "top unit wrap wrapper".split()
+)
+#: Asides that can be longer than the main text.
+LONG_ASIDES = frozenset("aside comment comments dialog disqus footer header menu nav replies respond".split())
 ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 #: Start tags that end an open element of the same kind, or a paragraph.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
-_NAME = re.compile(r"[A-Za-z]+")
+_WORD = re.compile(r"[a-z]{2,}")
 #: Weights of a line's neighbours, up to two lines away.
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
-def is_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element is a menu, advert, notice, form or the like."""
+def aside_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """What marks an element as a menu, advert, notice, form or the like; empty for others."""
     if tag in ASIDES:
-        return True
-    if tag in ("html", "body"):
-        return False
+        return {tag}
+    if tag in ("html", "body") or not attrs:
+        return set()
     named = {k: v or "" for k, v in attrs}
-    names = _NAME.findall(f"{named.get('class', '')} {named.get('id', '')}".lower())
-    return "hidden" in named or named.get("role", "").lower() in ASIDE_ROLES or not ASIDE_NAMES.isdisjoint(names)
+    found = {"hidden"} & named.keys() | {named.get("role", "").lower()} & ASIDE_ROLES
+    for name in f"{named.get('class', '')} {named.get('id', '')}".lower().split():
+        words = set(_WORD.findall(name))
+        if words <= ASIDE_NAMES | PLACE_WORDS:
+            found |= words & ASIDE_NAMES
+    return found
 
 
 @dataclass
 class Line:
-    """Text between two block tags, the tags inside it, and the elements that hold it."""
+    """Text between two block tags, the tags inside it, and the elements that hold it.
+
+    ``asides`` are the elements around it that are marked as asides, from the outermost.
+    """
 
     holder: int
-    aside: bool
+    asides: tuple[int, ...]
     tags: int = 1
     parts: list[str] = field(default_factory=list)
 
@@ -74,13 +89,15 @@ class LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, holder, aside
+        self.asides: list[set[str]] = []
+        self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}  # tag and asides of each holder
+        self._open: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]  # tag, holder, asides
         self._holders = 0
         self._new_line()
 
     def _new_line(self) -> None:
-        _, holder, aside = self._open[-1]
-        self.lines.append(Line(holder, aside))
+        _, holder, asides = self._open[-1]
+        self.lines.append(Line(holder, asides))
 
     def handle_starttag(self, tag, attrs):
         block = tag in LINES or tag in ASIDES
@@ -89,18 +106,22 @@ class LineParser(HTMLParser):
             while self._open[-1][0] in ends or self._open[-1][0] and self._open[-1][0] not in LINES | ASIDES:
                 self._open.pop()
         if tag not in VOID:
-            _, holder, aside = self._open[-1]
-            turned_aside = is_aside(tag, attrs)
+            _, holder, asides = self._open[-1]
+            marks = aside_words(tag, attrs)
+            if marks:
+                asides = (*asides, len(self.asides))
+                self.asides.append(marks)
             in_article = holder < 0
             if tag in ("article", "main") and not in_article:
                 self._holders += 1
                 holder = -self._holders  # all of an article is one region
+                self.articles[holder] = tag, asides
             elif tag in HOLDERS and not in_article:
                 self._holders += 1
                 holder = self._holders
-            if block or turned_aside:
-                self._open.append((tag, holder, aside or turned_aside))
-        if block or self.lines[-1].aside != self._open[-1][2]:
+            if block or marks:
+                self._open.append((tag, holder, asides))
+        if block or self.lines[-1].asides != self._open[-1][2]:
             self._continue(block)
         self.lines[-1].tags += 1
         if tag == "br":
@@ -109,15 +130,17 @@ class LineParser(HTMLParser):
     def _continue(self, block: bool) -> None:
         """Begin a line, or go on with the block's line after an inline advert."""
         self._new_line()
-        if not block and not self.lines[-1].aside and len(self.lines) > 2 and self.lines[-2].aside:
-            self.lines[-1] = self.lines[-3]
+        if not block and len(self.lines) > 2:
+            before, advert, now = self.lines[-3:]
+            if before.asides == now.asides == advert.asides[:-1] != advert.asides:
+                self.lines[-1] = before
 
     def handle_endtag(self, tag):
         at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
         if at:
             del self._open[at:]
         block = tag in LINES or tag in ASIDES
-        if block or self.lines[-1].aside != self._open[-1][2]:
+        if block or self.lines[-1].asides != self._open[-1][2]:
             self._continue(block)
         self.lines[-1].tags += 1
 
@@ -125,6 +148,32 @@ class LineParser(HTMLParser):
         self.lines[-1].parts.append(data)
 
 
+def _around_main_text(parser: LineParser, lines: list[Line], sizes: list[int]) -> set[int]:
+    """The elements marked as asides that hold the page's article, or most of its text.
+
+    The page's article is its main element, or else the longest of the articles with the fewest
+    asides around them, unless there is more text around it. Comments and teasers can be articles too.
+    """
+    own: Counter = Counter()
+    for line, size in zip(lines, sizes):
+        own[line.holder if line.holder < 0 else 0, line.asides] += size
+    levels: Counter = Counter()
+    for (_, asides), size in own.items():
+        levels[asides] += size
+    article, around = 0, set()
+    ranked = [(tag == "main", -len(asides), own[holder, asides], holder) for holder, (tag, asides) in parser.articles.items() if own[holder, asides]]
+    if ranked:
+        is_main, _, size, holder = max(ranked)
+        asides = parser.articles[holder][1]
+        if is_main or size > sum(levels[asides[:i]] for i in range(len(asides))):
+            article, around = holder, set(asides)
+    for (holder, asides), size in own.items():
+        is_most = asides and holder == article and 2 * size > sum(sizes)
+        if is_most and LONG_ASIDES.isdisjoint(parser.asides[asides[-1]]):
+            around |= set(asides)
+    return around
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in page order, joined by an empty line."""
     if not html:
@@ -133,7 +182,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     lines = list({id(line): line for line in parser.lines}.values())
-    texts = ["" if line.aside else line.text for line in lines]
+    silent = {i for i, marks in enumerate(parser.asides) if marks & SILENT}
+    texts = [line.text if silent.isdisjoint(line.asides) else "" for line in lines]
+    if parser.asides:
+        around = _around_main_text(parser, lines, [len(text) for text in texts])
+        texts = [text if around.issuperset(line.asides) else "" for text, line in zip(texts, lines)]
     ratio = np.array([len(text) / line.tags for text, line in zip(texts, lines)])
     around = np.convolve(np.ones(len(ratio)), KERNEL)[2:-2]
     smooth = np.convolve(ratio, KERNEL)[2:-2] / around
@@ -149,7 +202,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one blank. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-    left out. NULL, empty and text-free pages give an empty text. Repeated rows are extracted each,
+    left out, but not an element around the page's article or most of its text. NULL, empty and text-free pages give an empty text. Repeated rows are extracted each,
     other columns are ignored, and an empty table gives an empty result.
     """
 

@@ -24,6 +24,20 @@ PAGES = {
         f"<p>one <span class=ad>buy</span> two</p><section id=comments><p>{LONG}</p></section></article>",
         f"{LONG}\n\none two",
     ),
+    "names that only contain an aside's": (
+        f"<div class='container no-sidebar'><article class=has-comments><p>{LONG}</p><div class=ad-free><p>b</p></div></article></div>",
+        f"{LONG}\n\nb",
+    ),
+    "form around the page": (
+        f"<body><form id=page><nav>Home</nav><div><p>{LONG}</p><p>one <span class=ad>buy</span> two</p></div><footer>x</footer></form>",
+        f"{LONG}\n\none two",
+    ),
+    "aside's name around the article": (
+        f"<div class=widget><article><p>{LONG}</p></article><div id=comments><article>{LONG} {LONG}</article></div></div>",
+        LONG,
+    ),
+    "comments longer than the text": (f"<div><p>{LONG}</p></div><div id=comments><article>{LONG}</article><p>{LONG} {LONG}</p></div>", LONG),
+    "head that is never closed": (f"<html><head><title>T</title><body><p>{LONG}</p>", LONG),
     "plain text": ("just text", "just text"),
     "no text": ("<html><body><img></body></html>", ""),
     "cut off": (f"<article><p>{LONG}</p><p>end", f"{LONG}\n\nend"),
