@@ -2,7 +2,8 @@
 
 A streaming parser cuts the page into lines at block elements. Each line's ratio of text to tags is
 smoothed over its neighbours, and lines above the page's spread form the content regions. A region
-takes in all lines of the element that holds it, so short paragraphs of an article stay.
+takes in all lines of the element that holds it, so short paragraphs of an article stay, and the
+regions of text beside it.
 """
 
 from __future__ import annotations
@@ -49,6 +50,11 @@ _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 _WORD = re.compile(r"[a-z]{2,}")
 #: Weights of a line's neighbours, up to two lines away.
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
+#: Characters a tag that make a line text whatever else the page holds. Higher ratios count as this
+#: one, so that long paragraphs don't raise the level for others.
+CLEAR_RATIO = 100
+#: Characters outside links that make a region beside a chosen one text, if links hold fewer.
+LEAST_TEXT = 40
 
 
 def aside_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
@@ -76,6 +82,7 @@ class Line:
     holder: int
     asides: tuple[int, ...]
     tags: int = 1
+    linked: int = 0  # characters in links
     parts: list[str] = field(default_factory=list)
 
     @property
@@ -93,6 +100,8 @@ class LineParser(HTMLParser):
         self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}  # tag and asides of each holder
         self._open: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]  # tag, holder, asides
         self._holders = 0
+        self.parents: dict[int, int] = {}  # the holder around each holder
+        self._in_link = False
         self._new_line()
 
     def _new_line(self) -> None:
@@ -106,7 +115,8 @@ class LineParser(HTMLParser):
             while self._open[-1][0] in ends or self._open[-1][0] and self._open[-1][0] not in LINES | ASIDES:
                 self._open.pop()
         if tag not in VOID:
-            _, holder, asides = self._open[-1]
+            _, parent, asides = self._open[-1]
+            holder = parent
             marks = aside_words(tag, attrs)
             if marks:
                 asides = (*asides, len(self.asides))
@@ -119,11 +129,13 @@ class LineParser(HTMLParser):
             elif tag in HOLDERS and not in_article:
                 self._holders += 1
                 holder = self._holders
+                self.parents[holder] = parent
             if block or marks:
                 self._open.append((tag, holder, asides))
         if block or self.lines[-1].asides != self._open[-1][2]:
             self._continue(block)
         self.lines[-1].tags += 1
+        self._in_link |= tag == "a"
         if tag == "br":
             self.lines[-1].parts.append(" ")
 
@@ -143,9 +155,12 @@ class LineParser(HTMLParser):
         if block or self.lines[-1].asides != self._open[-1][2]:
             self._continue(block)
         self.lines[-1].tags += 1
+        self._in_link &= tag != "a"
 
     def handle_data(self, data):
         self.lines[-1].parts.append(data)
+        if self._in_link:
+            self.lines[-1].linked += len(data)
 
 
 def _around_main_text(parser: LineParser, lines: list[Line], sizes: list[int]) -> set[int]:
@@ -174,6 +189,17 @@ def _around_main_text(parser: LineParser, lines: list[Line], sizes: list[int]) -
     return around
 
 
+def _beside(parser: LineParser, lines: list[Line], texts: list[str], regions: set[int]) -> set[int]:
+    """The regions of text that have the same parent as one of ``regions``."""
+    parents = {parser.parents[holder] for holder in regions if holder in parser.parents}
+    free, linked = Counter(), Counter()
+    for line, text in zip(lines, texts):
+        if text and parser.parents.get(line.holder) in parents:
+            linked[line.holder] += line.linked
+            free[line.holder] += len(text) - line.linked
+    return {holder for holder, size in free.items() if size >= max(LEAST_TEXT, linked[holder])}
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in page order, joined by an empty line."""
     if not html:
@@ -189,11 +215,12 @@ def main_text(html: str | None) -> str:
         texts = [text if around.issuperset(line.asides) else "" for text, line in zip(texts, lines)]
     ratio = np.array([len(text) / line.tags for text, line in zip(texts, lines)])
     around = np.convolve(np.ones(len(ratio)), KERNEL)[2:-2]
-    smooth = np.convolve(ratio, KERNEL)[2:-2] / around
-    content = (smooth >= min(smooth.std(), smooth.max())) & (ratio > 0)
+    smooth = np.convolve(np.minimum(ratio, CLEAR_RATIO), KERNEL)[2:-2] / around
+    content = ((smooth >= min(smooth.std(), smooth.max())) | (ratio >= CLEAR_RATIO)) & (ratio > 0)
     if not content.any():
         content = ratio == ratio.max()
     regions = {line.holder for line, chosen in zip(lines, content) if chosen}
+    regions |= _beside(parser, lines, texts, regions)
     return "\n\n".join(text for text, line in zip(texts, lines) if text and line.holder in regions)
 
 

@@ -44,6 +44,16 @@ PAGES = {
 }
 
 
+@pytest.mark.parametrize("holder", ["section", "div", "td"])
+@pytest.mark.parametrize("sizes", [(300, 1500, 300), (300, 20000, 300), (1500, 25, 1500), (80, 5000, 80)])
+def test_sections_stay_whatever_the_length_of_others(holder, sizes):
+    counts = (5, 3, 5)
+    sections = [[("word " * size)[:size].strip()] * n for size, n in zip(sizes, counts)]
+    menu = f"<{holder}><a href=1>One</a> <a href=2>Two</a></{holder}>"
+    page = "".join(f"<{holder}>" + "".join(f"<p>{text}</p>" for text in section) + f"</{holder}>" for section in sections)
+    assert main_text(f"<body>{menu * 5}{page}</body>") == "\n\n".join(text for section in sections for text in section)
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_main_text(name):
     page, expected = PAGES[name]
