@@ -35,7 +35,8 @@ class WordEncoder:
     """Token ids of texts, as packed little-endian 32-bit numbers.
 
     For tokenizers that drop white space and split words between letters and punctuation: each
-    word is encoded once, apart from the full stops and commas behind it, and remembered.
+    word is encoded once, apart from the full stops and commas behind it, and remembered. Some
+    letters end in a combining mark when they are normalised, which then belongs to the stop.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,6 +45,7 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._ends_apart: dict[str, bool] = {}
         suffix = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         if suffix:
@@ -59,7 +61,7 @@ class WordEncoder:
         return b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {word: _without_stop(word) for word in words}
+        parts = {word: self._without_stop(word) for word in words}
         new = [part.decode() for part in {part for pair in parts.values() for part in pair} if part not in self._known]
         letters = [part for part in new if part.isalpha()]
         others = [part for part in new if not part.isalpha()]
@@ -77,10 +79,17 @@ class WordEncoder:
         self._known.update((part.encode(), array("I", x.ids).tobytes()) for part, x in zip(others, found))
         self._known.update((word, self._known[stem] + self._known[stop]) for word, (stem, stop) in parts.items())
 
-
-def _without_stop(word: bytes) -> tuple[bytes, bytes]:
-    stem = word.rstrip(b".,")
-    return (stem, word[len(stem) :]) if stem.decode()[-1:].isalnum() else (word, b"")
+    def _without_stop(self, word: bytes) -> tuple[bytes, bytes]:
+        stem = word.rstrip(b".,")
+        return (stem, word[len(stem) :]) if self._is_apart(stem.decode()[-1:]) else (word, b"")
+
+    def _is_apart(self, last: str) -> bool:
+        """Whether a character is a letter or digit to its end, also when normalised."""
+        if last not in self._ends_apart:
+            normalizer = self._tokenizer.normalizer
+            normal = normalizer.normalize_str(last) if normalizer else last
+            self._ends_apart[last] = last.isalnum() and normal[-1:].isalnum()
+        return self._ends_apart[last]
 
 
 @lru_cache(maxsize=1)

@@ -37,6 +37,13 @@ def test_words_encode_like_whole_texts(path, tokenizer, text):
     assert packing.encoder_of(path).encode(text) == expected
 
 
+@pytest.mark.parametrize("letter", ["\u09df", "\u095c", "\ufb2a", "\u0130", "é", "e\u0301", "ß", "\u1100\u1161", "५", "²", "ⅷ"])
+def test_stops_behind_letters_that_are_normalised(path, tokenizer, letter):
+    text = f"a{letter}. {letter}, b{letter}., {letter} a{letter}"
+    expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert packing.WordEncoder(path).encode(text) == expected
+
+
 def check_packing(rows, pieces, tokenizer, capacity):
     expected = []
     for doc_id, text, *_ in rows:
