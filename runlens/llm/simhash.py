@@ -104,15 +104,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return x.join(y, close).select(F.col("x.bits").alias("a"), F.col("y.bits").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked.
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``near_duplicates`` as ``doc_id, text_hash, bits, root, component_id``.
 
-    Two fingerprints are linked when at most ``max_bits`` of their bits differ, and groups are what
-    links connect. Returns one row per input row: ``doc_id, fingerprint, component_id, text_hash``.
-    ``fingerprint`` has 16 hex digits, ``component_id`` is the group's smallest doc_id, and
-    ``text_hash`` tells apart rows that repeat a doc_id. NULL and empty texts have fingerprint 0 and
-    are linked like others. Equal fingerprints are joined once, however many rows share them. Other
-    columns are ignored; an empty table gives an empty result.
+    ``root`` is the group's smallest fingerprint. It tells groups apart whatever their doc_ids are.
     """
     rows = settled(
         docs.select(
@@ -126,17 +121,31 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int =
     grouped = prints.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     firsts = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Written first, so that the join below may split a fingerprint that very many rows share.
-    named = settled(grouped.join(firsts, "root").select("bits", "component_id"))
-    return rows.join(named, "bits").select(
+    named = settled(grouped.join(firsts, "root").select("bits", "root", "component_id"))
+    return rows.join(named, "bits")
+
+
+def near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked.
+
+    Two fingerprints are linked when at most ``max_bits`` of their bits differ, and groups are what
+    links connect. Returns one row per input row: ``doc_id, fingerprint, component_id, text_hash``.
+    ``fingerprint`` has 16 hex digits, ``component_id`` is the group's smallest doc_id (NULL if it has none), and
+    ``text_hash`` tells apart rows that repeat a doc_id. NULL and empty texts have fingerprint 0 and
+    are linked like others. Equal fingerprints are joined once, however many rows share them. Other
+    columns are ignored; an empty table gives an empty result.
+    """
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of ``docs`` from each group of ``near_duplicates``, with all its columns: the one
-    with the smallest doc_id. Of rows that repeat that doc_id, one stays."""
-    groups = near_duplicates(docs, **options)
-    stays = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("stays"))
+    with the smallest doc_id, or one without if none has any. Of rows that repeat that doc_id, one
+    stays."""
+    order = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "text_hash")
+    stays = _grouped(docs, shingle_words, max_bits).groupBy("root").agg(F.min(order).alias("stays"))
     kept = stays.select(F.col("stays.doc_id").alias("kept_id"), F.col("stays.text_hash").alias("kept_hash"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
