@@ -53,10 +53,11 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     Queries are the rows for which ``is_query`` holds. A row is not its own neighbour. Distances are
     numbers of differing bits; ties go to the smaller id. A query has fewer neighbours only if there
     are fewer other rows. Rows with equal codes are looked up once, so any number may share a code.
-    Ids are expected to be unique and rows with a NULL id are left out; an empty table gives an empty
-    result.
+    Rows that repeat an id and its code count once; an id is expected to have one code. Rows with a
+    NULL id are left out; an empty table gives an empty result.
     """
-    rows = settled(codes.where("id IS NOT NULL").select("id", "code", is_query.alias("is_query")))
+    given = codes.where("id IS NOT NULL").select("id", "code", is_query.alias("is_query"))
+    rows = settled(given.groupBy("id", "code").agg(F.max("is_query").alias("is_query")))
     # A query's k nearest and itself: no more ids of one code can ever be needed.
     first = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     entries = settled(
