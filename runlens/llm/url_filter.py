@@ -2,7 +2,8 @@
 
 Addresses that a rule decides are the examples. Each class has a Markov model of characters whose
 order varies with the evidence: a character is predicted from the longest context that was ever
-followed by it, and shorter contexts smooth the prediction. An address's score is the mean log
+followed by it, and shorter contexts smooth the prediction. Longer contexts that were never followed
+by it make it less likely, the more so the more often they were seen. An address's score is the mean log
 ratio of its characters' likelihoods under the two models.
 """
 
@@ -59,10 +60,11 @@ def _runs(addresses: DataFrame, *columns: str) -> DataFrame:
 
 
 def character_models(examples: DataFrame) -> DataFrame:
-    """Both models in one table: ``run, ratio``, from ``examples`` (address, verdict, n).
+    """Both models in one table: ``run, ratio, back_off``, from ``examples`` (address, verdict, n).
 
     ``ratio`` is the log of how much likelier the run's last character is, after the characters
-    before it, among allowed addresses than among blocked ones.
+    before it, among allowed addresses than among blocked ones. ``back_off`` is what to add for a
+    character that was never seen after the run: the log ratio of the shorter context's weights.
     """
     weight = {v: F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(v) for v in ("allow", "block")}
     seen = settled(_runs(examples, "verdict", "n").groupBy("run", "length").agg(*weight.values()))
@@ -77,7 +79,9 @@ def character_models(examples: DataFrame) -> DataFrame:
         longer = known.where(F.col("length") == length).withColumn("shorter", F.expr("substring(run, 2)"))
         models = longer.join(shorter, "shorter").select("run", *[_smoothed(v, F.col(f"q_{v}")) for v in weight])
         table = table.union(models)
-    return table.select("run", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
+    back_off = F.log((F.col("block_after") + SMOOTHING) / (F.col("allow_after") + SMOOTHING)).alias("back_off")
+    ratios = table.select("run", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
+    return ratios.join(contexts.select(F.col("context").alias("run"), back_off), "run", "full")
 
 
 def _smoothed(verdict: str, shorter: Column) -> Column:
@@ -96,19 +100,30 @@ def _longest_runs(addresses: DataFrame) -> DataFrame:
 def address_scores(addresses: DataFrame, models: DataFrame) -> DataFrame:
     """The mean log ratio per character of distinct ``addresses`` (address): ``address, score``.
 
-    Each distinct run is looked up once, by the longest of its endings that the models hold, so an
-    address sends one row per character to the join.
+    Each distinct run is looked up once, with all its endings and their contexts, so an address sends
+    one row per character to the join. Characters that no example holds are left out of the mean.
     """
     runs = _longest_runs(addresses)
-    size = F.char_length("longest")
-    endings = (
+    size, length, is_context = F.char_length("longest"), F.col("length"), F.col("is_context")
+    parts = (
         runs.select(F.col("run").alias("longest"))
         .distinct()
         .select("longest", F.explode(F.sequence(F.lit(1), size)).alias("length"))
-        .select("longest", "length", F.substring(F.col("longest"), size - F.col("length") + 1, F.col("length")).alias("run"))
+        .select("longest", "length", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_context"))
+        .where("length > 1 OR NOT is_context")
+        .select("longest", "length", "is_context", F.substring(F.col("longest"), size - length + 1, length - is_context.cast("int")).alias("run"))
     )
-    ratios = endings.join(models, "run").groupBy(F.col("longest").alias("run")).agg(F.max_by("ratio", "length").alias("ratio"))
-    return runs.join(settled(ratios), "run").groupBy("address").agg(F.avg("ratio").alias("score"))
+    seen_length = F.when(~is_context & F.col("ratio").isNotNull(), length)
+    found = parts.join(models, "run").groupBy(F.col("longest").alias("run")).agg(
+        F.max_by("ratio", seen_length).alias("ratio"),
+        F.max(seen_length).alias("seen"),
+        *[F.max(F.when(is_context & (length == n), F.col("back_off"))).alias(f"back_off_{n}") for n in range(2, LONGEST + 1)],
+    )
+    value = F.col("ratio")
+    for n in range(2, LONGEST + 1):
+        value += F.when(F.col("seen") < n, F.coalesce(f"back_off_{n}", F.lit(0.0))).otherwise(0.0)
+    ratios = settled(found.where("seen IS NOT NULL").select("run", value.alias("ratio")))
+    return runs.join(ratios, "run").groupBy("address").agg(F.avg("ratio").alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

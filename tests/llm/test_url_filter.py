@@ -36,7 +36,7 @@ def test_rules_hosts_and_paths(spark):
 
 
 def plain_ratio(examples: dict[str, Counter], address: str) -> float:
-    """The mean over places of the log ratio at the longest run seen in either class."""
+    """The mean over places of the log ratio of the character's likelihoods after its context."""
     runs = {v: Counter() for v in examples}
     for verdict, addresses in examples.items():
         for text, n in addresses.items():
@@ -54,9 +54,9 @@ def plain_ratio(examples: dict[str, Counter], address: str) -> float:
 
     text, ratios = url_filter.START + address, []
     for end in range(2, len(text) + 1):
-        found = [text[end - n : end] for n in range(1, min(url_filter.LONGEST, end) + 1) if text[end - n : end] in seen]
-        if found:
-            ratios.append(math.log(chance("allow", found[-1]) / chance("block", found[-1])))
+        run = text[max(0, end - url_filter.LONGEST) : end]
+        if run[-1] in seen:
+            ratios.append(math.log(chance("allow", run) / chance("block", run)))
     return sum(ratios) / len(ratios)
 
 
