@@ -11,6 +11,7 @@ from runlens.llm import (
     code_search,
     exact_dedup,
     html_text,
+    importance,
     mixing,
     packing,
     passage_dedup,
@@ -90,3 +91,10 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def unrepeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 13-word runs that earlier ones hold."""
     return passage_dedup.remove_repeated_passages(_table(spark, tables, "documents"), window=13).drop("kept_text")
+
+
+def benchmark_like(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark."""
+    return importance.draw_like_target(
+        _table(spark, tables, "documents"), _table(spark, tables, "benchmark"), percent=10, min_words=20, max_words=1, buckets=10_000, seed=2024
+    )
