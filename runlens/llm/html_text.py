@@ -2,8 +2,8 @@
 
 A streaming parser cuts the page into lines at block elements. Each line's ratio of text to tags is
 smoothed over its neighbours, and lines above the page's spread form the content regions. A region
-takes in all lines of the element that holds it, so short paragraphs of an article stay, and the
-regions of text beside it.
+takes in all lines of the element that holds it, so short paragraphs of an article stay. Regions
+around it stay too, however short, unless most of their text is links.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,9 +26,10 @@ LINES = HOLDERS | frozenset(
     "address blockquote caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li ol p pre "
     "summary details table tbody tfoot th thead tr ul".split()
 )
-#: Elements that never hold main text, and others that don't unless they lie around it.
+#: Elements that never hold main text: what stands on both sides of one is the same line. Others hold
+#: none unless they lie around it.
 SILENT = frozenset("button canvas iframe noscript object option script select style svg template textarea title".split())
-ASIDES = SILENT | frozenset("aside dialog footer form head header menu nav".split())
+ASIDES = frozenset("aside dialog footer form head header menu nav".split())
 #: Words in a class or id, and roles, that mark the same kinds of element.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent "
@@ -48,13 +50,29 @@ ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dial
 #: Start tags that end an open element of the same kind, or a paragraph.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 _WORD = re.compile(r"[a-z]{2,}")
+#: Letters of a class or id that are looked at for known words joined together.
+JOINED_LETTERS = 40
+#: Asides inside each other that are told apart. Those further in count as part of the last.
+ASIDE_LEVELS = 50
+#: The beginning of a tag, comment or declaration.
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 #: Weights of a line's neighbours, up to two lines away.
 KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 #: Characters a tag that make a line text whatever else the page holds. Higher ratios count as this
 #: one, so that long paragraphs don't raise the level for others.
 CLEAR_RATIO = 100
-#: Characters outside links that make a region beside a chosen one text, if links hold fewer.
-LEAST_TEXT = 40
+
+
+@lru_cache(maxsize=1 << 14)
+def name_parts(word: str) -> frozenset[str]:
+    """The known words that make up a word of a name, such as comment and list in ``commentlist``; the
+    word itself if it is not made of them."""
+    known = ASIDE_NAMES | PLACE_WORDS
+    if word not in known and len(word) <= JOINED_LETTERS:
+        for cut in range(len(word) - 2, 1, -1):
+            if word[:cut] in known and (rest := name_parts(word[cut:])) <= known:
+                return rest | {word[:cut]}
+    return frozenset({word})
 
 
 def aside_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
@@ -66,7 +84,7 @@ def aside_words(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
     named = {k: v or "" for k, v in attrs}
     found = {"hidden"} & named.keys() | {named.get("role", "").lower()} & ASIDE_ROLES
     for name in f"{named.get('class', '')} {named.get('id', '')}".lower().split():
-        words = set(_WORD.findall(name))
+        words = {part for word in _WORD.findall(name) for part in name_parts(word)}
         if words <= ASIDE_NAMES | PLACE_WORDS:
             found |= words & ASIDE_NAMES
     return found
@@ -102,13 +120,36 @@ class LineParser(HTMLParser):
         self._holders = 0
         self.parents: dict[int, int] = {}  # the holder around each holder
         self._in_link = False
+        self._silent_at = 0  # place in _open of a silent element that is open
         self._new_line()
 
     def _new_line(self) -> None:
         _, holder, asides = self._open[-1]
         self.lines.append(Line(holder, asides))
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)
+
+    def read(self, page: str) -> None:
+        """Parse a whole page. A comment that is never closed runs to its end. A tag whose quotes are
+        never closed ends at its first bracket, and one without a bracket is no text."""
+        self.feed(page)
+        while not self.cdata_elem and _MARKUP.match(self.rawdata):
+            rest = self.rawdata.partition(">")[2]
+            is_comment, self.rawdata = self.rawdata.startswith("<!--"), ""
+            if is_comment:
+                break
+            self.feed(rest)
+        self.close()
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._open[1:], self._silent_at = [], 0
+        if tag in SILENT or self._silent_at:
+            if tag not in VOID:
+                self._silent_at = self._silent_at or len(self._open)
+                self._open.append((tag, *self._open[-1][1:]))
+            return
         block = tag in LINES or tag in ASIDES
         if block:
             ends = _SIBLINGS.get(tag, set()) | {"p"}
@@ -118,7 +159,7 @@ class LineParser(HTMLParser):
             _, parent, asides = self._open[-1]
             holder = parent
             marks = aside_words(tag, attrs)
-            if marks:
+            if marks and len(asides) < ASIDE_LEVELS:
                 asides = (*asides, len(self.asides))
                 self.asides.append(marks)
             in_article = holder < 0
@@ -151,6 +192,12 @@ class LineParser(HTMLParser):
         at = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
         if at:
             del self._open[at:]
+        if self._silent_at >= len(self._open):
+            self._silent_at = 0
+            if tag in SILENT:
+                return
+        if self._silent_at:
+            return
         block = tag in LINES or tag in ASIDES
         if block or self.lines[-1].asides != self._open[-1][2]:
             self._continue(block)
@@ -158,25 +205,30 @@ class LineParser(HTMLParser):
         self._in_link &= tag != "a"
 
     def handle_data(self, data):
+        if self._silent_at:
+            return
         self.lines[-1].parts.append(data)
         if self._in_link:
             self.lines[-1].linked += len(data)
 
 
 def _around_main_text(parser: LineParser, lines: list[Line], sizes: list[int]) -> set[int]:
-    """The elements marked as asides that hold the page's article, or most of its text.
+    """The elements marked as asides that hold the page's article, or all of its text.
 
     The page's article is its main element, or else the longest of the articles with the fewest
     asides around them, unless there is more text around it. Comments and teasers can be articles too.
+    Without one, an aside lies around the text if nothing but links and other asides is outside it.
     """
     own: Counter = Counter()
+    free: Counter = Counter()
     for line, size in zip(lines, sizes):
         own[line.holder if line.holder < 0 else 0, line.asides] += size
+        free[line.asides] += max(0, size - line.linked)
     levels: Counter = Counter()
     for (_, asides), size in own.items():
         levels[asides] += size
-    article, around = 0, set()
     ranked = [(tag == "main", -len(asides), own[holder, asides], holder) for holder, (tag, asides) in parser.articles.items() if own[holder, asides]]
+    article, around = 0, set()
     if ranked:
         is_main, _, size, holder = max(ranked)
         asides = parser.articles[holder][1]
@@ -184,20 +236,21 @@ def _around_main_text(parser: LineParser, lines: list[Line], sizes: list[int]) -
             article, around = holder, set(asides)
     for (holder, asides), size in own.items():
         is_most = asides and holder == article and 2 * size > sum(sizes)
-        if is_most and LONG_ASIDES.isdisjoint(parser.asides[asides[-1]]):
+        is_all = not any(free[asides[:i]] for i in range(len(asides)) if not around.issuperset(asides[: i + 1]))
+        if is_most and is_all and LONG_ASIDES.isdisjoint(parser.asides[asides[-1]]):
             around |= set(asides)
     return around
 
 
-def _beside(parser: LineParser, lines: list[Line], texts: list[str], regions: set[int]) -> set[int]:
-    """The regions of text that have the same parent as one of ``regions``."""
-    parents = {parser.parents[holder] for holder in regions if holder in parser.parents}
-    free, linked = Counter(), Counter()
+def _beside(lines: list[Line], texts: list[str], regions: set[int]) -> set[int]:
+    """The regions with more text outside links than in them, if ``regions`` has any of their kind:
+    articles, or parts of a page without one."""
+    free: Counter = Counter()
     for line, text in zip(lines, texts):
-        if text and parser.parents.get(line.holder) in parents:
-            linked[line.holder] += line.linked
-            free[line.holder] += len(text) - line.linked
-    return {holder for holder, size in free.items() if size >= max(LEAST_TEXT, linked[holder])}
+        if text:
+            free[line.holder] += len(text) - 2 * line.linked
+    kinds = {holder < 0 for holder in regions}
+    return {holder for holder, size in free.items() if size > 0 and (holder < 0) in kinds}
 
 
 def main_text(html: str | None) -> str:
@@ -205,11 +258,9 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = LineParser()
-    parser.feed(html)
-    parser.close()
+    parser.read(html)
     lines = list({id(line): line for line in parser.lines}.values())
-    silent = {i for i, marks in enumerate(parser.asides) if marks & SILENT}
-    texts = [line.text if silent.isdisjoint(line.asides) else "" for line in lines]
+    texts = [line.text for line in lines]
     if parser.asides:
         around = _around_main_text(parser, lines, [len(text) for text in texts])
         texts = [text if around.issuperset(line.asides) else "" for text, line in zip(texts, lines)]
@@ -220,7 +271,7 @@ def main_text(html: str | None) -> str:
     if not content.any():
         content = ratio == ratio.max()
     regions = {line.holder for line, chosen in zip(lines, content) if chosen}
-    regions |= _beside(parser, lines, texts, regions)
+    regions |= _beside(lines, texts, regions)
     return "\n\n".join(text for text, line in zip(texts, lines) if text and line.holder in regions)
 
 
@@ -229,8 +280,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one blank. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-    left out, but not an element around the page's article or most of its text. NULL, empty and text-free pages give an empty text. Repeated rows are extracted each,
-    other columns are ignored, and an empty table gives an empty result.
+    left out, but not an element around the page's article or all of its text. NULL, empty and
+    text-free pages give an empty text. Repeated rows are extracted each, other columns are ignored,
+    and an empty table gives an empty result.
     """
 
     @F.pandas_udf("string")

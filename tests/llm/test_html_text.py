@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from runlens.llm.html_text import extract_main_text, main_text
@@ -40,6 +42,31 @@ PAGES = {
     "head that is never closed": (f"<html><head><title>T</title><body><p>{LONG}</p>", LONG),
     "plain text": ("just text", "just text"),
     "no text": ("<html><body><img></body></html>", ""),
+    "short parts in elements of their own": (
+        f"<div><h1>Head</h1></div><div><p>{LONG}</p></div><div><p>The end.</p></div>",
+        f"Head\n\n{LONG}\n\nThe end.",
+    ),
+    "heading in an element further off": (
+        f"<div class=top-menu>Menu</div><div><div><h1>Head</h1></div></div><div><div><p>{LONG}</p></div></div>",
+        f"Head\n\n{LONG}",
+    ),
+    "notice longer than the text": (f"<div class=cookie-notice><p>{LONG} {LONG}</p></div><div><p>{LONG}</p></div>", LONG),
+    "advert longer than the text": (f"<div><p>{LONG}</p></div><div class=ad>{LONG} {LONG}</div>", LONG),
+    "sidebar longer than the text": (f"<div id=sidebar><p>{LONG}</p><p>{LONG}</p></div><div><p>Short text.</p></div>", "Short text."),
+    "form longer than the text": (f"<div><p>{LONG}</p></div><form>{LONG} {LONG}<button>Send</button></form>", LONG),
+    "silent elements inside a paragraph": (
+        "<article><p>one <script>x('<p>')</script>two <svg><title>t</title><path d=1></svg>three<noscript><p>no</p></noscript> "
+        f"four <button>Buy</button>five</p><p>{LONG}</p></article>",
+        f"one two three four five\n\n{LONG}",
+    ),
+    "reader comments under joined names": (
+        f"<article><p>{LONG}</p><ol class=commentlist><li>{LONG}</li></ol><div id=relatedPosts>x</div></article>",
+        LONG,
+    ),
+    "comment that is never closed": (f"<article><p>{LONG}</p><!-- <p>hidden</p> <b>more", LONG),
+    "quote that is never closed": (f"<article><p>{LONG}</p><p><a href='x>link</a> goes on</p>", f"{LONG}\n\nlink goes on"),
+    "unknown declaration": (f"<![odd thing]><p>{LONG}</p><![CDATA[x]]>", LONG),
+    "tag that is never finished": (f"<p>{LONG}</p><p>a < b <a href=x", f"{LONG}\n\na < b"),
     "cut off": (f"<article><p>{LONG}</p><p>end", f"{LONG}\n\nend"),
 }
 
@@ -60,6 +87,13 @@ def test_main_text(name):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a href=\"", "<!-- x", "</", "<", "<b ='", "<a href='x'>", "<div class=adadadadad>", "<svg>", "&am"])
+def test_broken_pages_take_seconds(piece):
+    start = time.process_time()
+    main_text("<p>text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_tables(spark):
     schema = "page_id long, url string, html string, text int"
     rows = [(1, "u", "<p>é b</p>", 5), (2, None, None, 5), (3, "u", "", 5), (1, "u", "<p>é b</p>", 5), (4, "u", "<p>x " * 20000, 5)]
