@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from runlens.functions.columns import day_of, hour_of_day, round2, safe_ratio, timing_columns, total_time
 
 TIME = "wall_clock_time"
+#: Epoch seconds at the beginning of the year 1.
+YEAR_ONE = -62_135_596_800
 
 
 def _span_seconds(first: str, last: str):
@@ -104,23 +106,29 @@ def sites_in_progress(runs: DataFrame) -> DataFrame:
 
     A site is in progress for its total execution time, rounded to hundredths of a second, up to its
     completion (excluded). Untimed rows and totals that are infinite or not above 0 are left out.
+    Time before the year 1, which a timestamp can't tell, counts neither.
+
     Starts and ends are first added up per instant. An hour has 360,000 instants, so the running
-    count within an hour is bounded however many sites there are.
+    count within an hour is bounded however many sites there are. A site adds rows only for the hours
+    in which it begins and ends. Those in between are counted for all sites at once.
     """
     tick, hour_ticks = 100, 360_000
     total = total_time(timing_columns(runs))
-    end = F.col("wall_clock_timestamp") * F.lit(tick)
+    clock = F.col("wall_clock_timestamp")
+    longest = F.greatest(clock - F.lit(YEAR_ONE), F.lit(0)).cast("double")
     spans = (
-        runs.where(F.col("wall_clock_timestamp").isNotNull() & (total < F.lit(float("inf"))))
-        .select(end.alias("end"), F.round(total * F.lit(float(tick))).cast("long").alias("ticks"))
+        runs.where(clock.isNotNull() & (total > 0) & (total < F.lit(float("inf"))))
+        .select(
+            (clock * F.lit(tick)).alias("end"),
+            F.round(F.greatest(F.least(total, longest), F.lit(0.0)) * F.lit(float(tick))).cast("long").alias("ticks"),
+        )
         .where("ticks > 0")
         .select("end", (F.col("end") - F.col("ticks")).alias("start"))
+        .withColumn("first", F.floor(F.col("start") / hour_ticks).cast("long"))
+        .withColumn("last", F.floor((F.col("end") - 1) / hour_ticks).cast("long"))
     )
 
-    def hour_of(instant):
-        return F.floor(instant / F.lit(hour_ticks)).cast("long")
-
-    hourly = spans.select("start", "end", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))).alias("hour"))
+    hourly = spans.select("start", "end", F.explode(F.array_distinct(F.array("first", "last"))).alias("hour"))
     begins = F.greatest(F.col("start"), F.col("hour") * hour_ticks)
     ends = F.least(F.col("end"), (F.col("hour") + 1) * hour_ticks)
     changes = F.array(
@@ -133,17 +141,45 @@ def sites_in_progress(runs: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.sum("site").alias("sites"), F.sum("busy").alias("busy"))
     )
     running = F.sum("change").over(Window.partitionBy("hour").orderBy("instant"))
-    return (
+    partly = (
         instants.withColumn("in_progress", running)
         .groupBy("hour")
         .agg(F.sum("sites").alias("sites"), F.sum("busy").alias("busy"), F.max("in_progress").alias("max_in_progress"))
-        .select(
-            F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
-            "sites",
-            (F.col("busy") / F.lit(float(tick))).alias("busy_seconds"),
-            (F.col("busy") / F.lit(float(hour_ticks))).alias("mean_in_progress"),
-            "max_in_progress",
-        )
+    )
+    whole = _hours_covered(spans)
+    covered = F.coalesce("covering", F.lit(0))
+
+    def with_covering(column: str, each: int = 1):
+        return F.coalesce(column, F.lit(0)) + covered * F.lit(each)
+
+    busy = with_covering("busy", hour_ticks)
+    return partly.join(whole, "hour", "full").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        with_covering("sites").alias("sites"),
+        (busy / F.lit(float(tick))).alias("busy_seconds"),
+        (busy / F.lit(float(hour_ticks))).alias("mean_in_progress"),
+        with_covering("max_in_progress").alias("max_in_progress"),
+    )
+
+
+def _hours_covered(spans: DataFrame) -> DataFrame:
+    """Hours between the ``first`` and ``last`` one of some span, with how many spans cover them.
+
+    The window runs over clock hours, one row for each in which any span's cover begins or ends.
+    """
+    change = F.array(
+        F.struct((F.col("first") + 1).alias("hour"), F.lit(1).alias("change")),
+        F.struct(F.col("last").alias("hour"), F.lit(-1).alias("change")),
+    )
+    by_hour = Window.orderBy("hour")
+    return (
+        spans.where(F.col("last") > F.col("first") + 1)
+        .select(F.inline(change))
+        .groupBy("hour")
+        .agg(F.sum("change").alias("change"))
+        .select("hour", F.sum("change").over(by_hour).alias("covering"), F.lead("hour").over(by_hour).alias("next"))
+        .where("covering > 0")
+        .select(F.explode(F.sequence(F.col("hour"), F.col("next") - 1)).alias("hour"), "covering")
     )
 
 

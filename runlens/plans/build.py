@@ -8,7 +8,8 @@ exports CSV and Parquet. The only wide step is the join; header discovery is a s
 ``resume_build_runs`` stages the raw rows and the typed manifest as Parquet attempts, each in its
 own folder, and reuses a stage only when the inputs are the same files as then and an attempt carries
 Spark's ``_SUCCESS`` marker. An attempt left half-written by an interrupted run is ignored, never
-appended to. Nothing is deleted; the run table is published as a view of the new folder.
+appended to. Nothing is deleted. All jobs publish their tables alike (see ``storage.save_table``), so
+they can replace each other's run table, and one that fails leaves it as it was.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from runlens.sources.files import finished_attempts, new_attempt, path_exists
 
 @dataclass
 class BuildOutputs:
-    """Where a build writes: catalog table names, the folder holding their files (default: the
-    session's warehouse) and export folders (skipped when None)."""
+    """Where a build writes: table names, the folder holding their files (default: the session's
+    warehouse) and export folders (skipped when None)."""
 
     raw_table: str = "raw_execution_data"
     times_table: str = "timestamps"
@@ -146,16 +147,6 @@ def _stage(spark: SparkSession, stage: str, build) -> DataFrame:
     return spark.read.parquet(done)
 
 
-def publish_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Make ``name`` a view of the Parquet data in ``folder``.
-
-    Location and columns change in one catalog update, after the folder is fully written, so readers
-    see the old data or the new. A stored table of that name is not replaced: the update fails.
-    """
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
-    return spark.table(name)
-
-
 def input_version(spark: SparkSession, folder: str, name: str = "*") -> str:
     """A short name for the present state of all files called ``name`` below ``folder``: it changes
     with any path, size or modification time. Only the listing is read."""
@@ -203,10 +194,7 @@ def resume_build_runs(
     times = _stage(
         spark, times_folder, lambda: ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path))
     )
-    target = new_attempt(f"{work_folder.rstrip('/')}/runs")
-    with storage.parquet_micros(spark):
-        ingest.build_run_rows(raw, times).write.parquet(target)
-    return publish_table(spark, runs_table, target)
+    return storage.save_table(ingest.build_run_rows(raw, times), runs_table, f"{work_folder.rstrip('/')}/runs")
 
 
 __all__ = [

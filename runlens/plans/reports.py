@@ -274,9 +274,8 @@ def read_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Storage ---------------------------------------------------------------------------------------
 
 def save_runs_table(spark: SparkSession, tables_dir: str, name: str = "execution_data") -> DataFrame:
-    """Store the run table as catalog table ``name`` (files in a fresh folder below the shared
-    checkpoint folder), replacing an earlier table of that name."""
-    return storage.save_table(_runs(spark, tables_dir), name, path=work_dir(spark, name))
+    """Store the run table as table ``name``, replacing an earlier table of that name."""
+    return storage.save_table(_runs(spark, tables_dir), name)
 
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Keep the stored run table sound: merge new deliveries, set contradictions aside, audit the inputs.
 
-Tables are published as views: rows are first written whole to a fresh folder, then the view is
-pointed there in one catalog update. A job that fails leaves the earlier table as it was.
+A job that fails leaves the earlier table as it was.
 """
 
 from __future__ import annotations
@@ -9,19 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from runlens.operators import ingest, quality
-from runlens.plans.build import publish_table, run_rows
+from runlens.plans.build import run_rows
 from runlens.session import checkpoint_dir, work_dir
 from runlens.sources import measurements, storage
 
 
-def store_view(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a fresh folder in the shared work area and make ``name`` show them."""
-    folder = work_dir(rows.sparkSession, name)
-    with storage.parquet_micros(rows.sparkSession):
-        rows.write.parquet(folder)
-    return publish_table(rows.sparkSession, name, folder)
-
-
 def merge_archives(runs: DataFrame, archives: DataFrame, manifest: DataFrame, table: str = "merged_runs") -> DataFrame:
     """Add the sites of ``archives`` to ``runs``; a site delivered again replaces its earlier rows.
 
@@ -30,11 +21,11 @@ def merge_archives(runs: DataFrame, archives: DataFrame, manifest: DataFrame, ta
     """
     raw = measurements.parse_archive_frame(archives, keep=ingest.needed_for_runs)
     if "ImageNumber" not in raw.columns:  # no archive holds a measurement file with image rows
-        return store_view(runs, table)
+        return storage.save_table(runs, table)
     checkpoint_dir(runs.sparkSession)
     new = run_rows(raw, manifest).checkpoint()
     kept = runs.join(new.select("dirname").distinct(), "dirname", "left_anti").select(*runs.columns)
-    return store_view(kept.unionByName(new, allowMissingColumns=True), table)
+    return storage.save_table(kept.unionByName(new, allowMissingColumns=True), table)
 
 
 def publish_clean_runs(runs: DataFrame, table: str = "clean_runs", quarantine: str = "disputed_runs") -> DataFrame:
@@ -42,8 +33,8 @@ def publish_clean_runs(runs: DataFrame, table: str = "clean_runs", quarantine: s
     contradict each other. Exact repeats are one version. Returns the clean table."""
     checkpoint_dir(runs.sparkSession)
     clean, disputed = quality.split_versions(runs.distinct().checkpoint())
-    store_view(disputed, quarantine)
-    return store_view(clean, table)
+    storage.save_table(disputed, quarantine)
+    return storage.save_table(clean, table)
 
 
 def audit_ingest(rows: DataFrame, texts: DataFrame, archives: DataFrame, manifest: DataFrame) -> DataFrame:

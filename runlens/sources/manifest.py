@@ -14,9 +14,10 @@ def read_file_times(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless manifest: one line per file, four text fields kept as written.
 
     A line with another number of fields fails the job, also where a query needs only some of the
-    fields: each field is taken from the whole parsed line.
+    fields: each field is taken from the whole parsed line. A line of blanks fails too; only empty
+    lines are skipped.
     """
-    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    lines = spark.read.text(path).where("value != ''")
     keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     # Missing fields are NULL and empty ones are not, as no field is read as NULL.
     line = F.from_csv("value", f"{MANIFEST_SCHEMA}, further string", {"nullValue": "\0", **keep})

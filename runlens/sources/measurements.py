@@ -86,6 +86,8 @@ def header_names(texts: DataFrame) -> dict[str, int]:
 def _converted(values: list[str | None], kind: str, name: str, path: str) -> list:
     convert = {"bigint": int, "double": float}.get(kind, str)
     try:
+        if convert is not str and (joined := next((v for v in values if v and "_" in v), None)):
+            raise ValueError(f"{joined!r} is not a number")
         return [convert(v) if v else None for v in values]
     except ValueError as error:
         raise ValueError(f"column {name} of {path}: {error}; pass its type if it isn't {kind}") from error

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -10,19 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from runlens.sources.files import new_attempt
+
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Store ``df`` as the catalog table ``name``, replacing (never appending to) an earlier one,
-    and return the stored table read back. ``path`` places the table's files (an external table);
-    by default they go to the session's warehouse folder."""
+def save_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``df`` as the table ``name``, replacing (never appending to) an earlier one, and return
+    the stored table read back.
+
+    The rows are first written whole to a fresh folder below ``folder``, by default
+    ``<name>.versions`` in the session's warehouse. Only then does the name change over to them, so a
+    save that fails leaves the earlier table as it was, and ``df`` may read the table that it
+    replaces. Earlier versions stay on disk for their owner to delete.
+    """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
+    version = new_attempt(folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}.versions")
     with parquet_micros(spark):
-        writer.saveAsTable(name)
+        df.write.parquet(version)
+    return publish_table(spark, name, version)
+
+
+def publish_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make ``name`` a view of the Parquet data in ``folder``.
+
+    Location and columns change in one catalog update, so readers see the old data or the new. A
+    table of that name that holds its own files is first renamed to ``<name>_replaced_<id>``, and named
+    back if the update fails.
+    """
+    kept = None
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType in ("MANAGED", "EXTERNAL"):
+        kept = f"{name}_replaced_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {kept}")
+    try:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    except Exception:
+        if kept:
+            spark.sql(f"ALTER TABLE {kept} RENAME TO {name}")
+        raise
     return spark.table(name)
 
 

@@ -86,6 +86,22 @@ def test_sites_in_progress(spark):
     ]
 
 
+def test_sites_in_progress_over_many_hours(spark):
+    rows = [
+        run_row(1, 4 * 3600 + 10, (4 * 3600.0, None, None)),  # from 10 s after BASE, over five hours
+        run_row(2, 2 * 3600 + 60, (60.0, None, None)),
+        run_row(3, 30, (1e300, None, None)),  # longer than there are years
+        run_row(4, 30, (-math.inf, None, None)),
+        run_row(5, 30, (math.inf, -math.inf, None)),
+    ]
+    found = throughput.sites_in_progress(runs_frame(spark, rows, partitions=3))
+    late = found.where(F.unix_seconds("hour_start") >= BASE).orderBy("hour_start").drop("hour_start", "mean_in_progress")
+    assert [tuple(r) for r in late.collect()] == [(2, 3620.0, 2), (1, 3600.0, 1), (2, 3660.0, 2), (1, 3600.0, 1), (1, 10.0, 1)]
+    early = found.where(F.unix_seconds("hour_start") < BASE)
+    assert early.where("sites != 1 OR busy_seconds != 3600 OR max_in_progress != 1").count() == 0
+    assert early.count() == (BASE - throughput.YEAR_ONE) // 3600
+
+
 def test_contradicting_versions_are_set_aside(spark):
     same = run_row(1, 0, (0.0, NAN, None))
     rows = [same, same, run_row(1, 0, (-0.0, NAN, None)), run_row(2, 5, (1.0, 1.0, 1.0)), run_row(2, None, (1.0, 1.0, 1.0))]

@@ -240,6 +240,41 @@ def test_resume_discards_incomplete_stage(spark, tree, scratch):
     assert len(os.listdir(os.path.join(work, "runs"))) == 2
 
 
+def test_all_builds_replace_one_run_table(spark, tree, scratch):
+    root, manifest = tree
+    expected = sorted(map(str, build.build_execution_tables(spark, root, manifest).collect()))
+    for _ in range(2):
+        resumed = build.resume_build_runs(spark, root, manifest, os.path.join(scratch, "work"))
+        assert sorted(map(str, resumed.collect())) == expected
+        assert sorted(map(str, build.build_execution_tables(spark, root, manifest).collect())) == expected
+    assert sorted(map(str, spark.table("execution_data").collect())) == expected
+
+
+def test_line_of_blanks_fails(spark, scratch):
+    path = os.path.join(scratch, "blank.csv")
+    with open(path, "w") as handle:
+        handle.write("./a/Image.csv,1,2,3\n\n   \n")
+    with pytest.raises(Exception, match="another number of fields"):
+        manifest_source.read_file_times(spark, path).collect()
+
+
+def test_underscores_are_no_part_of_numbers(spark):
+    texts = spark.createDataFrame([("extracted_data/a/Image.csv", "ImageNumber,ExecutionTime_01Load\n1,2_5\n")], "path string, body string")
+    with pytest.raises(Exception, match="2_5"):
+        measurements.parse_measurement_texts(texts).collect()
+
+
+def test_directory_with_very_many_manifest_lines(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
+    raw = spark.createDataFrame([("long", 1), ("long", 2), ("short", 3), ("none", 4)], "dirname string, ImageNumber long")
+    lines = [("long", i % 95) for i in range(100)] + [("short", 7)]
+    times = spark.createDataFrame(lines, "dirname string, mod_timestamp long").withColumn("wall_clock_time", F.timestamp_seconds("mod_timestamp"))
+    joined = ingest.attach_file_times(raw, times)
+    expected = [("long", n, i % 95) for n in (1, 2) for i in range(100)] + [("none", 4, None), ("short", 3, 7)]
+    found = [(r.dirname, r.ImageNumber, r.wall_clock_timestamp) for r in joined.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_stall_report_from_files(spark, tree, scratch):
     root, manifest = tree
     report = build.stall_report_from_files(spark, root, manifest, "t_stall_runs", os.path.join(scratch, "runs"))

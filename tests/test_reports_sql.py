@@ -20,7 +20,6 @@ CASES = {
     "with_gaps": sequence.WITH_GAPS_SQL,
     "with_running_rate": sequence.WITH_RUNNING_RATE_SQL,
     "with_buckets": sequence.WITH_BUCKETS_SQL,
-    "timeline": sequence.TIMELINE_SQL,
     "gap_stats": gaps.GAP_STATS_SQL,
     "stall_summary_by_batch": gaps.STALL_SUMMARY_BY_BATCH_SQL,
     "with_total_time": timings.WITH_TOTAL_TIME_SQL,

@@ -41,6 +41,24 @@ def test_save_table_replaces(spark, scratch):
     assert stored.count() == 8 and same_rows(stored, rows)
 
 
+def test_failed_save_leaves_the_earlier_table(spark, scratch):
+    rows = eight_sites(spark)
+    storage.save_table(rows, "t_kept", scratch)
+    broken = rows.withColumn("well", F.when(F.col("site") == 8, F.raise_error(F.lit("made up"))).otherwise(F.col("well")))
+    with pytest.raises(Exception, match="made up"):
+        storage.save_table(broken, "t_kept", scratch)
+    assert same_rows(spark.table("t_kept"), rows)
+    halved = storage.save_table(spark.table("t_kept").where("site <= 4"), "t_kept", scratch)  # reads what it replaces
+    assert halved.count() == 4
+
+
+def test_a_table_with_files_of_its_own_is_replaced_and_kept(spark):
+    eight_sites(spark).write.saveAsTable("t_own_files")
+    assert storage.save_table(spark.range(3), "t_own_files").count() == 3
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("t_own_files_replaced_")]
+    assert len(kept) == 1 and spark.table(kept[0]).count() == 8
+
+
 def test_read_runs_skips_missing_and_names_all(spark, scratch):
     rows = eight_sites(spark)
     rows.write.parquet(os.path.join(scratch, "second"))
