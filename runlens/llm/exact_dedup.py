@@ -68,8 +68,9 @@ def exact_duplicates(docs: DataFrame, hashed: Callable[[Column], Column] = conte
     rows = settled(
         keyed.select("doc_id", "n_chars", "row_id", "key", F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"))
     )
-    groups = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("group_size"), F.min(_preference("row_id")).alias("stays")
+    # Spark splits a large group's rows over tasks only where both sides of the join are plain tables.
+    groups = settled(
+        rows.groupBy("key").agg(F.count(F.lit(1)).alias("group_size"), F.min(_preference("row_id")).alias("stays"))
     )
     return rows.join(groups, "key").select(
         "doc_id",

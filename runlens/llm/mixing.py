@@ -3,8 +3,8 @@
 The mix is a number of equal blocks of words. Each output shard of the mix holds the same number of
 blocks, and the blocks are given to sources by the highest quotients ``target / (2 k - 1)`` for a
 source's k-th block. That fixes an integer quota per source and shard. Each source lays its
-documents end to end in a seeded order and hands out its blocks from the start of that order,
-beginning again when it runs out.
+documents end to end in a seeded order and hands out its blocks from the start of that order, shard
+by shard, beginning again when it runs out.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from runlens.llm.text import settled, word_count
 
 #: A source's documents are ordered in this many slices, so that no task sorts a whole source.
 ORDER_SLICES = 4096
+#: Shards of the mix. Shards hold more blocks rather than being more.
+MOST_SHARDS = 4096
 
 
 def _source_key(source: Column) -> Column:
@@ -98,6 +100,15 @@ def shard_quotas(targets: DataFrame, block_words: int, blocks_per_shard: int) ->
     return won.select("source_key", "shard", (F.col("held") - earlier).alias("quota"))
 
 
+def _shard_beginnings(quotas: DataFrame, block_words: int) -> DataFrame:
+    """Each source's quota over all shards, and where in its words each shard begins: ``shards``, at
+    most MOST_SHARDS pairs of ``begin`` and ``shard``."""
+    before = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum("quota").over(before), F.lit(0)) * block_words
+    begun = quotas.where("quota > 0").select("source_key", "quota", F.struct(begin.alias("begin"), "shard").alias("shard"))
+    return begun.groupBy("source_key").agg(F.sum("quota").alias("quota"), F.sort_array(F.collect_list("shard")).alias("shards"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float],
@@ -112,9 +123,10 @@ def mix_sources(
     """How many words the mix takes from each row of ``docs`` (doc_id, text, source).
 
     Sources, ordered by code point with NULL last, weigh ``weights`` in turn. Returns ``doc_id,
-    size, source_size, target, taken``, one row per input row: the row's words, its source's words
-    and target, and the words taken, repeats counted. ``taken`` is never above ``max_repeats`` times
-    ``size``. With ``carry``, a column ``row`` holds the whole input row as a struct.
+    size, source_size, target, taken, shard``, one row per input row: the row's words, its source's
+    words and target, the words taken, repeats counted, and the shard of the mix in which they first
+    stand (NULL if none are taken). ``taken`` is never above ``max_repeats`` times ``size``. A shard
+    holds ``blocks_per_shard`` blocks, or more if there would be too many shards. With ``carry``, a column ``row`` holds the whole input row as a struct.
 
     A document's repeats are whole: all but the one where a source's last block ends are taken a
     whole number of times. NULL and empty texts have size 0 and are never taken. Rows that repeat
@@ -133,14 +145,24 @@ def mix_sources(
     slices = settled(sized.groupBy("source_key", "slice").agg(F.sum("size").alias("slice_size")))
     sources = cyclic_weights(slices.groupBy("source_key").agg(F.sum("slice_size").alias("source_size")), weights)
     targets = settled(source_targets(sources, share, max_repeats))
-    quotas = shard_quotas(targets, block_words, blocks_per_shard).groupBy("source_key").agg(F.sum("quota").alias("quota"))
+    n_blocks = int((targets.agg(F.sum("target")).first()[0] or 0) / block_words)
+    blocks_per_shard = max(blocks_per_shard, -(-n_blocks // MOST_SHARDS))
+    quotas = _shard_beginnings(shard_quotas(targets, block_words, blocks_per_shard), block_words)
     limit = max_repeats * F.col("source_size")
     plan = targets.join(quotas, "source_key", "left").withColumn(
         "words", F.least(F.coalesce(F.col("quota"), F.lit(0)) * block_words, limit).cast("long")
     )
     ahead = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    placed = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0))).join(
-        plan.select("source_key", "source_size", "target", "words"), "source_key"
+    slice_start = F.col("slice_start")
+
+    def in_slice(shard: Column, i: Column) -> Column:
+        following = F.get("shards", i + 1)["begin"]
+        return (shard["begin"] < slice_start + F.col("slice_size")) & (following.isNull() | (following > slice_start))
+
+    placed = (
+        slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))
+        .join(plan.select("source_key", "source_size", "target", "words", "shards"), "source_key")
+        .withColumn("shards", F.filter("shards", in_slice))
     )
     within = (
         Window.partitionBy("source_key", "slice")
@@ -150,6 +172,8 @@ def mix_sources(
     start, size = F.col("start"), F.col("size")
     rounds = F.expr("words div greatest(source_size, 1)")
     rest = F.expr("words % greatest(source_size, 1)")
+    taken = rounds * size + F.least(start + size, rest) - F.least(start, rest)
+    begun = F.array_max(F.filter("shards", lambda shard: shard["begin"] <= start))
     return (
         sized.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(placed, ["source_key", "slice"])
@@ -159,7 +183,8 @@ def mix_sources(
             "size",
             "source_size",
             "target",
-            (rounds * size + F.least(start + size, rest) - F.least(start, rest)).alias("taken"),
+            taken.alias("taken"),
+            F.when(taken > 0, begun["shard"]).alias("shard"),
             *(["row"] if carry else []),
         )
     )

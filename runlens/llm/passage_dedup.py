@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,12 @@ from xxhash import xxh3_64_intdigest
 
 #: Words of an anchor, the run with the smallest hash within a window.
 ANCHOR = 6
-#: The sketch has ROWS rows of 2**ROW_BITS counters, cut into slices of 2**SLICE_BITS. Counters stop
-#: at two, and two means repeated. A worker holds one bit for each counter: 32 MB in all. More text
-#: makes more windows pass that don't repeat, which costs time but changes no result.
-ROWS, ROW_BITS, SLICE_BITS = 2, 27, 24
+#: The sketch has ROWS rows of counters, cut into slices of up to 2**SLICE_BITS that are merged each
+#: in a task. Counters stop at two, and two means repeated. There is a counter in a row for every
+#: COUNTED_BYTES of text, up to 2**MOST_ROW_BITS. A worker holds one bit for each counter: 256 MB at
+#: most. Text beyond some 30 GB makes more windows pass that don't repeat, which costs time but
+#: changes no result.
+ROWS, COUNTED_BYTES, MOST_ROW_BITS, SLICE_BITS = 2, 4, 30, 24
 #: Words that are hashed at a time.
 CHUNK_WORDS = 1 << 18
 #: Anchors or windows that a task holds before it passes them on, and texts that it rebuilds at a time.
@@ -100,13 +103,28 @@ def _held(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]
         yield [np.concatenate(column) for column in zip(*some)]
 
 
-def _counters(anchors: np.ndarray) -> list[np.ndarray]:
+def _row_bits(docs: DataFrame) -> int:
+    """The base-2 logarithm of the counters in a row of the sketch, by the length of all texts."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((n_bytes // COUNTED_BYTES).bit_length(), 16), MOST_ROW_BITS)
+
+
+def _counters(anchors: np.ndarray, row_bits: int) -> list[np.ndarray]:
     """Each anchor's counter in each row of the sketch, numbered over all rows."""
-    shift = np.uint64(64 - ROW_BITS)
-    return [((_mixed(anchors * prime) >> shift).astype(np.uint32) + np.uint32(i << ROW_BITS)) for i, prime in enumerate(_PRIMES[:ROWS])]
+    shift = np.uint64(64 - row_bits)
+    return [((_mixed(anchors * prime) >> shift).astype(np.uint32) + np.uint32(i << row_bits)) for i, prime in enumerate(_PRIMES[:ROWS])]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as the compressed steps between them, most of which fit a byte."""
+    return compress(np.diff(numbers, prepend=np.uint32(0)).astype(np.uint32).tobytes(), 1)
+
+
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(decompress(steps), np.uint32), dtype=np.uint32)
 
 
-def _sketched(window: int) -> Callable:
+def _sketched(window: int, row_bits: int) -> Callable:
     """Sketch a task's texts: the numbers of counters at one, and at two, in each slice."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -117,7 +135,7 @@ def _sketched(window: int) -> Callable:
                 # Neighbouring windows share one occurrence of their anchor.
                 new = np.ones(len(anchors), bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (found.row[1:] != found.row[:-1])
-                yield tuple(_counters(anchors[new]))
+                yield tuple(_counters(anchors[new], row_bits))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for seen in _held(counted(batches)):
@@ -125,8 +143,9 @@ def _sketched(window: int) -> Callable:
             slices = counters >> np.uint32(SLICE_BITS)
             for part in np.unique(slices):
                 own = slices == part
-                one, two = counters[own & (counts == 1)], counters[own & (counts > 1)]
-                yield pd.DataFrame({"slice": [int(part)], "one": [one.tobytes()], "two": [two.tobytes()]})
+                inside = counters[own] - (np.uint32(part) << np.uint32(SLICE_BITS))
+                one, two = _packed(inside[counts[own] == 1]), _packed(inside[counts[own] > 1])
+                yield pd.DataFrame({"slice": [int(part)], "one": [one], "two": [two]})
 
     return sketch
 
@@ -137,26 +156,25 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part, one, two in zip(batch["slice"], batch["one"], batch["two"]):
             counts = sums.setdefault(part, np.zeros(1 << SLICE_BITS, np.uint8))
-            inside = np.uint32((1 << SLICE_BITS) - 1)
-            one, two = (np.frombuffer(x, np.uint32) & inside for x in (one, two))
+            one, two = _unpacked(one), _unpacked(two)
             counts[one] = np.minimum(counts[one] + 1, 2)
             counts[two] = 2
     for part, counts in sums.items():
         yield pd.DataFrame({"slice": [part], "bits": [np.packbits(counts == 2, bitorder="little").tobytes()]})
 
 
-def repeated_counters(docs: DataFrame, window: int) -> np.ndarray:
+def repeated_counters(docs: DataFrame, window: int, row_bits: int) -> np.ndarray:
     """The merged sketch of all texts, as one bit for each counter: whether it reached two."""
-    sketches = docs.select("text").mapInPandas(_sketched(window), "slice int, one binary, two binary")
-    bits = np.zeros(ROWS << (ROW_BITS - 3), np.uint8)
+    sketches = docs.select("text").mapInPandas(_sketched(window, row_bits), "slice int, one binary, two binary")
     size = 1 << (SLICE_BITS - 3)
-    slices = ROWS << (ROW_BITS - SLICE_BITS)
+    slices = max(1, ROWS << row_bits >> SLICE_BITS)
+    bits = np.zeros(slices * size, np.uint8)
     for row in sketches.repartition(slices, "slice").mapInPandas(_merged, "slice int, bits binary").toLocalIterator():
         bits[row.slice * size : (row.slice + 1) * size] = np.frombuffer(row.bits, np.uint8)
     return bits
 
 
-def _suspects(docs: DataFrame, window: int, repeated) -> DataFrame:
+def _suspects(docs: DataFrame, window: int, repeated, row_bits: int) -> DataFrame:
     """The windows that may repeat: ``key, more, order_id, text_key, run``.
 
     Where texts that a task holds at once have a window in common, all but the first of them are
@@ -176,7 +194,7 @@ def _suspects(docs: DataFrame, window: int, repeated) -> DataFrame:
             for start, texts in _chunks(batch["text"]):
                 found = WordWindows(texts, window)
                 passed = np.ones(len(found.row), bool)
-                for counter in _counters(found.anchors()):
+                for counter in _counters(found.anchors(), row_bits):
                     passed &= (bits[counter >> np.uint32(3)] >> (counter & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
                 first, second = found.keys()
                 row = start + found.row[passed]
@@ -238,12 +256,13 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
         F.xxhash64("text").alias("text_key"),
         "text",
     )
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_counters(rows, window))
+    row_bits = _row_bits(docs)
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_counters(rows, window, row_bits))
     same_window = Window.partitionBy("key", F.shiftright("more", 32))  # a row or few from each task
     is_open = F.col("run") == 0
     place = F.col("more").bitwiseAND(F.lit(0xFFFFFFFF))
     runs = (
-        _suspects(rows.drop("doc_id"), window, repeated)
+        _suspects(rows.drop("doc_id"), window, repeated, row_bits)
         .withColumn("first_id", F.min(F.when(is_open, F.col("order_id"))).over(same_window))
         .where(~is_open | (F.col("order_id") > F.col("first_id")))
         .groupBy("order_id", "text_key")

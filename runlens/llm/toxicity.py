@@ -3,8 +3,8 @@
 Only some toxic texts are marked, and unmarked text holds toxic ones too. Non-negative
 positive-unlabelled learning corrects for them: the risk of calling text clean is that of all
 unlabelled text less the share ``prior`` that is toxic, and that difference is kept from falling
-below zero. Each task fits a numpy classifier to the confirmed examples and its own share of the
-corpus; the model is their mean.
+below zero. The corpus is dealt by a hash into groups of equal size. A numpy classifier is fitted to
+the confirmed examples and each group; the model is their mean, however Spark reads the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ STEPS, RATE, DECAY = 300, 0.5, 1e-3
 #: A word is used if its share among toxic examples differs from that in the corpus by this many
 #: standard errors of as many texts drawn from the corpus.
 MIN_Z = 6.0
+#: Texts that one classifier is fitted to, and the memory of a task that fits one.
+GROUP_TEXTS = 1 << 15
 #: Letters of a word's beginning, which stands for its inflected forms.
 STEM = 4
 
@@ -124,20 +126,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20
     positive = [[vocabulary[w] for w in words if w in vocabulary] for words in examples]
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, positive))  # bounded by max_examples
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary, _ = shared.value
+        for batch in batches:
+            words = [sorted(vocabulary[w] for w in words_of(x) & vocabulary.keys()) for x in batch["text"]]
+            yield pd.DataFrame({"part": batch["part"], "words": words})
+
+    def fit(texts: pd.DataFrame) -> pd.DataFrame:
         vocabulary, positive = shared.value
-        unlabelled = [
-            np.fromiter((vocabulary[w] for w in words_of(x) & vocabulary.keys()), np.int32)
-            for batch in batches
-            for x in batch["text"]
-        ]
-        if unlabelled:
-            weights, bias = fit_nnpu(positive, unlabelled, len(vocabulary), prior)
-            used = np.flatnonzero(weights)
-            size = float(len(unlabelled))
-            yield pd.DataFrame({"word": [-1, *used], "weight": [bias, *weights[used]], "size": size})
-
-    parts = docs.select("text").mapInPandas(fit, "word int, weight double, size double")
+        weights, bias = fit_nnpu(positive, list(texts["words"]), len(vocabulary), prior)
+        used = np.flatnonzero(weights)
+        return pd.DataFrame({"word": [-1, *used], "weight": [bias, *weights[used]], "size": float(len(texts))})
+
+    n_parts = -(-docs.count() // GROUP_TEXTS)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_parts))).cast("int")
+    texts = docs.select(part.alias("part"), "text").mapInPandas(numbered, "part int, words array<int>")
+    parts = texts.groupBy("part").applyInPandas(fit, "word int, weight double, size double")
     sums = parts.groupBy("word").agg(F.sum(F.col("weight") * F.col("size")).alias("weight"), F.sum("size").alias("size"))
     total = {row.word: (row.weight, row["size"]) for row in sums.collect()}  # at most the vocabulary
     if -1 not in total:

@@ -60,6 +60,19 @@ def test_mix_comes_near_its_targets_whole_and_repeatable(spark):
     assert {r.doc_id: r["size"] for r in one if r.doc_id >= 400} == {400: 0, 401: 0, 402: 2}
 
 
+def test_shards_hold_their_blocks(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join("w" * rng.randrange(1, 9)), rng.choice("aab")) for i in range(2000)]
+    mix = mixing.mix_sources(documents(spark, rows), (1, 1), share=0.5, block_words=4, blocks_per_shard=100).collect()
+    words = Counter()
+    for row in mix:
+        assert (row.shard is None) == (row.taken == 0)
+        words[row.shard] += row.taken
+    full = [n for shard, n in words.items() if shard is not None and shard < max(s for s in words if s is not None)]
+    # A document on the edge of two shards counts for the first, once for each source.
+    assert len(full) > 5 and all(abs(n - 400) <= 2 * 8 for n in full)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA), (1, 2)).count() == 0
     docs = same_columns_but_text(spark, ["a b c", "", None, "d"])

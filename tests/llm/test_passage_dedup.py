@@ -72,12 +72,17 @@ def test_texts_may_be_dealt_anew_at_each_read(spark):
     assert sorted(map(tuple, got)) == [(i, 20 if i else 0) for i in range(60)]
 
 
+def test_sketch_grows_with_the_text(spark):
+    bits = [passage_dedup._row_bits(documents(spark, [(1, "word " * n, "s"), (2, None, "s")])) for n in (1, 100_000, 400_000)]
+    assert bits == [16, 17, 19]
+
+
 def test_sketch_does_not_depend_on_how_much_a_task_holds(monkeypatch):
     monkeypatch.setattr(passage_dedup, "CHUNK_WORDS", 50)
     texts = [" ".join(f"w{(i * j) % 37}" for j in range(40)) for i in range(1, 60)]
 
     def sketch():
-        frames = passage_dedup._sketched(13)(iter([pd.DataFrame({"text": texts})]))
+        frames = passage_dedup._sketched(13, 16)(iter([pd.DataFrame({"text": texts})]))
         return {int(f["slice"][0]): f["bits"][0] for f in passage_dedup._merged(frames)}
 
     whole = sketch()

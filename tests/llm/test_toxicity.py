@@ -40,6 +40,16 @@ def test_held_out_texts_are_told_apart(spark, corpus):
     assert np.mean([r.predicted == (r.doc_id % 5 == 0) for r in held]) > 0.98
 
 
+def test_model_does_not_depend_on_partitions(spark, corpus, monkeypatch):
+    monkeypatch.setattr(toxicity, "GROUP_TEXTS", 400)
+    rows, labels = corpus
+    known = spark.createDataFrame(labels, LABELS)
+    few, many = (
+        {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, rows, slices=n), known).collect()} for n in (1, 60)
+    )
+    assert few == pytest.approx(many, abs=1e-6)
+
+
 def test_held_out_labels_are_never_used(spark, corpus):
     rows, labels = corpus
     docs = documents(spark, rows[:300])
