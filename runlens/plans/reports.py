@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import drivers, gaps, ingest, outliers, quality, sequence, throughput, timings
+from runlens.operators import drivers, gaps, ingest, outliers, pace, quality, sequence, throughput, timings
 from runlens.plans import upkeep
 from runlens.session import work_dir
 from runlens.sources import measurements, storage
@@ -323,6 +323,10 @@ def timing_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.timing_drivers(table(spark, tables_dir, "image_rows"))
 
 
+def pace_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pace.pace_changes(_runs(spark, tables_dir))
+
+
 def sites_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throughput.sites_in_progress(_runs(spark, tables_dir))
 

@@ -76,7 +76,7 @@ def start_run_ingest(
     return writer.start()
 
 
-def _ingested_rows(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
+def ingested_batches(spark: SparkSession, table_path: str) -> tuple[DataFrame, int]:
     """The rows of one finished attempt of every batch, schemas merged, and the last batch's number.
     Batches up to the newest compacted one are read from there."""
     table = table_path.rstrip("/")
@@ -98,7 +98,7 @@ def compact_streamed_runs(spark: SparkSession, table_path: str) -> int:
     later ones are read beside the compacted one. The folders ``epoch=<n>`` up to that number are then
     no longer read; they are left for their owner to delete.
     """
-    rows, through = _ingested_rows(spark, table_path)
+    rows, through = ingested_batches(spark, table_path)
     rows.write.parquet(new_attempt(f"{table_path.rstrip('/')}/compacted/epoch={through}"))
     return through
 
@@ -106,7 +106,7 @@ def compact_streamed_runs(spark: SparkSession, table_path: str) -> int:
 def read_streamed_runs(spark: SparkSession, table_path: str, manifest_path: str) -> DataFrame:
     """The run table of all sites ingested by ``start_run_ingest``, each once, with the completion
     times that the manifest holds now."""
-    rows, _ = _ingested_rows(spark, table_path)
+    rows, _ = ingested_batches(spark, table_path)
     sites = rows.select(*ingest.RUN_KEYS, *sorted(c for c in rows.columns if c not in ingest.RUN_KEYS))
     return ingest.timed_rows(sites, ingest.parse_file_times(manifest_source.read_file_times(spark, manifest_path)))
 
