@@ -71,6 +71,12 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def finite(value: Column) -> Column:
+    """The value as a double, NULL if it is NaN or infinite."""
+    value = value.cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp (NULL stays NULL)."""
     return F.unix_seconds(ts)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from runlens.functions.columns import module_name, quoted, safe_ratio, timing_columns
+from runlens.functions.columns import finite, module_name, quoted, safe_ratio, timing_columns
 from runlens.operators.ingest import first_image_rows
 from runlens.operators.timings import TIME, aggregate_modules, module_rows
 
 DRIFT_SCHEMA = "module_name string, tenth int, runs_recorded bigint, mean_seconds double, ratio_to_first double"
 DRIVERS_SCHEMA = "module_name string, measurement string, pairs bigint, correlation double"
+MODEL_SCHEMA = "module_name string, term string, coefficient double, rows_used bigint, r_squared double"
+#: Share of a measurement's variance that the ones before it must leave open for it to enter a model.
+LEAST_OPEN = 1e-9
 
 
 def _part_starts(timed: DataFrame, parts: int) -> DataFrame:
@@ -64,10 +71,18 @@ def module_time_drift(runs: DataFrame) -> DataFrame:
     )
 
 
-def _finite(column: Column) -> Column:
-    """The value as a double, NULL if it is NaN or infinite."""
-    value = column.cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+def image_measurements(raw: DataFrame) -> list[str]:
+    """Names of the image measurements: numeric columns other than timings, ``ImageNumber`` and those
+    that start with ``Metadata_``."""
+    modules = timing_columns(raw)
+    return [
+        f.name
+        for f in raw.schema
+        if isinstance(f.dataType, NumericType)
+        and f.name != "ImageNumber"
+        and f.name not in modules
+        and not f.name.startswith("Metadata_")
+    ]
 
 
 def timing_drivers(raw: DataFrame) -> DataFrame:
@@ -79,19 +94,12 @@ def timing_drivers(raw: DataFrame) -> DataFrame:
     results per task, so the plan stays small however many measurements there are.
     """
     modules = timing_columns(raw)
-    measured = [
-        f.name
-        for f in raw.schema
-        if isinstance(f.dataType, NumericType)
-        and f.name != "ImageNumber"
-        and f.name not in modules
-        and not f.name.startswith("Metadata_")
-    ]
+    measured = image_measurements(raw)
     spark = raw.sparkSession
     if not modules or not measured:
         return spark.createDataFrame([], DRIVERS_SCHEMA)
-    times = [_finite(quoted(c)).alias(f"t{i}") for i, c in enumerate(modules)]
-    values = [F.struct(F.lit(i).alias("at"), _finite(quoted(c)).alias("value")) for i, c in enumerate(measured)]
+    times = [finite(quoted(c)).alias(f"t{i}") for i, c in enumerate(modules)]
+    values = [F.struct(F.lit(i).alias("at"), finite(quoted(c)).alias("value")) for i, c in enumerate(measured)]
     pairs = first_image_rows(raw).select(*times, F.inline(F.array(*values))).where("value IS NOT NULL")
 
     def statistics(i: int) -> Column:
@@ -111,3 +119,78 @@ def timing_drivers(raw: DataFrame) -> DataFrame:
     return names.join(found, "at", "left").select("measurement", F.inline(F.array(*entries))).select(
         "module_name", "measurement", F.coalesce("s.pairs", F.lit(0)).cast("long").alias("pairs"), "s.correlation"
     )
+
+
+def fitted_model(products: np.ndarray) -> tuple[list[float | None], float]:
+    """Least squares from sums of products of the columns one, measurements and seconds.
+
+    Returns the coefficients of all columns but the last, None for those that the columns before them
+    reproduce, and the share of the seconds' variance that is left.
+    """
+    n, means = products[0, 0], products[0] / products[0, 0]
+    spread = products - n * np.outer(means, means)
+    kept: list[int] = []
+    for i in range(1, len(products) - 1):
+        known = np.linalg.solve(spread[np.ix_(kept, kept)], spread[kept, i]) if kept else np.zeros(0)
+        if spread[i, i] - known @ spread[kept, i] > LEAST_OPEN * max(spread[i, i], LEAST_OPEN * n):
+            kept.append(i)
+    slopes = np.linalg.solve(spread[np.ix_(kept, kept)], spread[kept, -1]) if kept else np.zeros(0)
+    found: list[float | None] = [None] * (len(products) - 1)
+    for i, slope in zip(kept, slopes):
+        found[i] = float(slope)
+    found[0] = float(means[-1] - means[kept] @ slopes)
+    return found, float((spread[-1, -1] - slopes @ spread[kept, -1]) / spread[-1, -1]) if spread[-1, -1] else 0.0
+
+
+def module_time_model(raw: DataFrame) -> DataFrame:
+    """Seconds that each image measurement adds to each module's time, the others held equal.
+
+    A linear model per module over the first images' rows in which its time and all measurements are
+    finite: one row per ``term``, ``constant`` or a measurement. A measurement that the constant and
+    those before it by name reproduce has no coefficient. Each task adds up products of columns, so
+    only ``(measurements + 2) ** 2`` sums a module are shuffled and solved, however many rows there
+    are. Columns are first shifted and scaled by their means and spreads, which keeps the sums exact.
+    """
+    modules, measured = timing_columns(raw), sorted(image_measurements(raw))
+    spark = raw.sparkSession
+    if not modules:
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    columns = [finite(quoted(c)).alias(f"c{i}") for i, c in enumerate([*measured, *modules])]
+    p, names = len(measured), [f"c{i}" for i in range(len(columns))]
+    rows = first_image_rows(raw).select(*columns).dropna(subset=names[:p]) if p else first_image_rows(raw).select(*columns)
+    facts = rows.agg(*[F.struct(F.avg(c), F.stddev_pop(c), F.min(c), F.max(c)) for c in names]).first()
+    shift = np.array([x[0] or 0.0 for x in facts])
+    scale = np.array([x[1] or 1.0 for x in facts])
+    varies = [x[2] is not None and x[2] < x[3] for x in facts]
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(modules), p + 2, p + 2))
+        for batch in batches:
+            values = (batch.to_numpy(float) - shift) / scale
+            for module in range(len(modules)):
+                used = values[~np.isnan(values[:, p + module])]
+                table = np.column_stack([np.ones(len(used)), used[:, :p], used[:, p + module]])
+                sums[module] += table.T @ table
+        at = np.indices(sums.shape).reshape(3, -1)
+        yield pd.DataFrame({"module": at[0], "i": at[1], "j": at[2], "total": sums.ravel()})
+
+    def solved(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
+        module, table = int(key[0]), np.zeros((p + 2, p + 2))
+        table[sums["i"], sums["j"]] = sums["total"]
+        n, found, r_squared = round(table[0, 0]), [None] * (p + 1), None
+        if n:
+            found, open_share = fitted_model(table)
+            size = scale[p + module]
+            found = [x if x is None else x * size / s for x, s in zip(found, [1.0, *scale[:p]])]
+            found[0] += shift[p + module] - sum((x or 0.0) * m for x, m in zip(found[1:], shift))
+            r_squared = 1 - open_share if varies[p + module] else None
+        return pd.DataFrame(
+            {"module_name": module_name(modules[module]), "term": ["constant", *measured], "coefficient": found, "rows_used": n, "r_squared": r_squared}
+        ).astype({"coefficient": "float64", "r_squared": "float64"})
+
+    parts = rows.mapInPandas(products, "module int, i int, j int, total double")
+    none = spark.range(len(modules)).select(F.col("id").cast("int"), F.lit(0), F.lit(0), F.lit(0.0))  # for tables without rows
+    sums = parts.union(none).groupBy("module", "i", "j").agg(F.sum("total").alias("total"))
+    solutions = sums.groupBy("module").applyInPandas(solved, MODEL_SCHEMA)
+    numbers = {c: F.nanvl(c, F.lit(None).cast("double")) for c in ("coefficient", "r_squared")}
+    return solutions.withColumns(numbers)

@@ -28,14 +28,15 @@ def with_position(runs: DataFrame) -> DataFrame:
     return with_elapsed(with_total_time(runs))
 
 
-def _is_outlier(slope: float, intercept: float):
+def is_outlier(slope: float, intercept: float):
+    """Whether a row of ``with_position`` lies above the line."""
     # Strict, and false (not NULL) for untimed rows.
     return F.coalesce(F.col(TOTAL) > F.lit(slope) * F.col(ELAPSED) + F.lit(intercept), F.lit(False))
 
 
 def above_line(runs: DataFrame, slope: float = 1.0, intercept: float = 400.0) -> DataFrame:
     """Rows whose total lies strictly above ``slope * seconds_from_start + intercept``."""
-    return with_position(runs).where(_is_outlier(slope, intercept))
+    return with_position(runs).where(is_outlier(slope, intercept))
 
 
 def explain_outliers(runs: DataFrame, slope: float = 1.0, intercept: float = 400.0) -> DataFrame:
@@ -45,7 +46,7 @@ def explain_outliers(runs: DataFrame, slope: float = 1.0, intercept: float = 400
     if not cols:
         columns = "outlier_mean_seconds double, other_mean_seconds double, outlier_share double, other_share double"
         return runs.sparkSession.createDataFrame([], f"module_name string, {columns}")
-    marked = with_position(runs).withColumn("_slow", _is_outlier(slope, intercept))
+    marked = with_position(runs).withColumn("_slow", is_outlier(slope, intercept))
 
     def mean_where(test):
         return lambda c: F.avg(F.when(test, F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))))
@@ -97,7 +98,7 @@ def outlier_share(runs: DataFrame, slope: float = 1.0, intercept: float = 400.0,
     rows = with_position(runs)
     grouped = rows.groupBy(*by) if by else rows
     return grouped.agg(
-        F.count_if(_is_outlier(slope, intercept)).alias("outliers"),
+        F.count_if(is_outlier(slope, intercept)).alias("outliers"),
         F.count(F.lit(1)).alias("total_images"),
     ).withColumn("outlier_percent", safe_ratio(F.lit(100.0) * F.col("outliers"), F.col("total_images")))
 
@@ -124,7 +125,7 @@ def hourly_outlier_share(
         .groupBy(hour.alias("hour_of_run"))
         .agg(
             F.count(F.lit(1)).alias("images"),
-            F.count_if(_is_outlier(slope, intercept)).alias("outliers"),
+            F.count_if(is_outlier(slope, intercept)).alias("outliers"),
         )
         .withColumn("outlier_percent", safe_ratio(F.lit(100.0) * F.col("outliers"), F.col("images")))
         .orderBy(F.col("hour_of_run").asc_nulls_last())
@@ -161,7 +162,7 @@ def constant_offset_check(
     Two aggregations over the positioned rows: the outliers' mean offset as a scalar subquery, then
     one pass for every count and statistic, with the band tested against that mean.
     """
-    rows = with_residual(with_position(runs), slope).withColumn("_outlier", _is_outlier(slope, intercept))
+    rows = with_residual(with_position(runs), slope).withColumn("_outlier", is_outlier(slope, intercept))
     outlier = F.col("_outlier")
     d = F.when(outlier, F.col("time_difference"))
     mean = _mean_difference(rows.where(outlier))

@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import quoted, round2, timing_columns
+from runlens.functions.columns import finite, parent_dir, quoted, round2, timing_columns
+from runlens.operators.drivers import image_measurements
 from runlens.operators.gaps import positive_gaps
+from runlens.operators.ingest import first_image_rows
+from runlens.operators.quantiles import exact_quantiles
 
 TIME = "wall_clock_time"
+#: Half of all normal values lie within so many standard deviations of the mean.
+NORMAL_QUARTILE = 0.6745
 
 
 def outage_periods(runs: DataFrame, min_seconds: int = 1800) -> DataFrame:
@@ -77,6 +82,61 @@ def repeated_sites(runs: DataFrame) -> DataFrame:
     return copies.join(versions, "dirname").select("dirname", "copies", "versions")
 
 
+def missing_sites(runs: DataFrame) -> DataFrame:
+    """Sites that a plate should have but that left no run row: ``batch, plate, well, site``.
+
+    All plates share one layout: every well and site number that any row has. The layout is one value
+    that every task gets; it has as many entries as a plate has sites. So does a plate's own list.
+    """
+    place = F.concat(F.col("site").cast("string"), F.lit(":"), F.col("well"))
+    layout = runs.agg(F.collect_set(place)).scalar()
+    return (
+        runs.groupBy("batch", "plate")
+        .agg(F.collect_set(place).alias("_present"))
+        .select("batch", "plate", F.explode(F.array_except(layout, "_present")).alias("_place"))
+        .select(
+            "batch",
+            "plate",
+            F.regexp_extract("_place", r"(?s)\A[^:]*:(.*)\z", 1).alias("well"),
+            F.split_part("_place", F.lit(":"), F.lit(1)).cast("int").alias("site"),
+        )
+    )
+
+
+def unusual_image_sites(raw: DataFrame, limit: float = 3.5) -> DataFrame:
+    """First images with a measurement far from the rest of their plate.
+
+    One row per image and measurement whose distance from the plate's median is more than ``limit``
+    times the plate's spread, the median of such distances, divided by 0.6745, which makes it the
+    standard deviation of normal values. With a spread of 0, every other value stands out, and its
+    ``deviation`` is NULL. NULL, NaN and infinite values are left out; repeated rows count each time.
+    """
+    measured = image_measurements(raw)
+    if not measured:
+        schema = "dirname string, batch string, plate string, measurement string, value double, plate_median double, deviation double"
+        return raw.sparkSession.createDataFrame([], schema)
+    directory = parent_dir(F.col("filename"))
+    tokens = [F.split_part(directory, F.lit("-"), F.lit(n)) for n in (2, 3, 4)]
+    entries = [F.struct(F.lit(c).alias("measurement"), finite(quoted(c)).alias("value")) for c in measured]
+    group = ["batch", "plate", "measurement"]
+    values = (
+        first_image_rows(raw)
+        .select(directory.alias("dirname"), F.concat_ws("-", *tokens[:2]).alias("batch"), tokens[2].alias("plate"), F.inline(F.array(*entries)))
+        .where("value IS NOT NULL")
+    )
+    medians = exact_quantiles(values, group, "value", [0.5]).select(*group, F.col("quantiles")[0].alias("plate_median"))
+    apart = values.join(medians, group).withColumn("distance", F.abs(F.col("value") - F.col("plate_median"))).checkpoint()
+    spreads = exact_quantiles(apart, group, "distance", [0.5]).select(*group, F.col("quantiles")[0].alias("spread"))
+    return (
+        apart.join(spreads, group)
+        .where(F.col("distance") > F.lit(limit) * F.col("spread") / F.lit(NORMAL_QUARTILE))
+        .select(
+            "dirname", *group, "value", "plate_median",
+            F.try_divide(F.lit(NORMAL_QUARTILE) * (F.col("value") - F.col("plate_median")), F.col("spread")).alias("deviation"),
+        )
+    )
+
+
 def split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct run rows into those of directories with one version, and the contradicting rest."""
     counts = versions.groupBy("dirname").agg(F.count(F.lit(1)).alias("versions"), F.any_value(F.struct("*")).alias("row"))
@@ -142,3 +202,30 @@ SELECT dirname, count(*) AS copies,
        count(DISTINCT row(wall_clock_timestamp, *COLUMNS('^ExecutionTime_'))) AS versions
 FROM site_runs GROUP BY dirname HAVING count(*) > 1
 """
+
+MISSING_SITES_SQL = """
+SELECT p.batch, p.plate, l.well, l.site
+FROM (SELECT DISTINCT batch, plate FROM site_runs) p
+CROSS JOIN (SELECT DISTINCT well, site FROM site_runs) l
+WHERE NOT EXISTS (
+    FROM site_runs r WHERE r.batch = p.batch AND r.plate = p.plate AND r.well = l.well AND r.site = l.site
+)
+"""
+
+UNUSUAL_IMAGE_SITES_SQL = """
+WITH wide AS (
+    SELECT split_part(filename, '/', -2) AS dirname, * FROM image_rows WHERE ImageNumber = 1
+), long AS (
+    UNPIVOT (
+        SELECT dirname, split_part(dirname, '-', 2) || '-' || split_part(dirname, '-', 3) AS batch,
+               split_part(dirname, '-', 4) AS plate, CAST(COLUMNS('^(Count|ImageQuality|Intensity|ModuleError)_.*') AS DOUBLE)
+        FROM wide
+    ) ON COLUMNS('^(Count|ImageQuality|Intensity|ModuleError)_.*') INTO NAME measurement VALUE value
+), centred AS (
+    SELECT *, median(value) OVER (PARTITION BY batch, plate, measurement) AS plate_median FROM long WHERE isfinite(value)
+), spaced AS (
+    SELECT *, median(abs(value - plate_median)) OVER (PARTITION BY batch, plate, measurement) AS spread FROM centred
+)
+SELECT dirname, batch, plate, measurement, value, plate_median, 0.6745 * (value - plate_median) / nullif(spread, 0) AS deviation
+FROM spaced WHERE abs(value - plate_median) > 3.5 * spread / 0.6745
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import drivers, gaps, ingest, outliers, pace, quality, sequence, throughput, timings
-from runlens.plans import upkeep
+from runlens.operators import conditions, drivers, gaps, ingest, outliers, pace, quality, sequence, throughput, timings
+from runlens.plans import sketches, upkeep
 from runlens.session import work_dir
 from runlens.sources import measurements, storage
 
@@ -309,6 +309,14 @@ def repeated_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_sites(_runs(spark, tables_dir))
 
 
+def missing_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_sites(_runs(spark, tables_dir))
+
+
+def unusual_image_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unusual_image_sites(table(spark, tables_dir, "image_rows"))
+
+
 # What slows sites down ---------------------------------------------------------------------------
 
 def explain_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,6 +335,29 @@ def pace_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pace.pace_changes(_runs(spark, tables_dir))
 
 
+def module_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.module_time_model(table(spark, tables_dir, "image_rows"))
+
+
+def timing_variance_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conditions.timing_variance_sources(_runs(spark, tables_dir))
+
+
+def plate_position_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conditions.plate_position_effects(_runs(spark, tables_dir))
+
+
+def outlier_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conditions.outlier_traits(_runs(spark, tables_dir))
+
+
+def stored_time_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum the run table up in a fresh folder and report from the summaries."""
+    folder = work_dir(spark, "time-sketches")
+    sketches.store_time_sketches(_runs(spark, tables_dir), folder)
+    return sketches.recent_module_times(spark, folder)
+
+
 def sites_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throughput.sites_in_progress(_runs(spark, tables_dir))
 
@@ -343,6 +374,10 @@ def merge_archives_into_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.merge_archives(_runs(spark, tables_dir), archives, manifest)
 
 
+def pipeline_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.pipeline_versions(*[table(spark, tables_dir, name) for name in ("image_csv", "csv_archives", "file_times")])
+
+
 def audit_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ("image_rows", "image_csv", "csv_archives", "file_times")
     return upkeep.audit_ingest(*[table(spark, tables_dir, name) for name in names])

@@ -6,7 +6,9 @@ A job that fails leaves the earlier table as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from runlens.functions.columns import MODULE_PREFIX
 from runlens.operators import ingest, quality
 from runlens.plans.build import run_rows
 from runlens.session import checkpoint_dir, work_dir
@@ -37,6 +39,36 @@ def publish_clean_runs(runs: DataFrame, table: str = "clean_runs", quarantine: s
     return storage.save_table(clean, table)
 
 
+def pipeline_versions(texts: DataFrame, archives: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Which versions of the image pipeline wrote the measurement files, and when.
+
+    A version is the set of columns in a file's header. ``texts`` holds files (path, body), ``archives``
+    tar files of them and ``manifest`` the text manifest. Returns ``column_names`` (comma-joined, by
+    code point), ``missing_modules`` (timing columns that only other versions have), ``files``, and the
+    first and last completion of the version's directories.
+    """
+    path = F.regexp_extract("path", r"\Aextracted_data/([^/]+)/Image\.csv\z", 1)
+    files = texts.select("path", "body").union(measurements.archive_texts(archives))
+    headers = measurements.header_sets(files.where(path != "")).select(path.alias("dirname"), "names")
+    times = ingest.parse_file_times(manifest).groupBy("dirname").agg(F.min("wall_clock_time").alias("first"), F.max("wall_clock_time").alias("last"))
+    checkpoint_dir(texts.sparkSession)
+    versions = (
+        headers.join(times, "dirname", "left")
+        .groupBy("names")
+        .agg(F.count(F.lit(1)).alias("files"), F.min("first").alias("first_completed"), F.max("last").alias("last_completed"))
+        .withColumn("modules", F.filter("names", lambda name: name.startswith(MODULE_PREFIX)))
+        .checkpoint()  # one row per version
+    )
+    every = versions.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("modules"))))).scalar()
+    return versions.select(
+        F.array_join("names", ",").alias("column_names"),
+        F.array_join(F.array_except(every, "modules"), ",").alias("missing_modules"),
+        "files",
+        "first_completed",
+        "last_completed",
+    )
+
+
 def audit_ingest(rows: DataFrame, texts: DataFrame, archives: DataFrame, manifest: DataFrame) -> DataFrame:
     """Site directories that would not give exactly one timed run row, over all inputs of the ingest.
 

@@ -83,6 +83,18 @@ def header_names(texts: DataFrame) -> dict[str, int]:
     return {r.name: r.position for r in found.groupBy("name").agg(F.min("position").alias("position")).collect() if r.name.strip()}
 
 
+def header_sets(texts: DataFrame) -> DataFrame:
+    """The distinct column names of each file's header, by code point: ``path, names``. Files without a
+    header are left out."""
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(path, sorted(set(header))) for path, body in zip(batch["path"], batch["body"]) if (header := next(_records(body or ""), []))]
+            yield pd.DataFrame(found, columns=["path", "names"])
+
+    return texts.select("path", "body").mapInPandas(headers, "path string, names array<string>")
+
+
 def _converted(values: list[str | None], kind: str, name: str, path: str) -> list:
     convert = {"bigint": int, "double": float}.get(kind, str)
     try:
