@@ -26,7 +26,7 @@ ANCHOR = 6
 #: COUNTED_BYTES of text, up to 2**MOST_ROW_BITS. A worker holds one bit for each counter: 256 MB at
 #: most. Text beyond some 30 GB makes more windows pass that don't repeat, which costs time but
 #: changes no result.
-ROWS, COUNTED_BYTES, MOST_ROW_BITS, SLICE_BITS = 2, 4, 30, 24
+ROWS, COUNTED_BYTES, MOST_ROW_BITS, SLICE_BITS = 2, 8, 30, 24
 #: Words that are hashed at a time.
 CHUNK_WORDS = 1 << 18
 #: Anchors or windows that a task holds before it passes them on, and texts that it rebuilds at a time.

@@ -74,7 +74,7 @@ def test_texts_may_be_dealt_anew_at_each_read(spark):
 
 def test_sketch_grows_with_the_text(spark):
     bits = [passage_dedup._row_bits(documents(spark, [(1, "word " * n, "s"), (2, None, "s")])) for n in (1, 100_000, 400_000)]
-    assert bits == [16, 17, 19]
+    assert bits == [16, 16, 18]
 
 
 def test_sketch_does_not_depend_on_how_much_a_task_holds(monkeypatch):
