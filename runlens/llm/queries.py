@@ -83,7 +83,11 @@ def main_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten nearest vectors, by the signs of their components, of every hundredth vector."""
+    """The ten nearest vectors of every hundredth vector, compared by the signs of their components.
+
+    They are exact as such. Vectors that are nearest by angle can be others, unless close ones share most
+    signs.
+    """
     codes = code_search.sign_codes(_table(spark, tables, "embeddings"), "vec_id", "embedding")
     return code_search.nearest_codes(codes, F.col("id") % 100 == 0, k=10)
 
