@@ -20,12 +20,13 @@ def physical_plan(df) -> str:
 
 
 def single_partition_inputs(plan: str) -> list[str]:
-    """For every single-partition exchange, the operator directly below it."""
+    """For every single-partition exchange, the first operator below it that groups rows or reads them."""
     lines = plan.splitlines()
     found = []
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line and i + 1 < len(lines):
-            found.append(lines[i + 1].strip())
+        if "Exchange SinglePartition" in line:
+            below = (x.strip() for x in lines[i + 1 :] if not re.search(r"[-+] (\*\(\d+\) )?(Project|Filter|Sort|SortMergeJoin|BroadcastHashJoin|InputAdapter|Exchange hashpartitioning)\b", x))
+            found.append(next(below, ""))
     return found
 
 
@@ -35,7 +36,7 @@ def test_no_single_partition_exchange_over_run_rows(spark, tables_small, name):
     plan = physical_plan(df)
     for below in single_partition_inputs(plan):
         # Only aggregated (one row per group, slice or partition) inputs may meet in one task.
-        assert re.search(r"HashAggregate|ObjectHashAggregate|SortAggregate|Window|Project|Filter", below), below
+        assert re.search(r"HashAggregate|ObjectHashAggregate|SortAggregate|Window", below), below
     assert "FileScan" not in "\n".join(single_partition_inputs(plan))
 
 

@@ -72,6 +72,13 @@ def test_report_matches_equivalent_sql(spark, data_dir, name):
         assert_same(result, duck(folder, CASES[name]))
 
 
+def assert_rank(values: list[float], q: float, value: float) -> None:
+    """``value`` is one of ``values``, and its rank lies within 1% (and one place) of q * n."""
+    slack = 0.01 * len(values) + 1
+    assert value in values
+    assert sum(v < value for v in values) + 1 - slack <= q * len(values) <= sum(v <= value for v in values) + slack
+
+
 def test_approximate_quantiles_within_rank_error(spark, tables_small):
     """Each approximate quantile is a value whose rank lies within 1% of q * n."""
     totals = [r[0] for r in reports.with_total_time(spark, tables_small).select("total_execution_time").collect()]
@@ -104,10 +111,21 @@ def test_approximate_module_stats_exact_parts(spark, tables_small):
         ref = exact[row["module_name"]]
         assert row["runs_recorded"] == ref["runs_recorded"]
         assert row["max_seconds"] == ref["max_seconds"]
+        column = f"ExecutionTime_{row['module_name']}"
+        values = duck(tables_small, f"SELECT {column} AS v FROM site_runs WHERE {column} IS NOT NULL")["v"].to_pylist()
+        for q, value in ((0.5, row["median_seconds"]), (0.95, row["p95_seconds"])):
+            assert_rank(values, q, value)
         assert abs(row["total_seconds"] - ref["total_seconds"]) < 1e-6
 
 
-def test_approximate_timing_by_group_counts(spark, tables_small):
-    got = {(r["batch"], r["plate"]): r["images"] for r in reports.approx_timing_by_group(spark, tables_small).collect()}
-    ref = duck(tables_small, "SELECT batch, plate, count(*) AS n FROM site_runs GROUP BY 1, 2")
-    assert got == {(r["batch"], r["plate"]): r["n"] for r in ref.to_pylist()}
+def test_approximate_timing_by_group(spark, tables_small):
+    totals: dict[tuple, list[float]] = {}
+    for row in duck(tables_small, "SELECT batch, plate, COLUMNS('ExecutionTime_.*') FROM site_runs").to_pylist():
+        group = row.pop("batch"), row.pop("plate")
+        totals.setdefault(group, []).append(sum(v or 0 for v in row.values()))
+    found = {(r["batch"], r["plate"]): r for r in reports.approx_timing_by_group(spark, tables_small).collect()}
+    assert found.keys() == totals.keys()
+    for group, values in totals.items():
+        assert found[group]["images"] == len(values)
+        assert found[group]["mean_total"] == pytest.approx(sum(values) / len(values))
+        assert_rank([round(v, 6) for v in values], 0.5, round(found[group]["median_total"], 6))
