@@ -25,7 +25,7 @@ def single_partition_inputs(plan: str) -> list[str]:
     found = []
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
-            below = (x.strip() for x in lines[i + 1 :] if not re.search(r"[-+] (\*\(\d+\) )?(Project|Filter|Sort|SortMergeJoin|BroadcastHashJoin|InputAdapter|Exchange hashpartitioning)\b", x))
+            below = (x.strip() for x in lines[i + 1 :] if not re.search(r"[-+] (\*\(\d+\) )?(Project|Filter|Sort|SortMergeJoin|BroadcastHashJoin|InputAdapter|Generate|Exchange hashpartitioning)\b", x))
             found.append(next(below, ""))
     return found
 
