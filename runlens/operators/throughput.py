@@ -101,6 +101,36 @@ def daily_throughput(runs: DataFrame) -> DataFrame:
     return _throughput_by(runs, day_of(F.col(TIME)), "day", "day_start", "day_end", "images_processed")
 
 
+def completion_odds(runs: DataFrame) -> DataFrame:
+    """How likely a site is finished so many hours after its plate's first completion, per batch.
+
+    A Kaplan-Meier estimate: untimed sites count as unfinished up to the table's latest completion,
+    rather than being left out, which would make plates look faster than they are. One row per batch
+    and hour in which a site finished: ``batch, hours, sites_open, sites_finished, share_finished``.
+    Sites still open at the hour's begin are ``sites_open``. Plates without any completion are left
+    out. Rows are counted per batch and hour first, so a window sees no more rows than a run has hours.
+    """
+    clock, hour = F.unix_seconds(TIME), F.lit(3600)
+    latest = runs.agg(F.max(clock)).scalar()
+    plates = runs.groupBy("batch", "plate").agg(F.min(clock).alias("begun")).where("begun IS NOT NULL")
+    last_seen = F.floor((F.coalesce(clock, latest) - F.col("begun")) / hour).cast("int")
+    counts = (
+        runs.join(plates, ["batch", "plate"])
+        .groupBy("batch", last_seen.alias("hours"))
+        .agg(F.count(TIME).alias("sites_finished"), F.count(F.lit(1)).alias("seen"))
+    )
+    by_hour = Window.partitionBy("batch").orderBy("hours")
+    still_open = F.sum("seen").over(by_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stays_open = F.log1p(-F.col("sites_finished") / F.col("sites_open"))  # NULL where all of them finish
+    all_done = F.max(F.col("sites_finished") == F.col("sites_open")).over(by_hour)
+    return (
+        counts.withColumn("sites_open", still_open)
+        .withColumn("share_finished", F.when(all_done, 1.0).otherwise(-F.expm1(F.sum(stays_open).over(by_hour))))
+        .where("sites_finished > 0")
+        .select("batch", "hours", "sites_open", "sites_finished", "share_finished")
+    )
+
+
 def sites_in_progress(runs: DataFrame) -> DataFrame:
     """How many sites were being processed at once, per clock hour (UTC) with any in progress.
 

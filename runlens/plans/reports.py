@@ -301,6 +301,10 @@ def outage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.outage_periods(_runs(spark, tables_dir))
 
 
+def completion_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return throughput.completion_odds(_runs(spark, tables_dir))
+
+
 def late_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_sites(_runs(spark, tables_dir))
 

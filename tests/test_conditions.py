@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.operators import conditions, drivers, quality
+from runlens.operators import conditions, drivers, quality, throughput
 from runlens.plans import reports, sketches, upkeep
 from tests.helpers import assert_same, duck
 from tests.runs_fixture import MODULES, run_row, runs_frame
@@ -115,6 +115,20 @@ def test_site_checks_equal_sql(spark, data_dir):
         assert_same(reports.unusual_image_sites(spark, folder), duck(folder, quality.UNUSUAL_IMAGE_SITES_SQL))
 
 
+def test_completion_odds_by_hand(spark):
+    rows = [run_row(i, t, (1.0, 1.0, 1.0)) for i, t in enumerate((0, 10, 3600, 3700, 9000))]  # hours 0, 0, 1, 1, 2
+    rows += [run_row(9, None, (1.0, 1.0, 1.0))] * 2  # open to the end, hour 2 of this plate
+    rows += [run_row(i, 9000 + i, (1.0, 1.0, 1.0), plate="P2") for i in (1, 2)]  # done in their first hour
+    rows += [run_row(1, 50, (1.0, 1.0, 1.0), batch="B-done"), run_row(1, None, (1.0, 1.0, 1.0), batch="B-none")]
+    found = throughput.completion_odds(runs_frame(spark, rows, partitions=3)).orderBy("batch", "hours").collect()
+    assert [tuple(r) for r in found] == [
+        ("B-done", 0, 1, 1, 1.0),
+        ("B-x", 0, 9, 4, pytest.approx(4 / 9)),
+        ("B-x", 1, 5, 2, pytest.approx(1 - 5 / 9 * 3 / 5)),
+        ("B-x", 2, 3, 1, pytest.approx(1 - 5 / 9 * 3 / 5 * 2 / 3)),
+    ]
+
+
 def test_stored_sketches_keep_their_error_over_deliveries(spark, scratch):
     rng = random.Random(9)
     rows = [run_row(i, 86_400 * rng.choice([0, 1, 2, 9]) + i, (float(rng.randrange(3000)), 5.0, rng.choice([None, NAN]))) for i in range(9000)]
