@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.columns import finite, module_name, quoted, safe_ratio, timing_columns, total_time
 from runlens.operators.outliers import is_outlier, with_position
+from runlens.operators.quantiles import exact_quantiles
 
 CONDITIONS = ("date", "batch", "plate", "well", "site")
 VARIANCE_SCHEMA = (
@@ -81,13 +82,10 @@ def plate_position_effects(runs: DataFrame) -> DataFrame:
     polish separates the effects of rows and columns, so one slow row doesn't make its columns look
     slow. One task polishes a plate, which has no more values than wells.
     """
-    total = total_time(timing_columns(runs))
-    wells = (
-        runs.select("batch", "plate", "well", total.alias("total"))
-        .where(F.abs("total") < F.lit(float("inf")))
-        .groupBy("batch", "plate", "well")
-        .agg(F.percentile("total", F.lit(0.5)).alias("seconds"))
-        .select("batch", "plate", _plate_row(F.col("well")).alias("row"), _plate_column(F.col("well")).alias("column"), "seconds")
+    well = ["batch", "plate", "well"]
+    totals = runs.select(*well, total_time(timing_columns(runs)).alias("total")).where(F.abs("total") < F.lit(float("inf")))
+    wells = exact_quantiles(totals, well, "total", [0.5]).select(
+        "batch", "plate", _plate_row(F.col("well")).alias("row"), _plate_column(F.col("well")).alias("column"), F.col("quantiles")[0].alias("seconds")
     )
 
     def effects(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

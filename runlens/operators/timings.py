@@ -236,14 +236,18 @@ def hourly_module_time(runs: DataFrame) -> DataFrame:
 
 
 def timing_by_group(runs: DataFrame, by: Sequence[str] = ("batch", "plate", "well")) -> DataFrame:
-    """Per group: rows, and mean, exact median, minimum and maximum of the zero-filled totals."""
-    total = total_time(timing_columns(runs))
-    return runs.groupBy(*by).agg(
+    """Per group: rows, and mean, exact median, minimum and maximum of the zero-filled totals.
+
+    The medians are found apart from the rest, so a group that holds most rows is spread over tasks."""
+    totals = runs.select(*by, total_time(timing_columns(runs)).alias("total"))
+    groups = totals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("images"),
-        F.avg(total).alias("mean_total"),
-        F.percentile(total, F.lit(0.5)).alias("median_total"),
-        F.min(total).alias("min_total"),
-        F.max(total).alias("max_total"),
+        F.avg("total").alias("mean_total"),
+        F.min("total").alias("min_total"),
+        F.max("total").alias("max_total"),
+    )
+    return join_on(groups, exact_quantiles(totals, by, "total", [0.5]), by).select(
+        *by, "images", "mean_total", F.col("quantiles")[0].alias("median_total"), "min_total", "max_total"
     )
 
 
