@@ -33,16 +33,16 @@ ASIDES = frozenset("aside dialog footer form head header menu nav".split())
 #: Words in a class or id, and roles, that mark the same kinds of element.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disclaimer disqus footer form header masthead menu modal nav navbar navigation newsletter "
+    "cookie cookies disclaimer disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promotion recommended related replies respond share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that may stand beside those in a name, such as ``top-menu``. With any other word, as in
 #: ``no-sidebar`` or ``ad-free``, the name says something else.
 PLACE_WORDS = frozenset(
-    "area bar block bottom box button buttons container global google group inline inner item items left links list "
-    "main mobile module outer page panel post posts primary right row secondary section site slot sticky sub title "
-    "top unit wrap wrapper".split()
+    "area articles bar block bottom box button buttons by container global google group icons inline inner item items "
+    "law left links list main media mobile module outer page panel post posts primary reader readers right row "
+    "secondary section site slot sticky stories sub title top unit user users wrap wrapper".split()
 )
 #: Asides that can be longer than the main text.
 LONG_ASIDES = frozenset("aside comment comments dialog disqus footer header menu nav replies respond".split())

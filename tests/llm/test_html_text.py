@@ -63,6 +63,11 @@ PAGES = {
         f"<article><p>{LONG}</p><ol class=commentlist><li>{LONG}</li></ol><div id=relatedPosts>x</div></article>",
         LONG,
     ),
+    "asides named after what they are for": (
+        f"<div id=gdpr-consent>ok</div><article><p>{LONG}</p><ins class=adsbygoogle>buy</ins><div class=newsletter-signup>Join</div>"
+        f"<div class=social-icons>x</div><p>End.</p><section class=related-articles>{LONG}</section><div id=reader-comments>{LONG}</div></article>",
+        f"{LONG}\n\nEnd.",
+    ),
     "comment that is never closed": (f"<article><p>{LONG}</p><!-- <p>hidden</p> <b>more", LONG),
     "quote that is never closed": (f"<article><p>{LONG}</p><p><a href='x>link</a> goes on</p>", f"{LONG}\n\nlink goes on"),
     "unknown declaration": (f"<![odd thing]><p>{LONG}</p><![CDATA[x]]>", LONG),
