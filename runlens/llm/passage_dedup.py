@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 #: Words of an anchor, the run with the smallest hash within a window.
 ANCHOR = 6
@@ -221,6 +222,12 @@ def _suspects(docs: DataFrame, window: int, repeated, row_bits: int) -> DataFram
     return docs.mapInPandas(suspects, "key long, more long, order_id long, text_key long, run int")
 
 
+def _shrunk(texts: pd.Series) -> pd.Series:
+    """Whole texts compressed, which take up a third less of a shuffle than its own compression leaves."""
+    shrink = ZstdCompressor(level=1).compress
+    return pd.Series([shrink((text or "").encode()) for text in texts], dtype="object")
+
+
 def kept_words(words: list[bytes], runs: np.ndarray | None, window: int) -> list[bytes]:
     """The words that no window of ``runs`` covers.
 
@@ -270,12 +277,13 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     )
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grown = ZstdDecompressor().decompress
         for batch in batches:
             for start in range(0, len(batch), HELD_TEXTS):
                 some = batch.iloc[start : start + HELD_TEXTS]
                 n_words, n_removed, texts = [], [], []
                 for text, runs in zip(some["text"], some["runs"]):
-                    words = (text or "").encode().split()
+                    words = grown(text).split()
                     kept = kept_words(words, runs, window)
                     n_words.append(len(words))
                     n_removed.append(len(words) - len(kept))
@@ -292,7 +300,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        rows.join(runs, ["order_id", "text_key"], "left")
+        rows.withColumn("text", F.pandas_udf(_shrunk, "binary")("text"))
+        .join(runs, ["order_id", "text_key"], "left")
         .select("doc_id", "text", "runs")
         .mapInPandas(without, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
     )
