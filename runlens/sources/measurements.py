@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import re
 import sys
 import tarfile
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.columns import MODULE_PREFIX
+from runlens.sources.files import file_listing, file_texts, hadoop_fs, mounted_path
 
 TEXT_SCHEMA = "path string, body string"
 #: Columns that hold whole numbers or text, by the beginning of their name; all others are double.
@@ -153,24 +155,42 @@ def _pattern_regex(pattern: str) -> str:
     return "^" + "/".join("[^/]+" if p == "*" else re.escape(p).replace(r"\*", "[^/]*") for p in parts) + "$"
 
 
-def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Whole files matching ``<root>/<pattern>`` as ``path, body``, with ``path`` relative to root.
-
-    The folder before the first wildcard is listed recursively by Spark's file index, which lists
-    many directories in parallel on the executors (a glob would be expanded one directory at a
-    time on the driver), keeping only files with the pattern's file name. Paths are then matched
-    against the whole pattern, so a ``*`` stands for exactly one folder level. File URIs
-    percent-encode spaces and ``%`` but not ``+``.
-    """
-    parts = [p for p in pattern.split("/") if p]
+def _folder_before_wildcards(root: str, pattern: str) -> str:
     fixed = []
-    for part in parts[:-1]:
+    for part in [p for p in pattern.split("/") if p][:-1]:
         if any(ch in part for ch in "*?[{"):
             break
         fixed.append(part)
-    base = "/".join([root.rstrip("/")] + fixed)
-    from runlens.sources.files import hadoop_fs
+    return "/".join([root.rstrip("/")] + fixed)
+
+
+def mounted_files(spark: SparkSession, root: str, pattern: str) -> DataFrame | None:
+    """The CSV files matching ``<root>/<pattern>`` in a mounted folder, as ``file_listing`` gives them
+    plus ``relative``, the path below root. None where only Spark's text reader will do: in other
+    stores, for compressed files and if the folder doesn't exist."""
+    folder = mounted_path(spark, root)
+    base = _folder_before_wildcards(root, pattern)
+    if folder is None or not pattern.endswith(".csv") or not os.path.isdir(mounted_path(spark, base)):
+        return None
+    relative = F.substring("path", len(f"file:{folder}".rstrip("/")) + 2, 1 << 30)
+    listed = file_listing(spark, base, pattern.rsplit("/", 1)[-1]).withColumn("relative", relative)
+    return listed.where(F.col("relative").rlike(_pattern_regex(pattern)))
 
+
+def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Whole files matching ``<root>/<pattern>`` as ``path, body``, with ``path`` relative to root.
+
+    The folder before the first wildcard is listed recursively, keeping only files with the pattern's
+    file name. Paths are then matched against the whole pattern, so a ``*`` stands for exactly one
+    folder level. Tasks list and read the files of a mounted folder, however many there are; elsewhere
+    Spark's text reader does, whose index holds all files on the driver. Its file URIs percent-encode
+    spaces and ``%`` but not ``+``.
+    """
+    listed = mounted_files(spark, root, pattern)
+    if listed is not None:
+        return file_texts(listed)
+    parts = [p for p in pattern.split("/") if p]
+    base = _folder_before_wildcards(root, pattern)
     fs, hroot = hadoop_fs(spark, root)
     qualified = str(fs.makeQualified(hroot).toString()).rstrip("/")
     reader = spark.read.option("recursiveFileLookup", True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import ingest
 from runlens.plans import build
+from runlens.sources import files
 from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements
 
@@ -192,6 +193,27 @@ def test_scan_file_times_lists_every_depth(spark, tree):
     assert all(r["birth_time"] is None and r["mod_time"].isdigit() for r in listing)
 
 
+def test_mounted_folders_are_listed_in_tasks(spark, tree, monkeypatch):
+    """The listing equals that of Spark's file index, which would hold all files on the driver."""
+    root, _ = tree
+    os.makedirs(os.path.join(root, "extracted_data", "_hidden", "deeper"))
+    for folder in ("_hidden", "_hidden/deeper", "_kept=1", ".hidden"):  # made-up copies
+        os.makedirs(os.path.join(root, "extracted_data", folder), exist_ok=True)
+        with open(os.path.join(root, "extracted_data", folder, "Image.csv"), "w") as handle:
+            handle.write("ImageNumber\n1\n")
+    in_tasks = {name: files.file_listing(spark, root, name) for name in ("Image.csv", "*.csv", "*")}
+    texts = measurements.read_text_files(spark, root, "extracted_data/*/Image.csv")
+    for listing in (*in_tasks.values(), texts):
+        assert not listing.inputFiles()  # no file index
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    monkeypatch.setattr(measurements, "mounted_path", lambda *_: None)
+    for name, listing in in_tasks.items():
+        by_index = files.file_listing(spark, root, name)
+        assert sorted(map(str, listing.collect())) == sorted(map(str, by_index.collect()))
+    by_index = measurements.read_text_files(spark, root, "extracted_data/*/Image.csv")
+    assert by_index.inputFiles() and sorted(texts.collect()) == sorted(by_index.collect())
+
+
 def test_build_execution_tables_fails_naming_missing_input(spark, tree, scratch):
     root, _ = tree
     missing = os.path.join(scratch, "no-such-manifest.csv")
