@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.sources.files import hadoop_fs
+from runlens.sources.files import file_listing, hadoop_fs
 
 MANIFEST_SCHEMA = "filepath string, birth_time string, mod_time string, change_time string"
 
@@ -33,15 +33,9 @@ def scan_file_times(spark: SparkSession, root: str, name: str = "Image.csv") ->
 
     ``filepath`` is ``./`` plus the path relative to the root and ``mod_time`` the modification
     time in whole epoch seconds, as text. A distributed listing exposes no birth or change time,
-    so those are NULL. Only metadata is read: the file contents are pruned from the scan.
+    so those are NULL. Only metadata is read, never a file's content.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", name)
-        .load(root)
-        .select("path", "modificationTime")
-    )
+    listing = file_listing(spark, root, name)
     fs, folder = hadoop_fs(spark, root)
     # Both sides as the file system names them, so that relative and unqualified roots match.
     base = str(fs.getFileStatus(folder).getPath().toUri().getPath()).rstrip("/")

@@ -214,6 +214,10 @@ def test_mounted_folders_are_listed_in_tasks(spark, tree, monkeypatch):
     assert by_index.inputFiles() and sorted(texts.collect()) == sorted(by_index.collect())
 
 
+def test_scan_needs_no_file_index(spark, tree):
+    assert not manifest_source.scan_file_times(spark, tree[0]).inputFiles()
+
+
 def test_build_execution_tables_fails_naming_missing_input(spark, tree, scratch):
     root, _ = tree
     missing = os.path.join(scratch, "no-such-manifest.csv")
