@@ -3,8 +3,8 @@
 ``start_run_ingest`` watches a measurement folder. Each micro-batch parses the files that arrived
 (values bound by header name, as in the batch reader), keeps first-image rows and writes them to a
 fresh attempt folder below ``<table>/epoch=<batch id>``. Completion times are joined when the table
-is read: a file may arrive before its manifest line. The file source records which files each batch
-took in the checkpoint; a batch replayed after a crash writes a second attempt of the same epoch, and
+is read: a file may arrive before its manifest line. The checkpoint records which files each batch
+took; a batch replayed after a crash writes a second attempt of the same epoch, and
 ``read_streamed_runs`` reads exactly one finished attempt per epoch, so every file lands exactly
 once across stops and restarts. Batches may carry different module columns; their Parquet schemas
 are merged, so a module a batch lacked reads as NULL. ``compact_streamed_runs`` joins many small
@@ -24,26 +24,71 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions.columns import hour_of_day, round2, safe_ratio
 from runlens.operators import ingest
+from runlens.session import checkpoint_dir
 from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements
-from runlens.sources.files import finished_attempts, new_attempt, one_attempt_per_epoch
+from runlens.sources.files import file_texts, finished_attempts, mounted_path, new_attempt, one_attempt_per_epoch, path_exists
 
 #: The file source forgets, and then skips, files this much older than the newest one. Copies may
 #: keep their old times, so nothing is ever too old.
 MAX_FILE_AGE = "36500d"
 
 
+#: Every so many batches, the log of taken files also names those of all earlier batches.
+LOGS_APART = 100
+LOG_SCHEMA = "path string, relative string, length long, batch long"
+
+
+def _ingest_texts(texts: DataFrame, table_path: str, batch_id: int) -> None:
+    texts.persist()  # the header pass and the parser both read them
+    try:
+        raw = measurements.parse_measurement_texts(texts, keep=ingest.needed_for_runs)
+        if "ImageNumber" in raw.columns:  # else no file of the batch has a record
+            ingest.site_rows(raw).write.parquet(new_attempt(f"{table_path.rstrip('/')}/epoch={batch_id}"))
+    finally:
+        texts.unpersist()
+
+
+def _files_of_batch(spark: SparkSession, root: str, pattern: str, log: str, batch_id: int) -> DataFrame | None:
+    """The files that a batch takes: all that no earlier batch took. None if there are none.
+
+    They are logged before any is read, so a replayed batch takes the same files again. Listing,
+    comparing and logging are done in tasks.
+    """
+    since = max(batch_id - 1, 0) // LOGS_APART * LOGS_APART
+    epochs = ",".join(map(str, range(since, batch_id + 1)))
+    logs = one_attempt_per_epoch(finished_attempts(spark, f"{log}/epoch={{{epochs}}}/attempt-*"))
+    if batch_id not in logs:
+        nothing = spark.createDataFrame([], LOG_SCHEMA)
+        taken = spark.read.schema(LOG_SCHEMA).parquet(*logs.values()) if logs else nothing
+        listed = measurements.mounted_files(spark, root, pattern)
+        fresh = nothing if listed is None else listed.join(taken, "path", "left_anti")
+        fresh = fresh.select("path", "relative", "length", F.lit(batch_id).cast("long").alias("batch")).checkpoint()
+        names_all = batch_id % LOGS_APART == 0
+        if fresh.isEmpty() and not names_all:
+            return None
+        logs[batch_id] = new_attempt(f"{log}/epoch={batch_id}")
+        (fresh.unionByName(taken) if names_all else fresh).write.parquet(logs[batch_id])
+    own = spark.read.schema(LOG_SCHEMA).parquet(logs[batch_id]).where(F.col("batch") == batch_id)
+    return None if own.isEmpty() else own
+
+
+def _look_for_files(root: str, pattern: str, table_path: str, log: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_dir(spark)
+        files = _files_of_batch(spark, root, pattern, log, batch_id)
+        if files is not None:
+            _ingest_texts(file_texts(files), table_path, batch_id)
+
+    return handle
+
+
 def _ingest_batch(table_path: str, depth: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = F.split(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), "/")
-        # The header pass and the parser both read the batch: keep its texts for the two.
-        texts = batch.select(F.array_join(F.slice(parts, -depth, depth), "/").alias("path"), "body").persist()
-        try:
-            raw = measurements.parse_measurement_texts(texts, keep=ingest.needed_for_runs)
-            if "ImageNumber" in raw.columns:  # else no file of the batch has a record
-                ingest.site_rows(raw).write.parquet(new_attempt(f"{table_path.rstrip('/')}/epoch={batch_id}"))
-        finally:
-            texts.unpersist()
+        texts = batch.select(F.array_join(F.slice(parts, -depth, depth), "/").alias("path"), "body")
+        _ingest_texts(texts, table_path, batch_id)
 
     return handle
 
@@ -61,17 +106,32 @@ def start_run_ingest(
 
     ``available_now`` processes what is there and stops (a scheduled incremental run); otherwise
     the query keeps watching the folder.
+
+    Each batch looks for new CSV files of a mounted folder in tasks, so that a wave may bring millions.
+    Spark's file source, which holds all names on the driver, serves other stores, compressed files,
+    checkpoints that began with it, and new ones with ``max_files_per_trigger``.
     """
-    depth = len([p for p in pattern.split("/") if p])
-    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{root.rstrip('/')}/{pattern}").select(
-        F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")
-    )
-    writer = files.writeStream.foreachBatch(_ingest_batch(table_path, depth)).option(
-        "checkpointLocation", checkpoint_path
+    checkpoint = checkpoint_path.rstrip("/")
+    in_tasks = (
+        pattern.endswith(".csv")
+        and mounted_path(spark, root) is not None
+        and not path_exists(spark, f"{checkpoint}/sources/0/*")
+        and (not max_files_per_trigger or path_exists(spark, f"{checkpoint}/offsets/*"))
     )
+    if in_tasks:
+        # One row for each trigger: all that matters is that a batch begins.
+        looks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+        writer = looks.writeStream.foreachBatch(_look_for_files(root, pattern, table_path, f"{checkpoint}/files"))
+    else:
+        depth = len([p for p in pattern.split("/") if p])
+        reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        files = reader.load(f"{root.rstrip('/')}/{pattern}").select(
+            F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")
+        )
+        writer = files.writeStream.foreachBatch(_ingest_batch(table_path, depth))
+    writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

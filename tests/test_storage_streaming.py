@@ -84,6 +84,33 @@ def test_stream_ingest_exactly_once_across_restarts(spark, scratch):
     assert got.where(F.col("dirname") == "20240101-Exp1-main-P1-A01-1").count() == 2
 
 
+def test_stream_lists_files_in_tasks(spark, scratch, monkeypatch):
+    """The driver gets no list of files, a replayed batch takes the files it took, and old logs are not needed."""
+    monkeypatch.setattr(streaming, "LOGS_APART", 2)
+    root, table, checkpoint = (os.path.join(scratch, n) for n in ("incoming", "runs", "checkpoint"))
+    names = [n for n in sorted(FILES) if n.count("/") == 2 and n.endswith("/Image.csv")]
+    for name in names:
+        write_tree(root, {name: FILES[name]})
+        streaming.start_run_ingest(spark, root, table, checkpoint).awaitTermination()
+    assert not os.path.exists(os.path.join(checkpoint, "sources"))
+    log = os.path.join(checkpoint, "files")
+    taken = [streaming._files_of_batch(spark, root, "extracted_data/*/Image.csv", log, n).collect() for n in range(len(names))]
+    assert [[r.relative for r in rows] for rows in taken] == [[n] for n in names]
+    assert streaming._files_of_batch(spark, root, "extracted_data/*/Image.csv", log, len(names)) is None
+
+
+def test_stream_goes_on_with_the_source_it_began_with(spark, scratch):
+    root, manifest = os.path.join(scratch, "incoming"), os.path.join(scratch, "manifest.csv")
+    write_manifest(manifest, MANIFEST)
+    names = sorted(FILES)
+    for first, then in ((1, None), (None, 1)):
+        table, checkpoint = (os.path.join(scratch, f"{n}-{first}") for n in ("runs", "checkpoint"))
+        for wave, most in ((names[:3], first), (names[3:], then)):
+            write_tree(root, {n: FILES[n] for n in wave})
+            streaming.start_run_ingest(spark, root, table, checkpoint, max_files_per_trigger=most).awaitTermination()
+        assert streaming.read_streamed_runs(spark, table, manifest).count() == 6
+
+
 def test_stream_hourly_report_equals_batch(spark, scratch):
     rows = eight_sites(spark)
     source, checkpoint, report = (os.path.join(scratch, n) for n in ("src", "ck", "report"))
