@@ -24,7 +24,7 @@ from runlens.functions.columns import MODULE_PREFIX
 from runlens.operators import gaps, ingest, throughput
 from runlens.sources import manifest as manifest_source
 from runlens.sources import measurements, storage
-from runlens.sources.files import finished_attempts, new_attempt, path_exists
+from runlens.sources.files import file_listing, finished_attempts, new_attempt, path_exists
 
 
 @dataclass
@@ -150,12 +150,7 @@ def _stage(spark: SparkSession, stage: str, build) -> DataFrame:
 def input_version(spark: SparkSession, folder: str, name: str = "*") -> str:
     """A short name for the present state of all files called ``name`` below ``folder``: it changes
     with any path, size or modification time. Only the listing is read."""
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=name)
-        .load(folder)
-        .select(F.xxhash64("path", "length", "modificationTime").alias("state"))
-    )
+    files = file_listing(spark, folder, name).select(F.xxhash64("path", "length", "modificationTime").alias("state"))
     n, states = files.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor("state"), F.lit(0))).first()
     return f"{n}-{states & (1 << 64) - 1:016x}"
 

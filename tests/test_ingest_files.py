@@ -218,6 +218,13 @@ def test_scan_needs_no_file_index(spark, tree):
     assert not manifest_source.scan_file_times(spark, tree[0]).inputFiles()
 
 
+def test_state_of_inputs_is_found_in_tasks(spark, tree, monkeypatch):
+    """Tasks find the same state as Spark's file index, which would hold all files on the driver."""
+    found, asked = build.input_version(spark, tree[0], "Image.csv"), []
+    monkeypatch.setattr(files, "mounted_path", lambda _, path: asked.append(path))
+    assert build.input_version(spark, tree[0], "Image.csv") == found and asked == [tree[0]]
+
+
 def test_build_execution_tables_fails_naming_missing_input(spark, tree, scratch):
     root, _ = tree
     missing = os.path.join(scratch, "no-such-manifest.csv")
