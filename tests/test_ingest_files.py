@@ -315,6 +315,14 @@ def test_stall_report_from_files(spark, tree, scratch):
     assert spark.table("t_stall_runs").count() == 6
 
 
+def test_stall_report_reads_files_in_tasks(spark, tree, scratch, monkeypatch):
+    root, manifest = tree
+    read, whole = [], measurements.file_texts
+    monkeypatch.setattr(measurements, "file_texts", lambda listed: read.append(listed.count()) or whole(listed))
+    report = build.stall_report_from_files(spark, root, manifest, "t_stall_tasks", os.path.join(scratch, "runs"))
+    assert read == [5] and report.count() == 2
+
+
 def test_first_image_rows_keeps_repeats(spark, tree):
     root, _ = tree
     first = ingest.first_image_rows(measurements.read_measurements(spark, root))
