@@ -308,6 +308,36 @@ def test_directory_with_very_many_manifest_lines(spark, monkeypatch):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def _counted_times(spark):
+    """Four made-up manifest lines, and a counter of how often one of their directories is worked out."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def directory(path: str) -> str:
+        calls.add(1)
+        return path
+
+    lines = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("", 3)], "path string, mod_timestamp long")
+    times = lines.select(F.udf(directory, "string")("path").alias("dirname"), "mod_timestamp")
+    return times.withColumn("wall_clock_time", F.timestamp_seconds("mod_timestamp")), calls
+
+
+def test_manifest_is_parsed_once_for_the_join(spark):
+    times, calls = _counted_times(spark)
+    raw = spark.createDataFrame([("a", 1), ("c", 2)], "dirname string, ImageNumber long")
+    found = [(r.dirname, r.wall_clock_timestamp) for r in ingest.attach_file_times(raw, times).collect()]
+    assert sorted(found) == [("a", 1), ("a", 1), ("c", None)]
+    assert calls.value == 4
+
+
+def test_lines_of_other_files_cost_no_second_parse(spark):
+    times, calls = _counted_times(spark)
+    sites = spark.createDataFrame([("a", 1), ("", 2)], "dirname string, site int")
+    sites = sites.withColumns({c: F.lit("x") for c in ("date", "batch", "plate", "well")})
+    found = [(r.dirname, r.wall_clock_timestamp) for r in ingest.timed_rows(sites, times).collect()]
+    assert sorted(found) == [("", None), ("a", 1), ("a", 1)]
+    assert calls.value == 4
+
+
 def test_stall_report_from_files(spark, tree, scratch):
     root, manifest = tree
     report = build.stall_report_from_files(spark, root, manifest, "t_stall_runs", os.path.join(scratch, "runs"))
