unusual_image_sites: join images to their plates before splitting them into values

Symptom: unusual_image_sites shuffled 16 times the size of the table it reads.
Evidence: of 496 MB written to shuffles, 277 MB were rows of single values, with directory and plate repeated in each, moved twice to fetch their plate's median and spread.
Fix: join one row per image to one row per plate, and split images into values afterwards. Plate medians are stored first, so Spark knows their size and moves no image while they are small; beyond that, an image is shuffled as one row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 875 -> 624 s, shuffle 3.81 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 4040 -> 2480 s, shuffle 20.30 -> 12.13 GB, spill 3.07 -> 1.83 GB, read 2.50 -> 2.50 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 1108 -> 806 MB; with hot keys, at 1 GB of input CPU 786 -> 617 s, shuffle 3.81 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -15,6 +15,7 @@ from runlens.operators.drivers import image_measurements
 from runlens.operators.gaps import positive_gaps
 from runlens.operators.ingest import first_image_rows
 from runlens.operators.quantiles import exact_quantiles
+from runlens.session import work_dir
 
 TIME = "wall_clock_time"
 #: Half of all normal values lie within so many standard deviations of the mean.
@@ -117,19 +118,33 @@ def unusual_image_sites(raw: DataFrame, limit: float = 3.5) -> DataFrame:
         return raw.sparkSession.createDataFrame([], schema)
     directory = parent_dir(F.col("filename"))
     tokens = [F.split_part(directory, F.lit("-"), F.lit(n)) for n in (2, 3, 4)]
-    entries = [F.struct(F.lit(c).alias("measurement"), finite(quoted(c)).alias("value")) for c in measured]
-    group = ["batch", "plate", "measurement"]
-    values = (
-        first_image_rows(raw)
-        .select(directory.alias("dirname"), F.concat_ws("-", *tokens[:2]).alias("batch"), tokens[2].alias("plate"), F.inline(F.array(*entries)))
-        .where("value IS NOT NULL")
+    plate, group = ["batch", "plate"], ["batch", "plate", "measurement"]
+    # Measurements stay columns until an image has met its plate: joins move a row per image, not one per value.
+    images = first_image_rows(raw).select(
+        directory.alias("dirname"), F.concat_ws("-", *tokens[:2]).alias("batch"), tokens[2].alias("plate"),
+        *[finite(quoted(c)).alias(f"value_{i}") for i, c in enumerate(measured)],
     )
-    medians = exact_quantiles(values, group, "value", [0.5]).select(*group, F.col("quantiles")[0].alias("plate_median"))
-    apart = values.join(medians, group).withColumn("distance", F.abs(F.col("value") - F.col("plate_median"))).checkpoint()
-    spreads = exact_quantiles(apart, group, "distance", [0.5]).select(*group, F.col("quantiles")[0].alias("spread"))
+
+    def values(rows: DataFrame, *facts: str) -> DataFrame:
+        """One row per image and measurement, with the plate's ``facts`` about it."""
+        entries = [F.struct(F.lit(c).alias("measurement"), *[F.col(f"{x}_{i}").alias(x) for x in ("value", *facts)]) for i, c in enumerate(measured)]
+        return rows.select("dirname", *plate, F.inline(F.array(*entries))).where("value IS NOT NULL")
+
+    def plate_medians(rows: DataFrame, value: str, name: str) -> DataFrame:
+        """One row per plate with each measurement's median ``value``. It is written first: Spark then
+        knows its size, and moves no image to join it while it is small."""
+        medians = exact_quantiles(rows, group, value, [0.5]).withColumn("median", F.col("quantiles")[0])
+        wide = medians.groupBy(*plate).pivot("measurement", measured).agg(F.first("median"))
+        folder = work_dir(raw.sparkSession, name)
+        wide.toDF(*plate, *[f"{name}_{i}" for i in range(len(measured))]).write.parquet(folder)
+        return raw.sparkSession.read.parquet(folder)
+
+    distance = F.abs(F.col("value") - F.col("plate_median"))
+    centred = images.join(plate_medians(values(images), "value", "plate_median"), plate).checkpoint()
+    distances = values(centred, "plate_median").withColumn("distance", distance)
     return (
-        apart.join(spreads, group)
-        .where(F.col("distance") > F.lit(limit) * F.col("spread") / F.lit(NORMAL_QUARTILE))
+        values(centred.join(plate_medians(distances, "distance", "spread"), plate), "plate_median", "spread")
+        .where(distance > F.lit(limit) * F.col("spread") / F.lit(NORMAL_QUARTILE))
         .select(
             "dirname", *group, "value", "plate_median",
             F.try_divide(F.lit(NORMAL_QUARTILE) * (F.col("value") - F.col("plate_median")), F.col("spread")).alias("deviation"),

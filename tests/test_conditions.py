@@ -115,6 +115,20 @@ def test_site_checks_equal_sql(spark, data_dir):
         assert_same(reports.unusual_image_sites(spark, folder), duck(folder, quality.UNUSUAL_IMAGE_SITES_SQL))
 
 
+def test_unusual_images_meet_their_plate_before_values_become_rows(spark):
+    measured = [1.0, 2.0, 3.0, 4.0, 99.0, None, NAN, float("inf")]
+    rows = [(1, f"x/d-B-1-P-w-{i}/Image.csv", v, 5) for i, v in enumerate(measured)]
+    rows += [rows[4], (2, *rows[4][1:]), (1, None, 1e6, 7), (1, "plain/Image.csv", 1.0, 8), (1, "plain/Image.csv", 1.0, 8), (1, "plain/Image.csv", 2.0, None)]
+    raw = spark.createDataFrame(rows, "ImageNumber long, filename string, `a.b` double, plate long").repartition(3)
+    found = quality.unusual_image_sites(raw, limit=2.0)
+    # Rows without a path belong to no plate; paths without a plate share an empty one.
+    outlier = ("d-B-1-P-w-4", "B-1", "P", "a.b", 99.0, 3.5, pytest.approx(0.6745 * 95.5 / 2.0))
+    assert sorted(map(tuple, found.collect())) == [outlier, outlier, ("plain", "-", "", "a.b", 2.0, 1.0, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")
+    assert quality.unusual_image_sites(raw.limit(0)).count() == 0
+
+
 def test_completion_odds_by_hand(spark):
     rows = [run_row(i, t, (1.0, 1.0, 1.0)) for i, t in enumerate((0, 10, 3600, 3700, 9000))]  # hours 0, 0, 1, 1, 2
     rows += [run_row(9, None, (1.0, 1.0, 1.0))] * 2  # open to the end, hour 2 of this plate
