publish_clean_runs: compare only the rows of repeated directories

Symptom: publish_clean_runs shuffled the whole run table three times and its directory names once, 8 times what it reads.
Evidence: one full shuffle found exact repeats, one fetched the contradicting rows and one picked a row per directory, though most directories have a single row.
Fix: count rows by directory name first, and compare whole rows only in directories with several. The list of those directories is stored, so Spark knows its size and moves no run row while it is small; beyond that, the table is shuffled once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 569 -> 383 s, shuffle 4.88 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 2369 -> 1272 s, shuffle 29.82 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 7.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 572 -> 350 s, shuffle 4.88 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 # Every module timing column starts with this literal, case-sensitive text.
 MODULE_PREFIX = "ExecutionTime_"
@@ -77,6 +78,12 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def positive_zeros(df: DataFrame) -> DataFrame:
+    """The same rows with 0 for each -0, as ``distinct()`` returns them."""
+    zero = {f.name: F.lit(0.0).cast(f.dataType) for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))}
+    return df.select(*[(quoted(c) + zero[c]).alias(c) if c in zero else quoted(c) for c in df.columns])
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp (NULL stays NULL)."""
     return F.unix_seconds(ts)

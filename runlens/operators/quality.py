@@ -153,11 +153,19 @@ def unusual_image_sites(raw: DataFrame, limit: float = 3.5) -> DataFrame:
 
 
 def split_versions(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct run rows into those of directories with one version, and the contradicting rest."""
-    counts = versions.groupBy("dirname").agg(F.count(F.lit(1)).alias("versions"), F.any_value(F.struct("*")).alias("row"))
-    clean = counts.where("versions = 1").select("row.*")
-    disputed = counts.where("versions > 1").select(F.col("dirname").alias("_disputed"))
-    return clean, versions.join(disputed, F.col("dirname").eqNullSafe(F.col("_disputed")), "left_semi")
+    """Split run rows into those that are alone in their directory, and the rows of all other directories.
+
+    Only directory names are shuffled to count their rows. The names with several are written first: Spark
+    then knows their size, and moves no run row to find them while they are few.
+    """
+    spark = versions.sparkSession
+    folder = work_dir(spark, "directories-with-versions")
+    counts = versions.groupBy("dirname").agg(F.count(F.lit(1)).alias("_versions"))
+    counts.where("_versions > 1").withColumnRenamed("dirname", "_several").write.parquet(folder)
+    same = F.col("dirname").eqNullSafe(F.col("_several"))
+    marked = versions.join(spark.read.parquet(folder), same, "left").checkpoint()
+    alone, others = marked.where("_versions IS NULL"), marked.where("_versions IS NOT NULL")
+    return alone.drop("_several", "_versions"), others.drop("_several", "_versions")
 
 
 def unsound_sites(rows: DataFrame, texts: DataFrame, times: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import MODULE_PREFIX
+from runlens.functions.columns import MODULE_PREFIX, positive_zeros
 from runlens.operators import ingest, quality
 from runlens.plans.build import run_rows
 from runlens.session import checkpoint_dir, work_dir
@@ -32,11 +32,15 @@ def merge_archives(runs: DataFrame, archives: DataFrame, manifest: DataFrame, ta
 
 def publish_clean_runs(runs: DataFrame, table: str = "clean_runs", quarantine: str = "disputed_runs") -> DataFrame:
     """Store one row per site directory, and in ``quarantine`` the versions of directories whose rows
-    contradict each other. Exact repeats are one version. Returns the clean table."""
+    contradict each other. Exact repeats are one version. Returns the clean table.
+
+    Most directories have a single row, which needs no comparison: only the others' rows are compared whole.
+    """
     checkpoint_dir(runs.sparkSession)
-    clean, disputed = quality.split_versions(runs.distinct().checkpoint())
+    single, repeated = quality.split_versions(runs)
+    clean, disputed = quality.split_versions(repeated.distinct().checkpoint())
     storage.save_table(disputed, quarantine)
-    return storage.save_table(clean, table)
+    return storage.save_table(positive_zeros(single).union(clean), table)
 
 
 def pipeline_versions(texts: DataFrame, archives: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import tarfile
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.operators import drivers, outliers, throughput
+from runlens.operators import drivers, outliers, quality, throughput
 from runlens.plans import upkeep
 from tests.runs_fixture import BASE, eight_sites, run_row, runs_frame
 
@@ -116,6 +116,20 @@ def test_contradicting_versions_are_set_aside(spark):
     assert spark.table("clean_test").count() == 1 and spark.table("disputed_test").count() == 0
 
 
+def test_only_repeated_directories_are_compared_whole(spark, monkeypatch):
+    rows = [run_row(i, i, (-0.0, NAN, None)) for i in range(20)]
+    nameless = [(*row[:5], None, *row[6:]) for row in rows[:2]]  # two versions without a directory name
+    rows += [rows[3], run_row(4, 99, (1.0, 1.0, 1.0)), *nameless]
+    split, seen = quality.split_versions, []
+    monkeypatch.setattr(quality, "split_versions", lambda versions: seen.append(versions.count()) or split(versions))
+    clean = upkeep.publish_clean_runs(runs_frame(spark, rows, partitions=3), "clean_once", "disputed_once").collect()
+    assert seen == [24, 5]  # of the repeated directories: one version of site 3, two of site 4, two nameless
+    assert sorted(r.site for r in clean) == [i for i in range(20) if i != 4]
+    assert {math.copysign(1, r["ExecutionTime_01Load"]) for r in clean} == {1.0}
+    disputed = spark.table("disputed_once").collect()
+    assert sorted((str(r.dirname), r.site) for r in disputed) == sorted([("None", 0), ("None", 1), (rows[4][5], 4), (rows[4][5], 4)])
+
+
 def archive(files: dict[str, str]) -> bytearray:
     held = io.BytesIO()
     with tarfile.open(fileobj=held, mode="w:gz") as tar:
