@@ -308,6 +308,22 @@ def test_directory_with_very_many_manifest_lines(spark, monkeypatch):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_only_long_manifest_lists_are_collapsed_before_the_join(spark, monkeypatch):
+    # Made-up lines: one directory is listed six times with two different times, one line has no directory.
+    lines = [("a", 1)] * 5 + [("a", 2), ("b", 3), ("B", 4), (None, 5), ("", 6), ("a ", None)]
+    times = spark.createDataFrame(lines, "dirname string, mod_timestamp long").withColumn("wall_clock_time", F.timestamp_seconds("mod_timestamp"))
+    raw = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4), ("a ", 5), ("c", 6)], "dirname string, ImageNumber long")
+    expected = [("a", 1, 1)] * 10 + [("a", 1, 2)] * 2 + [("b", 2, 3), (None, 3, None), ("", 4, 6), ("a ", 5, None), ("c", 6, None)]
+    for most in (100, 5, 1):
+        monkeypatch.setattr(ingest, "LINES_PER_TASK", most)
+        joined = ingest.attach_file_times(raw, times)
+        assert joined.columns == ["dirname", "ImageNumber", "wall_clock_time", "wall_clock_timestamp"]
+        assert sorted(((r[0], r[1], r[3]) for r in joined.collect()), key=str) == sorted(expected, key=str)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Generate" in plan) == (most < 6)  # collapsed lines are repeated after the join
+    assert ingest.attach_file_times(raw, times.limit(0)).count() == 7
+
+
 def _counted_times(spark):
     """Four made-up manifest lines, and a counter of how often one of their directories is worked out."""
     calls = spark.sparkContext.accumulator(0)
