unusual_image_sites: shuffle measurement numbers instead of names

Symptom: finding the plate medians shuffled each value with the full name of its measurement.
Evidence: 163 of the 233 MB written to shuffles were values being counted and sorted, each with its plate and measurement name.
Fix: number the measurements while medians are found, and put the names into the result rows only. Each plate's columns are built by one aggregate instead of a pivot, which held several hash tables in one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 875 -> 624 s, shuffle 3.81 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 269 MB; at 6 GB of input CPU 4040 -> 2480 s, shuffle 20.30 -> 12.13 GB, spill 3.07 -> 1.83 GB, read 2.50 -> 2.50 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 1108 -> 806 MB; with hot keys, at 1 GB of input CPU 786 -> 617 s, shuffle 3.81 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -126,19 +126,20 @@ def unusual_image_sites(raw: DataFrame, limit: float = 3.5) -> DataFrame:
     )
 
     def values(rows: DataFrame, *facts: str) -> DataFrame:
-        """One row per image and measurement, with the plate's ``facts`` about it."""
-        entries = [F.struct(F.lit(c).alias("measurement"), *[F.col(f"{x}_{i}").alias(x) for x in ("value", *facts)]) for i, c in enumerate(measured)]
+        """One row per image and measurement, given by its number, with the plate's ``facts`` about it."""
+        entries = [F.struct(F.lit(i).alias("measurement"), *[F.col(f"{x}_{i}").alias(x) for x in ("value", *facts)]) for i in range(len(measured))]
         return rows.select("dirname", *plate, F.inline(F.array(*entries))).where("value IS NOT NULL")
 
     def plate_medians(rows: DataFrame, value: str, name: str) -> DataFrame:
         """One row per plate with each measurement's median ``value``. It is written first: Spark then
         knows its size, and moves no image to join it while it is small."""
-        medians = exact_quantiles(rows, group, value, [0.5]).withColumn("median", F.col("quantiles")[0])
-        wide = medians.groupBy(*plate).pivot("measurement", measured).agg(F.first("median"))
+        medians = exact_quantiles(rows, group, value, [0.5])
+        median = [F.max(F.when(F.col("measurement") == i, F.col("quantiles")[0])).alias(f"{name}_{i}") for i in range(len(measured))]
         folder = work_dir(raw.sparkSession, name)
-        wide.toDF(*plate, *[f"{name}_{i}" for i in range(len(measured))]).write.parquet(folder)
+        medians.groupBy(*plate).agg(*median).write.parquet(folder)
         return raw.sparkSession.read.parquet(folder)
 
+    names = F.array(*[F.lit(c) for c in measured])
     distance = F.abs(F.col("value") - F.col("plate_median"))
     centred = images.join(plate_medians(values(images), "value", "plate_median"), plate).checkpoint()
     distances = values(centred, "plate_median").withColumn("distance", distance)
@@ -146,7 +147,7 @@ def unusual_image_sites(raw: DataFrame, limit: float = 3.5) -> DataFrame:
         values(centred.join(plate_medians(distances, "distance", "spread"), plate), "plate_median", "spread")
         .where(distance > F.lit(limit) * F.col("spread") / F.lit(NORMAL_QUARTILE))
         .select(
-            "dirname", *group, "value", "plate_median",
+            "dirname", *plate, names[F.col("measurement")].alias("measurement"), "value", "plate_median",
             F.try_divide(F.lit(NORMAL_QUARTILE) * (F.col("value") - F.col("plate_median")), F.col("spread")).alias("deviation"),
         )
     )

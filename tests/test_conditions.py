@@ -115,7 +115,9 @@ def test_site_checks_equal_sql(spark, data_dir):
         assert_same(reports.unusual_image_sites(spark, folder), duck(folder, quality.UNUSUAL_IMAGE_SITES_SQL))
 
 
-def test_unusual_images_meet_their_plate_before_values_become_rows(spark):
+def test_unusual_images_meet_their_plate_before_values_become_rows(spark, monkeypatch):
+    kinds, medians = [], quality.exact_quantiles
+    monkeypatch.setattr(quality, "exact_quantiles", lambda rows, *a: kinds.append(rows.schema["measurement"].dataType.typeName()) or medians(rows, *a))
     measured = [1.0, 2.0, 3.0, 4.0, 99.0, None, NAN, float("inf")]
     rows = [(1, f"x/d-B-1-P-w-{i}/Image.csv", v, 5) for i, v in enumerate(measured)]
     rows += [rows[4], (2, *rows[4][1:]), (1, None, 1e6, 7), (1, "plain/Image.csv", 1.0, 8), (1, "plain/Image.csv", 1.0, 8), (1, "plain/Image.csv", 2.0, None)]
@@ -126,6 +128,7 @@ def test_unusual_images_meet_their_plate_before_values_become_rows(spark):
     assert sorted(map(tuple, found.collect())) == [outlier, outlier, ("plain", "-", "", "a.b", 2.0, 1.0, None)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Join")
+    assert kinds == ["integer", "integer"]  # values are shuffled with their measurement's number, not its name
     assert quality.unusual_image_sites(raw.limit(0)).count() == 0
 
 
